@@ -1,0 +1 @@
+"""Structured Streaming jobs: OTLP ingest, archive, hot window, minute rollups, live health."""
