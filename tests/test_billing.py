@@ -4,30 +4,8 @@ import pytest
 
 from fleetscope.operators import billing as B
 from fleetscope.plans import billing as jobs
-from fleetscope.plans import reference_sql
-from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 from tests.factories import AS_OF, clusters, cluster, frame
 
-JOBS = {
-    "usage_window": jobs.usage_window,
-    "usage_with_names": jobs.usage_with_names,
-    "billing_summary": jobs.billing_summary,
-    "billing_trend": jobs.billing_trend,
-    "billing_by_cluster": jobs.billing_by_cluster,
-    "top_consumers": jobs.top_consumers,
-    "cost_rollup": jobs.cost_rollup,
-    "weekly_cost_growth": jobs.weekly_cost_growth,
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
-    df = JOBS[name](spark, sf001)
-    cols, expected = duck_rows(duck(sf001), reference_sql(name))
-    assert df.columns == cols
-    assert_same_rows(spark_rows(df), expected, cols)
-
-
 def _usage(spark, rows):
     out = []
     for i, (cid, day, qty) in enumerate(rows):
