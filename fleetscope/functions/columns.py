@@ -1,6 +1,9 @@
 """Column expressions shared by the inventory, advice and telemetry jobs.
 
-All are built-in Spark expressions, so they stay inside whole-stage codegen.
+Each helper is one Spark SQL expression (``F.expr``), so building a plan costs a
+single call into the JVM per helper, and the expression stays inside
+whole-stage codegen when it runs. ``*_SQL`` constants hold the same text for
+use inside larger SQL expressions.
 """
 
 from __future__ import annotations
@@ -11,6 +14,28 @@ from pyspark.sql import functions as F
 from fleetscope.settings import SOURCES, STATES
 
 
+def _quoted(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+# W: mid-point of the autoscale range (integer division), else the fixed size.
+WORKERS_SQL = ("CAST(CASE WHEN autoscale IS NOT NULL "
+               "THEN floor((coalesce(autoscale.min_workers, 0) + coalesce(autoscale.max_workers, 0)) / 2) "
+               "ELSE coalesce(num_workers, 0) END AS INT)")
+# Wf: the same with true division.
+WORKERS_EXACT_SQL = ("CASE WHEN autoscale IS NOT NULL "
+                     "THEN (coalesce(autoscale.min_workers, 0) + coalesce(autoscale.max_workers, 0)) / 2.0 "
+                     "ELSE CAST(coalesce(num_workers, 0) AS DOUBLE) END")
+NO_TERM_SQL = "(coalesce(autotermination_minutes, 0) = 0)"
+CLUSTER_TYPE_SQL = ("CASE WHEN cluster_source IN ('JOB', 'SQL', 'MODELS') THEN cluster_source "
+                    "WHEN cluster_source IN ('PIPELINE', 'PIPELINE_MAINTENANCE') THEN 'PIPELINE' "
+                    "ELSE 'INTERACTIVE' END")
+CLOUD_SQL = ("CASE WHEN aws_attributes IS NOT NULL THEN 'aws' WHEN azure_attributes IS NOT NULL THEN 'azure' "
+             "WHEN gcp_attributes IS NOT NULL THEN 'gcp' ELSE 'unknown' END")
+PHOTON_SQL = "coalesce(contains(lower(spark_version), 'photon'), false)"
+NODE_CPU_SQL = "(coalesce(cpu_user_percent, 0D) + coalesce(cpu_system_percent, 0D))"
+
+
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,84 +49,60 @@ def max_workers() -> Column:
 
 
 def is_autoscaling() -> Column:
-    return F.col("autoscale").isNotNull()
+    return F.expr("autoscale IS NOT NULL")
 
 
 def is_fixed() -> Column:
-    return F.col("autoscale").isNull()
+    return F.expr("autoscale IS NULL")
 
 
 def nominal_workers() -> Column:
-    """W: mid-point of the autoscale range (integer division), else the fixed size."""
-    lo = F.coalesce(min_workers(), F.lit(0))
-    hi = F.coalesce(max_workers(), F.lit(0))
-    return F.when(is_autoscaling(), F.floor((lo + hi) / 2).cast("int")).otherwise(
-        F.coalesce(F.col("num_workers"), F.lit(0))
-    ).cast("int")
+    return F.expr(WORKERS_SQL)
 
 
 def nominal_workers_exact() -> Column:
-    """Wf: W with true division, as a double."""
-    lo = F.coalesce(min_workers(), F.lit(0)).cast("double")
-    hi = F.coalesce(max_workers(), F.lit(0)).cast("double")
-    return F.when(is_autoscaling(), (lo + hi) / 2.0).otherwise(
-        F.coalesce(F.col("num_workers"), F.lit(0)).cast("double")
-    )
+    return F.expr(WORKERS_EXACT_SQL)
 
 
 def never_terminates() -> Column:
     """no_term: auto-termination is unset or 0."""
-    return F.coalesce(F.col("autotermination_minutes"), F.lit(0)) == 0
+    return F.expr(NO_TERM_SQL)
 
 
 def state_is(*states: str) -> Column:
     """Exact, case-sensitive state match; a null state never matches."""
-    return F.coalesce(F.col("state").isin(*states), F.lit(False))
+    return F.expr(f"coalesce(state IN ({_quoted(states)}), false)")
 
 
 def normalized_state() -> Column:
-    return F.when(F.col("state").isin(*STATES), F.col("state")).otherwise(F.lit("UNKNOWN"))
+    return F.expr(f"CASE WHEN state IN ({_quoted(STATES)}) THEN state ELSE 'UNKNOWN' END")
 
 
 def normalized_source() -> Column:
-    return F.when(F.col("cluster_source").isin(*SOURCES), F.col("cluster_source")).otherwise(
-        F.lit(None).cast("string")
-    )
+    return F.expr(f"CASE WHEN cluster_source IN ({_quoted(SOURCES)}) THEN cluster_source END")
 
 
 def display_name(name: str = "cluster_name", default: str = "Unnamed Cluster") -> Column:
     """Null or empty names get a default; white space is kept."""
-    c = F.col(name)
-    return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)
+    return F.expr(f"CASE WHEN {name} IS NULL OR {name} = '' THEN '{default}' ELSE {name} END")
 
 
 def cluster_type() -> Column:
     """Workload type from the creating source (exact match); anything else is INTERACTIVE."""
-    s = F.col("cluster_source")
-    return (
-        F.when(s.isin("JOB", "SQL", "MODELS"), s)
-        .when(s.isin("PIPELINE", "PIPELINE_MAINTENANCE"), F.lit("PIPELINE"))
-        .otherwise(F.lit("INTERACTIVE"))
-    )
+    return F.expr(CLUSTER_TYPE_SQL)
 
 
 def cloud() -> Column:
-    return (
-        F.when(F.col("aws_attributes").isNotNull(), F.lit("aws"))
-        .when(F.col("azure_attributes").isNotNull(), F.lit("azure"))
-        .when(F.col("gcp_attributes").isNotNull(), F.lit("gcp"))
-        .otherwise(F.lit("unknown"))
-    )
+    return F.expr(CLOUD_SQL)
 
 
 def is_photon() -> Column:
-    return F.coalesce(F.lower(F.col("spark_version")).contains("photon"), F.lit(False))
+    return F.expr(PHOTON_SQL)
 
 
-def epoch_ms_to_ts(c: Column | str) -> Column:
+def epoch_ms_to_ts(c: str) -> Column:
     """Epoch milliseconds to a timestamp; null or 0 means unknown."""
-    v = col(c)
-    return F.when(v.isNull() | (v == 0), F.lit(None).cast("timestamp")).otherwise(F.timestamp_millis(v))
+    return F.expr(f"CASE WHEN {c} IS NULL OR {c} = 0 THEN CAST(NULL AS TIMESTAMP) ELSE timestamp_millis({c}) END")
 
 
 def pct(c: Column | str) -> Column:
@@ -112,4 +113,4 @@ def pct(c: Column | str) -> Column:
 
 def node_cpu() -> Column:
     """User plus system CPU percent, missing parts as 0."""
-    return F.coalesce(F.col("cpu_user_percent"), F.lit(0.0)) + F.coalesce(F.col("cpu_system_percent"), F.lit(0.0))
+    return F.expr(NODE_CPU_SQL)

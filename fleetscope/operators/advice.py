@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions import columns as C
 from fleetscope.functions.instants import epoch_micros
 from fleetscope.functions.rounding import exact_round, round_half_up_int
+from fleetscope.operators import rules as R
 from fleetscope.settings import DEFAULT, Settings
 
 
@@ -62,38 +63,29 @@ def idle_cost_alerts(idle: DataFrame, k: int | None = None, settings: Settings =
     )
 
 
-def _finding(rule_id: str, cond: F.Column, **fields) -> F.Column:
-    vals = [F.lit(rule_id).alias("rule_id")] + [
-        (v if isinstance(v, F.Column) else F.lit(v)).alias(k) for k, v in fields.items()]
-    return F.when(cond, F.struct(*vals))
-
-
-def explode_findings(df: DataFrame, keep: list[str], findings: list[F.Column]) -> DataFrame:
+def explode_findings(df: DataFrame, keep: list[str], rules: list[R.Rule]) -> DataFrame:
     """One row per fired rule: ``inline`` over the compacted rule array."""
-    arr = F.array_compact(F.array(*findings))
-    return df.select(*keep, F.inline(arr))
-
-
-def _major_version() -> F.Column:
-    head = F.substring_index(F.col("spark_version"), ".", 1)
-    return F.when(head.rlike("^[0-9]+$"), F.expr("try_cast(substring_index(spark_version, '.', 1) AS DECIMAL(38,0))"))
+    return df.select(*keep, F.inline(F.expr(R.rule_array_sql(rules))))
+
+
+def general_rules(as_of) -> list[R.Rule]:
+    hours = f"(({_ms(as_of)}L - start_time) / 3600000.0D)"
+    major = "substring_index(spark_version, '.', 1)"
+    return [
+        R.Rule("R2.1", f"state = 'RUNNING' AND {C.NO_TERM_SQL}", {"severity": "'high'"}),
+        R.Rule("R2.2", "autoscale IS NULL AND num_workers >= 10", {"severity": "'medium'"}),
+        R.Rule("R2.3", f"state = 'RUNNING' AND start_time IS NOT NULL AND start_time <> 0 AND {hours} > 24",
+               {"severity": f"CASE WHEN {hours} >= 72 THEN 'high' ELSE 'medium' END"}),
+        R.Rule("R2.4", "autoscale IS NOT NULL AND autoscale.max_workers - autoscale.min_workers > 20",
+               {"severity": "'low'"}),
+        R.Rule("R2.5", f"{major} RLIKE '^[0-9]+$' AND try_cast({major} AS DECIMAL(38,0)) < 13",
+               {"severity": "'low'"}),
+    ]
 
 
 def general_advice(clusters: DataFrame, as_of) -> DataFrame:
     """Five general rules (R2.1-R2.5), one row per finding with its severity."""
-    running = C.state_is("RUNNING")
-    start = F.col("start_time")
-    hours = (F.lit(_ms(as_of)) - start) / F.lit(3600000.0)
-    long_running = running & _set("start_time") & (hours > 24)
-    findings = [
-        _finding("R2.1", running & C.never_terminates(), severity="high"),
-        _finding("R2.2", C.is_fixed() & (F.col("num_workers") >= 10), severity="medium"),
-        _finding("R2.3", long_running,
-                 severity=F.when(hours >= 72, F.lit("high")).otherwise(F.lit("medium"))),
-        _finding("R2.4", C.is_autoscaling() & ((C.max_workers() - C.min_workers()) > 20), severity="low"),
-        _finding("R2.5", _major_version() < 13, severity="low"),
-    ]
-    return explode_findings(clusters, ["cluster_id"], findings)
+    return explode_findings(clusters, ["cluster_id"], general_rules(as_of))
 
 
 def oversized_clusters(clusters: DataFrame, min_workers: int | None = None, settings: Settings = DEFAULT) -> DataFrame:

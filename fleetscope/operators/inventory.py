@@ -24,16 +24,23 @@ def _as_of_ms(as_of) -> int:
     return epoch_micros(as_of) // 1000
 
 
-def uptime_minutes(as_of) -> F.Column:
+def uptime_minutes_sql(as_of) -> str:
     """Whole minutes since start for clusters that are up; 0 otherwise."""
-    start = F.col("start_time")
-    up = C.state_is("RUNNING", "RESIZING", "RESTARTING") & start.isNotNull() & (start != 0)
-    minutes = F.floor((F.lit(_as_of_ms(as_of)) - start) / F.lit(60000)).cast("long")
-    return F.when(up, minutes).otherwise(F.lit(0).cast("long"))
+    return (f"CASE WHEN coalesce(state IN ('RUNNING', 'RESIZING', 'RESTARTING'), false) "
+            f"AND start_time IS NOT NULL AND start_time <> 0 "
+            f"THEN CAST(floor(({_as_of_ms(as_of)}L - start_time) / 60000.0D) AS BIGINT) ELSE 0L END")
+
+
+def uptime_minutes(as_of) -> F.Column:
+    return F.expr(uptime_minutes_sql(as_of))
+
+
+ESTIMATED_DBU_SQL = (f"CASE WHEN coalesce(state IN ('RUNNING', 'RESIZING'), false) "
+                     f"THEN ({C.WORKERS_EXACT_SQL}) + 1.0D ELSE 0.0D END")
 
 
 def estimated_dbu_per_hour() -> F.Column:
-    return F.when(C.state_is("RUNNING", "RESIZING"), C.nominal_workers_exact() + 1.0).otherwise(F.lit(0.0))
+    return F.expr(ESTIMATED_DBU_SQL)
 
 
 def cluster_summary(clusters: DataFrame, as_of) -> DataFrame:
@@ -76,17 +83,18 @@ def cluster_detail(clusters: DataFrame, as_of) -> DataFrame:
 
 def cluster_summary_expr(name: str, as_of) -> F.Column:
     """The expression for one summary column, for use inside a wider select."""
-    exprs = {
-        "cluster_name": C.display_name(),
-        "state": C.normalized_state(),
-        "cluster_source": C.normalized_source(),
-        "min_workers": C.min_workers(),
-        "max_workers": C.max_workers(),
-        "start_time": C.epoch_ms_to_ts("start_time"),
-        "uptime_minutes": uptime_minutes(as_of),
-        "estimated_dbu_per_hour": estimated_dbu_per_hour(),
+    builders = {
+        "cluster_name": C.display_name,
+        "state": C.normalized_state,
+        "cluster_source": C.normalized_source,
+        "min_workers": C.min_workers,
+        "max_workers": C.max_workers,
+        "start_time": lambda: C.epoch_ms_to_ts("start_time"),
+        "uptime_minutes": lambda: uptime_minutes(as_of),
+        "estimated_dbu_per_hour": estimated_dbu_per_hour,
     }
-    return exprs.get(name, F.col(name)).alias(name)
+    build = builders.get(name)
+    return (build() if build else F.col(name)).alias(name)
 
 
 def classify_clusters(clusters: DataFrame) -> DataFrame:

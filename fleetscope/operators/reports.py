@@ -12,51 +12,45 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import columns as C
 from fleetscope.functions.ranking import global_row_number
+from fleetscope.functions.rounding import exact_round_sql
 from fleetscope.operators import rules as R
 
 REPORTS = ("spark_config", "cost", "autoscaling")
 
 
-def _spot() -> Column:
-    return (
-        F.coalesce(F.col("aws_attributes.availability").isin(*R.SPOT_AWS), F.lit(False))
-        | F.coalesce(F.col("azure_attributes.availability").isin(*R.SPOT_AZURE), F.lit(False))
-        | F.coalesce(F.col("gcp_attributes.use_preemptible_executors"), F.lit(False))
-    )
+SPOT_SQL = (f"(coalesce(aws_attributes.availability IN ('{R.SPOT_AWS[0]}', '{R.SPOT_AWS[1]}'), false) "
+            f"OR coalesce(azure_attributes.availability IN ('{R.SPOT_AZURE[0]}', '{R.SPOT_AZURE[1]}'), false) "
+            f"OR coalesce(gcp_attributes.use_preemptible_executors, false))")
+
+
+def _normalized(rules, cls: str, savings: str | None) -> str:
+    saving = f"CAST(f.{savings} AS DOUBLE)" if savings else "CAST(NULL AS DOUBLE)"
+    return (f"transform({R.rule_array_sql(rules)}, f -> named_struct('rule_id', f.rule_id, "
+            f"'severity', f.severity, 'class', f.{cls}, 'savings', {saving}))")
 
 
 def report_findings(clusters: DataFrame) -> DataFrame:
     """One row per (report, cluster): its findings as an array of (rule_id, severity, class, savings).
 
     Built from one scan of the inventory: each cluster row yields three report
-    rows through ``inline``.
+    rows through ``inline``; all rules of the three reports are one projection.
     """
-    def norm(findings: list[Column], cls: str, savings: str | None) -> Column:
-        arr = F.array_compact(F.array(*findings))
-        return F.transform(arr, lambda f: F.struct(
-            f.getField("rule_id").alias("rule_id"),
-            f.getField("severity").alias("severity"),
-            f.getField(cls).alias("class"),
-            (f.getField(savings).cast("double") if savings else F.lit(None).cast("double")).alias("savings"),
-        ))
-
-    cfg = norm(R.spark_config_findings(), "impact", None)
-    cost = norm(R.cost_findings(), "category", "savings_percent")
-    auto = norm(R.autoscaling_findings(), "issue_type", "savings_percent")
-
-    def capped(arr: Column, cap: float, places: int | None) -> Column:
-        total = F.least(F.lit(cap), F.aggregate(arr, F.lit(0.0), lambda acc, f: acc + f.getField("savings")))
-        return total if places is None else R.exact_round(total, places)
-
-    per_report = F.array(
-        F.struct(F.lit("spark_config").alias("report"), cfg.alias("findings"),
-                 F.lit(None).cast("double").alias("capped_savings"), C.is_photon().alias("uses_feature")),
-        F.struct(F.lit("cost").alias("report"), cost.alias("findings"),
-                 capped(cost, 90.0, None).alias("capped_savings"), _spot().alias("uses_feature")),
-        F.struct(F.lit("autoscaling").alias("report"), auto.alias("findings"),
-                 capped(auto, 80.0, 1).alias("capped_savings"), C.is_autoscaling().alias("uses_feature")),
-    )
-    return clusters.select("cluster_id", "list_pos", F.inline(per_report))
+    cfg = _normalized(R.spark_config_rules(), "impact", None)
+    cost = _normalized(R.cost_rules(), "category", "savings_percent")
+    auto = _normalized(R.autoscaling_rules(), "issue_type", "savings_percent")
+    cost_cap = R.capped_sql("c", "savings", "90.0D", "0.0D")
+    auto_cap = exact_round_sql(R.capped_sql("a", "savings", "80.0D", "0.0D"), 1)
+    arrays = R.prepare(clusters).select(
+        "cluster_id", "list_pos", F.expr(cfg).alias("s"), F.expr(cost).alias("c"), F.expr(auto).alias("a"),
+        F.expr(C.PHOTON_SQL).alias("photon"), F.expr(SPOT_SQL).alias("spot"),
+        F.expr("autoscale IS NOT NULL").alias("auto"))
+    per_report = F.expr(
+        "array("
+        "named_struct('report', 'spark_config', 'findings', s, 'capped_savings', CAST(NULL AS DOUBLE), "
+        "'uses_feature', photon), "
+        f"named_struct('report', 'cost', 'findings', c, 'capped_savings', {cost_cap}, 'uses_feature', spot), "
+        f"named_struct('report', 'autoscaling', 'findings', a, 'capped_savings', {auto_cap}, 'uses_feature', auto))")
+    return arrays.select("cluster_id", "list_pos", F.inline(per_report))
 
 
 def flagged(findings: DataFrame) -> DataFrame:

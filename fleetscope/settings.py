@@ -57,9 +57,6 @@ class Settings:
     # streaming
     trigger_seconds: int = 30
     late_rows_hours: int = 2
-    # spot / GPU / size patterns used by the cost rules
-    gpu_type_markers: tuple = ("p3", "p4", "g4", "g5", "gpu", "a10", "v100", "a100", "t4")
-    large_size_markers: tuple = ("12xlarge", "16xlarge", "24xlarge", "metal")
     peak_hours: tuple = (9, 10, 11, 14, 15, 16)
     extra: dict = field(default_factory=dict)
 
