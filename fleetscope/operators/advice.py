@@ -44,7 +44,7 @@ def idle_clusters(clusters: DataFrame, as_of, minutes: int | None = None, settin
         "cluster_id",
         C.display_name().alias("cluster_name"),
         "idle_minutes",
-        exact_round((C.nominal_workers_exact() + 1.0) * F.col("idle_minutes") / 60.0, 2).alias("wasted_dbu"),
+        exact_round(f"(({C.WORKERS_EXACT_SQL}) + 1.0D) * idle_minutes / 60.0D", 2).alias("wasted_dbu"),
         F.when(C.never_terminates(), F.lit("enable_auto_termination")).otherwise(F.lit("stop")).alias("action"),
     )
 
@@ -54,7 +54,7 @@ def idle_cost_alerts(idle: DataFrame, k: int | None = None, settings: Settings =
     k = settings.idle_top_k if k is None else k
     priced = idle.select(
         "cluster_id", "idle_minutes",
-        exact_round(F.col("wasted_dbu") * F.lit(settings.dbu_price_usd), 2).alias("wasted_usd"))
+        exact_round(f"wasted_dbu * {settings.dbu_price_usd!r}D", 2).alias("wasted_usd"))
     order = [F.col("wasted_usd").desc(), F.col("cluster_id").asc()]
     top = priced.orderBy(*order).limit(k)
     return top.select(
@@ -108,7 +108,7 @@ def oversized_clusters(clusters: DataFrame, min_workers: int | None = None, sett
         saved.alias("dbu_saved_per_day"),
     ).select(
         "*",
-        exact_round(F.col("dbu_saved_per_day") * 30 * F.lit(settings.dbu_price_usd), 2).alias("usd_saved_per_month"),
+        exact_round(f"dbu_saved_per_day * 30 * {settings.dbu_price_usd!r}D", 2).alias("usd_saved_per_month"),
     )
 
 
@@ -117,14 +117,14 @@ def always_on_clusters(clusters: DataFrame, settings: Settings = DEFAULT) -> Dat
     w = C.nominal_workers()
     rows = clusters.where(C.state_is("RUNNING") & C.never_terminates()).select(
         "cluster_id", "list_pos", w.alias("workers")).where(F.col("workers") >= 2)
-    monthly = exact_round((F.col("workers") + 1) * 24 * 30 * F.lit(settings.dbu_price_usd), 2)
+    monthly = exact_round(f"(workers + 1) * 24 * 30 * {settings.dbu_price_usd!r}D", 2)
     return rows.select(
         "cluster_id", "list_pos", "workers", monthly.alias("monthly_cost_usd"),
     ).select(
         "cluster_id",
         "workers",
         "monthly_cost_usd",
-        round_half_up_int(F.col("monthly_cost_usd") * 0.7).alias("estimated_savings_usd"),
+        round_half_up_int("monthly_cost_usd * 0.7D").alias("estimated_savings_usd"),
         F.col("cluster_id").alias("target_cluster_id"),
         "list_pos",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import columns as C
 from fleetscope.functions.instants import days_before
-from fleetscope.functions.rounding import exact_round
+from fleetscope.functions.rounding import exact_round, exact_round_sql
 from fleetscope.settings import DEFAULT, Settings
 
 _DEC = "decimal(38,12)"
@@ -24,8 +24,9 @@ def dbu_sum(c: Column | str = "usage_quantity") -> Column:
     return F.sum(C.col(c).cast(_DEC))
 
 
-def cost(c: Column | str, settings: Settings = DEFAULT) -> Column:
-    return exact_round(C.col(c) * F.lit(settings.dbu_price_usd), 2)
+def cost(c: str, settings: Settings = DEFAULT) -> Column:
+    """DBU (a column name or SQL text) priced and rounded to cents on the exact value."""
+    return exact_round(f"({c}) * {settings.dbu_price_usd!r}D", 2)
 
 
 def usage_window(usage: DataFrame, as_of, days: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
@@ -123,7 +124,7 @@ def billing_by_cluster(window_rows: DataFrame, clusters: DataFrame, limit: int |
         "cluster_id",
         "cluster_name",
         F.col("dbu_dec").cast("double").alias("total_dbu"),
-        cost(F.col("dbu_dec").cast("double"), settings).alias("cost"),
+        cost("CAST(dbu_dec AS DOUBLE)", settings).alias("cost"),
         "first_date",
         "last_date",
     ).orderBy("rank")
@@ -145,9 +146,8 @@ def top_consumers(window_rows: DataFrame, clusters: DataFrame, limit: int | None
     top = per_cluster.orderBy(F.desc("dbu_dec"), F.asc("cluster_id")).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("dbu_dec"), F.asc("cluster_id"))))
     total_dbu = F.col("dbu_dec").cast("double")
-    share = F.when(
-        F.col("grand_total") > 0, exact_round(total_dbu / F.col("grand_total") * F.lit(100.0), 1)
-    ).otherwise(F.lit(0.0))
+    share = F.expr("CASE WHEN grand_total > 0 THEN "
+                   + exact_round_sql("CAST(dbu_dec AS DOUBLE) / grand_total * 100.0D", 1) + " ELSE 0.0D END")
     return (
         ranked.crossJoin(F.broadcast(grand))
         .join(_names_for(top, clusters), "cluster_id", "left")
@@ -156,7 +156,7 @@ def top_consumers(window_rows: DataFrame, clusters: DataFrame, limit: int | None
             "cluster_id",
             "cluster_name",
             total_dbu.alias("total_dbu"),
-            cost(total_dbu, settings).alias("cost"),
+            cost("CAST(dbu_dec AS DOUBLE)", settings).alias("cost"),
             share.alias("percentage"),
         )
         .orderBy("rank")
@@ -198,11 +198,11 @@ def cost_rollup(window_rows: DataFrame, clusters: DataFrame, settings: Settings
         .when(F.col("gid") == 5, F.col("cluster_type"))
         .when(F.col("gid") == 6, F.col("team"))
     )
-    total = F.coalesce(F.col("dbu_dec"), F.lit(0).cast(_DEC)).cast("double")
+    total = "CAST(coalesce(dbu_dec, 0) AS DOUBLE)"
     return rolled.select(
         dimension.alias("dimension"),
         value.alias("value"),
-        total.alias("total_dbu"),
+        F.expr(total).alias("total_dbu"),
         cost(total, settings).alias("cost"),
     )
 
@@ -228,11 +228,7 @@ def weekly_cost_growth(usage: DataFrame) -> DataFrame:
     joined = weekly.join(prev, ["cluster_id", "week"], "left")
     dbu = F.coalesce(F.col("dbu_dec"), F.lit(0).cast(_DEC)).cast("double")
     prev_dbu = F.coalesce(F.col("prev_dec"), F.lit(0).cast(_DEC)).cast("double")
-    growth = F.when(prev_dbu > 0, exact_round((dbu - prev_dbu) / prev_dbu * F.lit(100.0), 1))
-    return joined.select(
-        "cluster_id",
-        "week",
-        dbu.alias("dbu"),
-        prev_dbu.alias("prev_dbu"),
-        growth.alias("growth_pct"),
-    )
+    growth = F.expr("CASE WHEN prev_dbu > 0 THEN "
+                    + exact_round_sql("(dbu - prev_dbu) / prev_dbu * 100.0D", 1) + " END")
+    return joined.select("cluster_id", "week", dbu.alias("dbu"), prev_dbu.alias("prev_dbu")).select(
+        "*", growth.alias("growth_pct"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetscope import schemas
 from fleetscope.functions import columns as C
 from fleetscope.functions.instants import epoch_micros, to_utc, ts_lit, ts_minus
-from fleetscope.functions.rounding import exact_round
+from fleetscope.functions.rounding import exact_round_sql
 from fleetscope.settings import DEFAULT, Settings
 
 METRIC_COLUMNS = schemas.NODE_METRIC_NAMES
@@ -114,21 +114,20 @@ def threshold_alerts(latest: DataFrame, cpu: float | None = None, mem: float | N
     mem = settings.mem_alert if mem is None else mem
     disk = settings.disk_alert if disk is None else disk
 
-    def alert(kind: str, value: Column, limit: float) -> Column:
-        return F.when(value > limit, F.struct(F.lit(kind).alias("alert_type"),
-                                              exact_round(value, 1).alias("value"),
-                                              F.lit(float(limit)).alias("threshold")))
+    def alert(kind: str, value: str, limit: float) -> str:
+        return (f"CASE WHEN {value} > {float(limit)!r}D THEN named_struct('alert_type', '{kind}', "
+                f"'value', {exact_round_sql(value, 1)}, 'threshold', {float(limit)!r}D) END")
 
-    alerts = F.array_compact(F.array(
-        alert("high_cpu", C.node_cpu(), cpu),
-        alert("high_memory", F.col("mem_used_percent"), mem),
-        alert("high_disk", F.col("disk_used_percent"), disk),
-    ))
+    alerts = F.expr("array_compact(array(" + ", ".join([
+        alert("high_cpu", C.NODE_CPU_SQL, cpu),
+        alert("high_memory", "mem_used_percent", mem),
+        alert("high_disk", "disk_used_percent", disk),
+    ]) + "))")
     return latest.select("cluster_id", "instance_id", "ts", "is_driver", F.inline(alerts))
 
 
-def _nonzero_round(c: Column, places: int) -> Column:
-    return F.when(c.isNull() | (c == 0), F.lit(None).cast("double")).otherwise(exact_round(c, places))
+def _nonzero_round(c: str, places: int) -> Column:
+    return F.expr(f"CASE WHEN {c} IS NULL OR {c} = 0D THEN CAST(NULL AS DOUBLE) ELSE {exact_round_sql(c, places)} END")
 
 
 def live_status(metrics: DataFrame, as_of, settings: Settings = DEFAULT) -> DataFrame:
@@ -161,10 +160,10 @@ def live_status(metrics: DataFrame, as_of, settings: Settings = DEFAULT) -> Data
     age_us = F.lit(epoch_micros(as_of)) - F.unix_micros("last_seen")
     return agg.select(
         "cluster_id", "node_count", "last_seen",
-        _nonzero_round(F.col("avg_cpu"), 1).alias("avg_cpu"),
-        _nonzero_round(F.col("max_cpu"), 1).alias("max_cpu"),
-        _nonzero_round(F.col("avg_mem"), 1).alias("avg_mem"),
-        _nonzero_round(F.col("max_mem"), 1).alias("max_mem"),
+        _nonzero_round("avg_cpu", 1).alias("avg_cpu"),
+        _nonzero_round("max_cpu", 1).alias("max_cpu"),
+        _nonzero_round("avg_mem", 1).alias("avg_mem"),
+        _nonzero_round("max_mem", 1).alias("max_mem"),
         (age_us > F.lit(settings.stale_after_seconds * 1_000_000)).alias("is_stale"),
     )
 

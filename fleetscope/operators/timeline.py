@@ -38,7 +38,7 @@ def timeline_series(window_rows: DataFrame) -> DataFrame:
         exact_round("u", 2).alias("cpu_user"),
         exact_round("s", 2).alias("cpu_system"),
         exact_round("w", 2).alias("cpu_wait"),
-        exact_round(F.col("u") + F.col("s"), 2).alias("cpu_total"),
+        exact_round("u + s", 2).alias("cpu_total"),
         exact_round("m", 2).alias("mem_used"),
         "net_sent", "net_received",
     ).orderBy("cluster_id", "start_time")
@@ -55,7 +55,7 @@ def current_nodes(window_rows: DataFrame) -> DataFrame:
     rows = window_rows.join(latest, ["cluster_id", "start_time"], "inner")
 
     def zero2(c: str):
-        return exact_round(F.coalesce(F.col(c), F.lit(0.0)), 2)
+        return exact_round(f"coalesce({c}, 0D)", 2)
 
     return rows.select(
         "cluster_id", "start_time",
