@@ -4,7 +4,9 @@
 whole group in one task. ``global_row_number`` instead range-partitions the
 rows on the ordering, sorts each partition, counts rows per (partition, group)
 and turns those counts into offsets; the offsets table has one row per
-partition and group, so it is small and is broadcast. Every step is
+partition and group, so it is small and is broadcast. The sorted rows are
+written once with a reliable checkpoint (to ``spark.checkpoint.dir``), so the
+counts and the numbering read identical partitions. Every step is
 distributed and the result is deterministic given a total order.
 """
 
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rn",
                       partitions: int | None = None) -> DataFrame:
@@ -29,6 +33,9 @@ def global_row_number(df: DataFrame, group_cols: list[str], order: list[Column],
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    # counts and rows must see the very same partitions: materialise them once
+    checkpoint_root(spark)
+    sorted_rows = sorted_rows.checkpoint(eager=True)
     per_part = sorted_rows.groupBy(*group_cols, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.operators import alerts as AL
 from fleetscope.operators import analytics as AN
 from fleetscope.operators import telemetry as T
 from fleetscope.operators import timeline as TL
@@ -169,3 +170,9 @@ def alert_recurrence(spark: SparkSession, tables_dir: str, settings: Settings =
     """Threshold alerts recurring on the same weekday."""
     prepare(spark)
     return AN.alert_recurrence(read_metrics(spark, tables_dir), settings=settings)
+
+
+def proactive_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes of eight proactive node alerts, with fire and resolve times."""
+    prepare(spark)
+    return AL.proactive_alert_episodes(read_metrics(spark, tables_dir))
