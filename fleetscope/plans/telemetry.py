@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import alerts as AL
 from fleetscope.operators import analytics as AN
+from fleetscope.operators import failure_model as FM
 from fleetscope.operators import telemetry as T
 from fleetscope.operators import timeline as TL
 from fleetscope.plans._common import prepare
 from fleetscope.settings import DEFAULT, Settings
-from fleetscope.sources.tables import read_clusters, read_metrics, read_timeline
+from fleetscope.sources.tables import read_clusters, read_events, read_metrics, read_timeline
 
 
 def _latest(spark: SparkSession, tables_dir: str, as_of, settings: Settings) -> DataFrame:
@@ -176,3 +177,9 @@ def proactive_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes of eight proactive node alerts, with fire and resolve times."""
     prepare(spark)
     return AL.proactive_alert_episodes(read_metrics(spark, tables_dir))
+
+
+def failure_precursor_model(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Failure risk of each cluster's latest telemetry hour from a model of driver OOM and crash precursors."""
+    as_of = prepare(spark, as_of)
+    return FM.failure_precursor_model(read_metrics(spark, tables_dir), read_events(spark, tables_dir), as_of)
