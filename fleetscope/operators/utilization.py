@@ -55,7 +55,9 @@ def efficiency_scores(util: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
 def utilization_moving_average(util: DataFrame, window_days: int = 7) -> DataFrame:
     """Mean of the daily efficiency score over the trailing ``window_days`` calendar days."""
-    daily = util.distinct().groupBy("cluster_id", "metric_date").agg(
+    # a cluster has one row per day, so partitioning by cluster bounds every group; the
+    # de-duplication, the daily mean and the trailing window then share one shuffle
+    daily = util.repartition("cluster_id").dropDuplicates().groupBy("cluster_id", "metric_date").agg(
         F.avg("efficiency_score").alias("daily_score"))
     day_no = F.unix_date(F.col("metric_date"))
     w = Window.partitionBy("cluster_id").orderBy(day_no).rangeBetween(-(window_days - 1), 0)
