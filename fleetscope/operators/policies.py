@@ -54,6 +54,23 @@ def policy_attributes(policies: DataFrame) -> DataFrame:
     )
 
 
+def policy_details(policies: DataFrame) -> DataFrame:
+    """One row per policy with its definition as a map of attribute path to constraint JSON.
+
+    Null, empty, invalid or non-object definitions give an empty map.
+    """
+    parsed = F.from_json(F.col("definition"), "map<string,variant>")
+    as_text = F.transform_values(parsed, lambda _, v: F.to_json(v))
+    return policies.select(
+        "policy_id",
+        policy_name().alias("name"),
+        "description",
+        F.coalesce(as_text, F.create_map().cast("map<string,string>")).alias("definition"),
+        F.coalesce(F.size(parsed), F.lit(0)).cast("int").alias("attributes"),
+    ).select("policy_id", "name", "description", "definition",
+             F.when(F.col("attributes") < 0, 0).otherwise(F.col("attributes")).cast("int").alias("attributes"))
+
+
 def policies_in_use(policies: DataFrame, clusters: DataFrame, cluster_ids=()) -> DataFrame:
     """Policies used by at least one selected cluster (empty selection means all)."""
     users = clusters

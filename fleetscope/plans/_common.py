@@ -11,3 +11,9 @@ from fleetscope.session import ensure_utc
 def prepare(spark: SparkSession, as_of=None):
     ensure_utc(spark)
     return session_as_of(spark, as_of)
+
+
+def only(df, column: str, value):
+    """Restrict to one id when given (pushed down to the scan); all ids otherwise."""
+    from pyspark.sql import functions as F
+    return df if value is None else df.where(F.col(column) == F.lit(value))

@@ -8,7 +8,7 @@ from fleetscope.operators import events as E
 from fleetscope.operators import inventory as I
 from fleetscope.operators import policies as P
 from fleetscope.operators import utilization as U
-from fleetscope.plans._common import prepare
+from fleetscope.plans._common import only, prepare
 from fleetscope.settings import DEFAULT, Settings
 from fleetscope.sources.tables import (read_clusters, read_events, read_policies,
                                        read_utilization)
@@ -20,10 +20,10 @@ def cluster_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return I.cluster_summary(read_clusters(spark, tables_dir), as_of)
 
 
-def cluster_detail(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The summary plus configuration maps, termination reason and cloud."""
+def cluster_detail(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None) -> DataFrame:
+    """The summary plus configuration maps, termination reason and cloud (one cluster or all)."""
     as_of = prepare(spark, as_of)
-    return I.cluster_detail(read_clusters(spark, tables_dir), as_of)
+    return I.cluster_detail(only(read_clusters(spark, tables_dir), "cluster_id", cluster_id), as_of)
 
 
 def cluster_search(spark: SparkSession, tables_dir: str, cluster_ids=(), state: str | None = "RUNNING",
@@ -65,10 +65,11 @@ def events_normalized(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 
 def recent_events(spark: SparkSession, tables_dir: str, as_of=None, limit: int | None = None,
-                  settings: Settings = DEFAULT) -> DataFrame:
-    """Each cluster's 50 newest events."""
+                  settings: Settings = DEFAULT, cluster_id: str | None = None) -> DataFrame:
+    """Each cluster's 50 newest events (one cluster or all)."""
     as_of = prepare(spark, as_of)
-    return E.recent_events(E.events_normalized(read_events(spark, tables_dir), as_of), limit, settings)
+    events = only(read_events(spark, tables_dir), "cluster_id", cluster_id)
+    return E.recent_events(E.events_normalized(events, as_of), limit, settings)
 
 
 def list_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,10 +78,16 @@ def list_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.list_policies(read_policies(spark, tables_dir))
 
 
-def policy_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per constrained attribute path of every policy."""
+def policy_attributes(spark: SparkSession, tables_dir: str, policy_id: str | None = None) -> DataFrame:
+    """One row per constrained attribute path of every policy (or of one)."""
+    prepare(spark)
+    return P.policy_attributes(only(read_policies(spark, tables_dir), "policy_id", policy_id))
+
+
+def policy_details(spark: SparkSession, tables_dir: str, policy_id: str | None = None) -> DataFrame:
+    """Each policy with its parsed definition (attribute path -> constraint JSON)."""
     prepare(spark)
-    return P.policy_attributes(read_policies(spark, tables_dir))
+    return P.policy_details(only(read_policies(spark, tables_dir), "policy_id", policy_id))
 
 
 def policies_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,10 +96,11 @@ def policies_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.policies_in_use(read_policies(spark, tables_dir), read_clusters(spark, tables_dir))
 
 
-def policy_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Member and running-member counts per policy, unused policies included."""
+def policy_usage(spark: SparkSession, tables_dir: str, policy_id: str | None = None) -> DataFrame:
+    """Member and running-member counts per policy, unused policies included (one policy or all)."""
     prepare(spark)
-    return P.policy_usage(read_policies(spark, tables_dir), read_clusters(spark, tables_dir))
+    return P.policy_usage(only(read_policies(spark, tables_dir), "policy_id", policy_id),
+                          only(read_clusters(spark, tables_dir), "policy_id", policy_id))
 
 
 def policy_members(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -9,7 +9,7 @@ from fleetscope.operators import analytics as AN
 from fleetscope.operators import failure_model as FM
 from fleetscope.operators import telemetry as T
 from fleetscope.operators import timeline as TL
-from fleetscope.plans._common import prepare
+from fleetscope.plans._common import only, prepare
 from fleetscope.settings import DEFAULT, Settings
 from fleetscope.sources.tables import read_clusters, read_events, read_metrics, read_timeline
 
@@ -18,11 +18,11 @@ def _latest(spark: SparkSession, tables_dir: str, as_of, settings: Settings) ->
     return T.latest_per_node(read_metrics(spark, tables_dir), as_of, settings=settings)
 
 
-def recent_metrics(spark: SparkSession, tables_dir: str, as_of=None, minutes: int | None = None,
+def recent_metrics(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, minutes: int | None = None,
                    settings: Settings = DEFAULT) -> DataFrame:
     """Raw telemetry rows of the last five minutes for the whole fleet."""
     as_of = prepare(spark, as_of)
-    return T.recent_metrics(read_metrics(spark, tables_dir), as_of, minutes, settings)
+    return T.recent_metrics(only(read_metrics(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes, settings)
 
 
 def reporting_clusters(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -31,17 +31,17 @@ def reporting_clusters(spark: SparkSession, tables_dir: str, as_of=None, setting
     return T.reporting_clusters(read_metrics(spark, tables_dir), as_of, settings=settings)
 
 
-def latest_metrics(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
+def latest_metrics(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Per cluster, the newest 200 rows of the last five minutes."""
     as_of = prepare(spark, as_of)
-    return T.latest_metrics(read_metrics(spark, tables_dir), as_of, settings)
+    return T.latest_metrics(only(read_metrics(spark, tables_dir), "cluster_id", cluster_id), as_of, settings)
 
 
-def metrics_history(spark: SparkSession, tables_dir: str, as_of=None, minutes: int | None = None,
+def metrics_history(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, minutes: int | None = None,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Per cluster, the oldest 5,000 rows of the last hour."""
     as_of = prepare(spark, as_of)
-    return T.metrics_history(read_metrics(spark, tables_dir), as_of, minutes, settings)
+    return T.metrics_history(only(read_metrics(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes, settings)
 
 
 def latest_per_node(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -77,10 +77,10 @@ def live_overview(spark: SparkSession, tables_dir: str, as_of=None, settings: Se
     return T.live_overview(status, alerts)
 
 
-def minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
+def minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Per cluster and minute of the last hour, mean gauges and summed counters."""
     as_of = prepare(spark, as_of)
-    return T.minute_rollup(read_metrics(spark, tables_dir), as_of, settings=settings)
+    return T.minute_rollup(only(read_metrics(spark, tables_dir), "cluster_id", cluster_id), as_of, settings=settings)
 
 
 def recent_cpu_bands(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -113,22 +113,25 @@ def node_metrics_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.node_metrics_stats(read_metrics(spark, tables_dir))
 
 
-def timeline_window(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60) -> DataFrame:
+def timeline_window(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60,
+                    cluster_id: str | None = None) -> DataFrame:
     """Platform node timeline rows of the last hour."""
     as_of = prepare(spark, as_of)
-    return TL.timeline_window(read_timeline(spark, tables_dir), as_of, minutes)
+    return TL.timeline_window(only(read_timeline(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes)
 
 
-def timeline_series(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60) -> DataFrame:
+def timeline_series(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60,
+                    cluster_id: str | None = None) -> DataFrame:
     """Per cluster and timeline timestamp: mean CPU and memory, summed network bytes."""
     as_of = prepare(spark, as_of)
-    return TL.timeline_series(TL.timeline_window(read_timeline(spark, tables_dir), as_of, minutes))
+    return TL.timeline_series(TL.timeline_window(only(read_timeline(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes))
 
 
-def current_nodes(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60) -> DataFrame:
+def current_nodes(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60,
+                  cluster_id: str | None = None) -> DataFrame:
     """Nodes present at each cluster's latest timeline timestamp."""
     as_of = prepare(spark, as_of)
-    return TL.current_nodes(TL.timeline_window(read_timeline(spark, tables_dir), as_of, minutes))
+    return TL.current_nodes(TL.timeline_window(only(read_timeline(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes))
 
 
 def node_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

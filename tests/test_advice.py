@@ -250,3 +250,16 @@ def test_filter_report(spark, sf001, field, value):
     expected = {r.cluster_id for r in rows.where(F.col(field) == value).collect()}
     got = {r.cluster_id for r in RP.filter_report(rows, field, value).collect()}
     assert got == expected
+
+
+def test_policy_details_agree_with_flat_attributes(spark, sf001):
+    from fleetscope.plans import inventory as inv
+    details = {r.policy_id: r for r in inv.policy_details(spark, sf001).collect()}
+    flat = inv.policy_attributes(spark, sf001).collect()
+    by_policy = {}
+    for r in flat:
+        by_policy.setdefault(r.policy_id, {})[r.path] = r.constraint_json
+    assert len(details) == 40
+    for pid, d in details.items():
+        assert dict(d.definition) == by_policy.get(pid, {})
+        assert d.attributes == len(by_policy.get(pid, {}))
