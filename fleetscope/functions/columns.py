@@ -52,10 +52,6 @@ def is_autoscaling() -> Column:
     return F.expr("autoscale IS NOT NULL")
 
 
-def is_fixed() -> Column:
-    return F.expr("autoscale IS NULL")
-
-
 def nominal_workers() -> Column:
     return F.expr(WORKERS_SQL)
 
@@ -105,12 +101,6 @@ def epoch_ms_to_ts(c: str) -> Column:
     return F.expr(f"CASE WHEN {c} IS NULL OR {c} = 0 THEN CAST(NULL AS TIMESTAMP) ELSE timestamp_millis({c}) END")
 
 
-def pct(c: Column | str) -> Column:
-    """A utilisation reported as a fraction (<= 1.0) becomes a percentage."""
-    v = col(c)
-    return F.when(v <= 1.0, v * 100.0).otherwise(v)
-
-
 def node_cpu() -> Column:
     """User plus system CPU percent, missing parts as 0."""
     return F.expr(NODE_CPU_SQL)

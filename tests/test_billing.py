@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 
 from fleetscope.operators import billing as B
 from fleetscope.plans import billing as jobs
