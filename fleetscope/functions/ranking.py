@@ -47,3 +47,27 @@ def global_row_number(df: DataFrame, group_cols: list[str], order: list[Column],
     joined = sorted_rows.join(F.broadcast(offsets), [*group_cols, "_pid"], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")).drop(
         "_pid", "_mid", "_first", "_offset")
+
+
+def next_in_group(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, name: str = "next",
+                  bucket_width: int = 4096) -> DataFrame:
+    """Add ``name``: ``value_col`` of the next row of the same group in ``order_col`` order.
+
+    A plain ``lead`` over the group sorts a whole group in one task. Here the
+    order key is cut into buckets of ``bucket_width`` consecutive values; with a
+    unique order key each (group, bucket) window holds at most ``bucket_width``
+    rows. The last row of a bucket takes the first row of the group's next
+    non-empty bucket, from a per-bucket table (one row per bucket) windowed by
+    group. Null group values form their own group, as in a window.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    local = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
+    with_local = bucketed.withColumn("_local_next", F.lead(value_col).over(local))
+    firsts = bucketed.groupBy(*group_cols, "_bucket").agg(F.min_by(value_col, order_col).alias("_first"))
+    following = firsts.select(
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_bucket").alias("_g_bucket"),
+        F.lead("_first").over(Window.partitionBy(*group_cols).orderBy("_bucket")).alias("_next_first"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols] + [F.col("_bucket") == F.col("_g_bucket")]
+    joined = with_local.join(following, cond, "left")
+    return joined.withColumn(name, F.coalesce("_local_next", "_next_first")).drop(
+        "_bucket", "_local_next", "_next_first", "_g_bucket", *[f"_g_{c}" for c in group_cols])

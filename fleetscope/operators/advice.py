@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import columns as C
 from fleetscope.functions.instants import epoch_micros
+from fleetscope.functions.ranking import next_in_group
 from fleetscope.functions.rounding import exact_round, round_half_up_int
 from fleetscope.operators import rules as R
 from fleetscope.settings import DEFAULT, Settings
@@ -181,12 +182,12 @@ def _interactive_candidates(clusters: DataFrame) -> DataFrame:
 def similar_clusters(clusters: DataFrame) -> DataFrame:
     """Each large interactive cluster paired with the next one sharing node type and runtime.
 
-    Window partitioning groups null keys together, which is the null-equals-null
-    match the pairing needs.
+    "Next" is by listing position within the (node type, runtime) group, null
+    matching null. The pairing is a bucketed next-in-group, so a configuration
+    shared by a large part of the fleet is not sorted in one task.
     """
     cands = _interactive_candidates(clusters)
-    w = Window.partitionBy("node_type_id", "spark_version").orderBy("list_pos")
-    paired = cands.select("cluster_id", "list_pos", F.lead("cluster_id").over(w).alias("target_cluster_id"))
+    paired = next_in_group(cands, ["node_type_id", "spark_version"], "list_pos", "cluster_id", "target_cluster_id")
     return paired.where(F.col("target_cluster_id").isNotNull()).select(
         F.col("cluster_id").alias("source_cluster_id"),
         "target_cluster_id",

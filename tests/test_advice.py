@@ -263,3 +263,14 @@ def test_policy_details_agree_with_flat_attributes(spark, sf001):
     for pid, d in details.items():
         assert dict(d.definition) == by_policy.get(pid, {})
         assert d.attributes == len(by_policy.get(pid, {}))
+
+
+def test_next_in_group_matches_lead_across_buckets(spark):
+    from pyspark.sql import Window
+    from fleetscope.functions.ranking import next_in_group
+    rows = [(i, f"id{i}", (None if i % 7 == 0 else f"g{i % 3}")) for i in range(0, 400, 3)]
+    df = spark.createDataFrame(rows, "pos BIGINT, id STRING, g STRING")
+    got = {r.id: r.next for r in next_in_group(df, ["g"], "pos", "id", bucket_width=10).collect()}
+    w = Window.partitionBy("g").orderBy("pos")
+    expected = {r.id: r.n for r in df.withColumn("n", F.lead("id").over(w)).collect()}
+    assert got == expected
