@@ -1,13 +1,7 @@
 """Name -> job function, for tests that run every job with reference SQL."""
 
-from fleetscope.plans import advice, billing, inventory, otlp, streams, telemetry
-
-MODULES = [billing, inventory, advice, telemetry, otlp, streams]
+from fleetscope.plans.catalog import jobs
 
 
 def job(name: str):
-    for m in MODULES:
-        fn = getattr(m, name, None)
-        if callable(fn) and getattr(fn, "__module__", "") == m.__name__:
-            return fn
-    raise KeyError(name)
+    return jobs()[name]
