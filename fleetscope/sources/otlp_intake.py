@@ -4,13 +4,14 @@ Used by the batch job and, per micro-batch, by the streaming job. Idempotence
 comes from two rules:
 
 * a payload id already stored by another batch is skipped (anti-join on
-  payload id, restricted to the dates the batch touches, so only those
-  partitions are scanned);
+  payload id, restricted to the few calendar days the batch touches, so only
+  those partitions of the table are scanned);
 * a batch re-run with the same id overwrites only its own partitions.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +45,19 @@ def ingest(payloads: DataFrame, table_root: str, batch_id: str) -> None:
         .partitionBy("batch_id").parquet(quarantine_path(table_root))
     )
 
-    rows = O.node_rows(O.otlp_points(classified))
-    dates = rows.select("metric_date").distinct()
-    stored = (
-        store.read_store(spark, table_root)
-        .where(F.col("batch_id") != batch_id)
-        .join(F.broadcast(dates), "metric_date", "left_semi")
-        .select("payload_id", "metric_date")
-    )
-    fresh = rows.join(stored, ["payload_id", "metric_date"], "left_anti")
-    store.append_batch(fresh.select(*O.INGEST_COLUMNS), table_root, batch_id)
+    rows = O.node_rows(O.otlp_points(classified)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # the batch's calendar days (a handful) prune the stored-id check to those partitions
+        days = [r.metric_date for r in rows.select("metric_date").distinct().collect()]
+        stored = (
+            store.read_store(spark, table_root)
+            .where((F.col("batch_id") != batch_id) & F.col("metric_date").isin(days))
+            .select("payload_id", "metric_date")
+        )
+        fresh = rows.join(stored, ["payload_id", "metric_date"], "left_anti")
+        store.append_batch(fresh.select(*O.INGEST_COLUMNS), table_root, batch_id)
+    finally:
+        rows.unpersist()
 
 
 def ingested_rows(spark, table_root: str) -> DataFrame:
