@@ -21,11 +21,12 @@ An episode is a run of consecutive firing readings of one rule on one node:
 which the rule no longer fires (null while it still fires), ``peak_value`` the
 largest measured value during the episode.
 
-Plan: rows are hash-partitioned once by node; de-duplication of repeated
-deliveries and every window (lags, runs, episode numbering) reuse that
-partitioning, so the readings shuffle once. Only the straggler rule needs the
-cluster's per-minute mean, joined back on (cluster, minute), which spreads a
-busy cluster over its minutes. Episodes are then a grouped aggregate.
+Plan: repeated deliveries are dropped on a node partitioning. The straggler
+rule needs the cluster's per-minute mean (a partial aggregate), joined back on
+(cluster, minute), which spreads a busy cluster over its minutes. All windows
+(lags, runs, episode numbering) share one partitioning by node and one sort,
+so no window holds more than one node's readings. Episodes are then a grouped
+aggregate.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ RULES = [
     AlertRule("oom_approaching", "critical", "mem_used_percent",
               "mem_used_percent > 85 AND mem_used_percent > _mem_prev1 AND _mem_prev1 > _mem_prev2"),
     AlertRule("disk_full", "critical", "disk_used_percent",
-              "disk_used_percent > 90 OR (disk_used_percent - _disk_prev1) / _minutes_since_prev > 5"),
+              "disk_used_percent > 90 OR try_divide(disk_used_percent - _disk_prev1, _minutes_since_prev) > 5"),
     AlertRule("cpu_saturated", "warning", "_cpu", "_cpu > 90", sustained_minutes=5),
     AlertRule("swap_storm", "critical", "CAST(paging_out AS DOUBLE)", "paging_out > 1000"),
     AlertRule("network_degraded", "warning", "CAST(coalesce(network_errors, 0) + coalesce(network_drops, 0) AS DOUBLE)",

@@ -49,3 +49,11 @@ def test_straggler_needs_a_busy_cluster(spark):
     got = [(r.instance_id, r.alert_type, r.fired_at, r.resolved_at)
            for r in proactive_alert_episodes(frame(spark, "node_metrics", rows)).collect()]
     assert got == [("w1", "straggler", T0, T0 + dt.timedelta(minutes=5))]
+
+
+def test_readings_sharing_a_timestamp(spark):
+    # two different readings of one node at the same instant: growth per minute is undefined, not an error
+    rows = [reading(0, node="d1", disk_used_percent=40.0), reading(0, node="d1", disk_used_percent=60.0),
+            reading(1, node="d1", disk_used_percent=95.0)]
+    got = [(r.alert_type, r.fired_at) for r in proactive_alert_episodes(frame(spark, "node_metrics", rows)).collect()]
+    assert got == [("disk_full", T0 + dt.timedelta(minutes=1))]
