@@ -35,18 +35,17 @@ def read_quarantine(spark, table_root: str) -> DataFrame:
 def ingest(payloads: DataFrame, table_root: str, batch_id: str) -> None:
     """Parse ``payloads`` and append new node rows and new rejects under ``batch_id``."""
     spark = payloads.sparkSession
-    classified = O.classify(O.distinct_payloads(payloads))
-
-    quarantined = read_quarantine(spark, table_root).where(F.col("batch_id") != batch_id).select("payload_id")
-    new_rejects = O.rejects(classified).join(quarantined, "payload_id", "left_anti")
-    (
-        new_rejects.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(quarantine_path(table_root))
-    )
-
+    # de-duplicated, classified payloads feed both the quarantine and the rows: compute once
+    classified = O.classify(O.distinct_payloads(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
     rows = O.node_rows(O.otlp_points(classified)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        quarantined = read_quarantine(spark, table_root).where(F.col("batch_id") != batch_id).select("payload_id")
+        new_rejects = O.rejects(classified).join(quarantined, "payload_id", "left_anti")
+        (
+            new_rejects.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(quarantine_path(table_root))
+        )
         # the batch's calendar days (a handful) prune the stored-id check to those partitions
         days = [r.metric_date for r in rows.select("metric_date").distinct().collect()]
         stored = (
@@ -58,6 +57,7 @@ def ingest(payloads: DataFrame, table_root: str, batch_id: str) -> None:
         store.append_batch(fresh.select(*O.INGEST_COLUMNS), table_root, batch_id)
     finally:
         rows.unpersist()
+        classified.unpersist()
 
 
 def ingested_rows(spark, table_root: str) -> DataFrame:
