@@ -103,17 +103,18 @@ def filter_report(report_rows: DataFrame, field: str, value: str) -> DataFrame:
     return hits.groupBy("cluster_id").agg(F.max("capped_savings").alias("capped_savings"))
 
 
-def rank_report(findings: DataFrame) -> DataFrame:
+def rank_report(findings: DataFrame, include_no_issues: bool = False) -> DataFrame:
     """Clusters of each report in its default order: finding count (spark_config) or capped savings.
 
-    Ties go to the earlier-listed cluster. Ranks come from a distributed global
+    With ``include_no_issues`` clusters without findings are ranked too (their
+    sort value is 0). Ties go to the earlier-listed cluster. Ranks come from a distributed global
     numbering, not a per-report window, so a report of millions of clusters is
     not sorted in one task.
     """
-    rows = flagged(findings).select(
+    rows = (findings if include_no_issues else flagged(findings)).select(
         "report", "cluster_id", "list_pos",
         F.when(F.col("report") == "spark_config", F.size("findings").cast("double"))
-        .otherwise(F.col("capped_savings")).alias("sort_value"),
+        .otherwise(F.coalesce(F.col("capped_savings"), F.lit(0.0))).alias("sort_value"),
     )
     ranked = global_row_number(rows, ["report"], [F.col("sort_value").desc(), F.col("list_pos").asc(),
                                                   F.col("cluster_id").asc()], name="rank")

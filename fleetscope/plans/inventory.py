@@ -40,10 +40,10 @@ def classify_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_clusters(spark: SparkSession, tables_dir: str, as_of=None, limit: int | None = None,
-                  settings: Settings = DEFAULT) -> DataFrame:
-    """The first 100 clusters by state rank, then name."""
+                  state: str | None = None, cluster_ids=(), settings: Settings = DEFAULT) -> DataFrame:
+    """The first 100 clusters by state rank, then name (optionally one state or a selection)."""
     as_of = prepare(spark, as_of)
-    return I.list_clusters(read_clusters(spark, tables_dir), as_of, limit, settings=settings)
+    return I.list_clusters(read_clusters(spark, tables_dir), as_of, limit, state, cluster_ids, settings=settings)
 
 
 def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,10 +121,11 @@ def clusters_without_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.clusters_without_policy(read_clusters(spark, tables_dir), read_policies(spark, tables_dir))
 
 
-def utilization_history(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
-    """Daily utilisation rows of the last 30 days with defaults."""
+def utilization_history(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30,
+                        cluster_id: str | None = None) -> DataFrame:
+    """Daily utilisation rows of the last 30 days with defaults (one cluster or all)."""
     as_of = prepare(spark, as_of)
-    return U.utilization_history(read_utilization(spark, tables_dir), as_of, days)
+    return U.utilization_history(only(read_utilization(spark, tables_dir), "cluster_id", cluster_id), as_of, days)
 
 
 def efficiency_scores(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ from fleetscope.operators import analytics as AN
 from fleetscope.operators import failure_model as FM
 from fleetscope.operators import telemetry as T
 from fleetscope.operators import timeline as TL
-from fleetscope.plans._common import only, prepare
+from fleetscope.plans._common import only, prepare, selected
 from fleetscope.settings import DEFAULT, Settings
 from fleetscope.sources.tables import read_clusters, read_events, read_metrics, read_timeline
 
@@ -95,10 +95,12 @@ def label_nodes(spark: SparkSession, tables_dir: str, as_of=None, settings: Sett
     return T.label_nodes(_latest(spark, tables_dir, as_of, settings))
 
 
-def monitored_only(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    """Inventory rows of clusters that currently report telemetry."""
+def monitored_only(spark: SparkSession, tables_dir: str, as_of=None, cluster_ids=(),
+                   settings: Settings = DEFAULT) -> DataFrame:
+    """Inventory rows of clusters that currently report telemetry (all of them, or a selection)."""
     as_of = prepare(spark, as_of)
-    return T.monitored_only(read_clusters(spark, tables_dir), read_metrics(spark, tables_dir), as_of, settings)
+    return T.monitored_only(selected(read_clusters(spark, tables_dir), cluster_ids), read_metrics(spark, tables_dir),
+                            as_of, settings)
 
 
 def straggler_nodes(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:

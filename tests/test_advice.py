@@ -274,3 +274,19 @@ def test_next_in_group_matches_lead_across_buckets(spark):
     w = Window.partitionBy("g").orderBy("pos")
     expected = {r.id: r.n for r in df.withColumn("n", F.lead("id").over(w)).collect()}
     assert got == expected
+
+
+def test_selection_and_no_issue_ranking(spark, sf001):
+    from fleetscope.plans import inventory as inv
+    from fleetscope.plans import telemetry as tel
+    ids = [r.cluster_id for r in jobs.cost_report(spark, sf001).select("cluster_id").distinct().limit(3).collect()]
+    assert {r.cluster_id for r in jobs.cost_report(spark, sf001, cluster_ids=ids).collect()} == set(ids)
+    every = jobs.rank_report(spark, sf001, include_no_issues=True)
+    flagged = jobs.rank_report(spark, sf001)
+    n_clusters = inv.cluster_summary(spark, sf001).count()
+    assert every.count() == 3 * n_clusters and flagged.count() < every.count()
+    running = inv.list_clusters(spark, sf001, state="RUNNING").collect()
+    assert running and all(r.state == "RUNNING" for r in running)
+    monitored = {r.cluster_id for r in tel.monitored_only(spark, sf001).collect()}
+    pick = sorted(monitored)[:1]
+    assert {r.cluster_id for r in tel.monitored_only(spark, sf001, cluster_ids=pick).collect()} == set(pick)
