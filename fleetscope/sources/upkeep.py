@@ -9,6 +9,15 @@ from fleetscope.functions.instants import to_utc, ts_minus
 from fleetscope.sources import store
 
 
+def write_node_metrics(rows: DataFrame, root: str, batch_id: str) -> None:
+    """Append wide node rows to the node metrics table at ``root``, creating it if absent.
+
+    Rows without a ``payload_id`` or ``metric_date`` get a null id and the UTC
+    date of ``ts``. Writing the same ``batch_id`` again replaces that batch.
+    """
+    import_rows(rows, root, batch_id)
+
+
 def import_rows(rows: DataFrame, root: str, batch_id: str = "import") -> None:
     """Load an exported node metrics table into a store (idempotent for a given batch id)."""
     out = rows

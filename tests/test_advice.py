@@ -290,3 +290,25 @@ def test_selection_and_no_issue_ranking(spark, sf001):
     monitored = {r.cluster_id for r in tel.monitored_only(spark, sf001).collect()}
     pick = sorted(monitored)[:1]
     assert {r.cluster_id for r in tel.monitored_only(spark, sf001, cluster_ids=pick).collect()} == set(pick)
+
+
+def test_union_of_workspaces(spark):
+    local = clusters(spark, cluster(cluster_id="a"), cluster(cluster_id="b", list_pos=2))
+    east = clusters(spark, cluster(cluster_id="a", list_pos=3))
+    west = clusters(spark, cluster(cluster_id="c", list_pos=4))
+    out = I.union_workspaces(local, {"east": ("https://east.example.com//", east),
+                                     "west": ("https://west.example.com", west)}).collect()
+    got = sorted((r.cluster_id, r.workspace_name, r.workspace_url) for r in out)
+    assert got == [("a", None, None), ("a", "east", "https://east.example.com"), ("b", None, None),
+                   ("c", "west", "https://west.example.com")]
+
+
+def test_write_node_metrics_round_trip(spark, sf0001, tmp_path):
+    from fleetscope.sources import store, upkeep
+    from fleetscope.sources.tables import read_metrics
+    rows = read_metrics(spark, sf0001)
+    root = str(tmp_path / "t")
+    upkeep.write_node_metrics(rows, root, "b1")
+    upkeep.write_node_metrics(rows, root, "b1")
+    back = store.read_store(spark, root).select(*rows.columns)
+    assert back.count() == rows.count() and back.exceptAll(rows).count() == 0
