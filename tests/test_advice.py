@@ -298,9 +298,9 @@ def test_union_of_workspaces(spark):
     west = clusters(spark, cluster(cluster_id="c", list_pos=4))
     out = I.union_workspaces(local, {"east": ("https://east.example.com//", east),
                                      "west": ("https://west.example.com", west)}).collect()
-    got = sorted((r.cluster_id, r.workspace_name, r.workspace_url) for r in out)
-    assert got == [("a", None, None), ("a", "east", "https://east.example.com"), ("b", None, None),
-                   ("c", "west", "https://west.example.com")]
+    got = sorted(((r.cluster_id, r.workspace_name, r.workspace_url) for r in out), key=repr)
+    assert got == sorted([("a", None, None), ("a", "east", "https://east.example.com"), ("b", None, None),
+                          ("c", "west", "https://west.example.com")], key=repr)
 
 
 def test_write_node_metrics_round_trip(spark, sf0001, tmp_path):
