@@ -167,3 +167,52 @@ def test_continuous_trigger_mode_drains(spark, sf0001, job, tmp_path):
     kwargs = {"path": str(tmp_path / "o")} if job == "node_metrics_stream_archive" else {"root": str(tmp_path / "o")}
     df = fn(spark, sf0001, trigger_seconds=1, continuous=True, **kwargs)
     assert df.count() > 0
+
+
+def _late_files(src_dir, dest):
+    """Two files: the second carries the 30 minutes before a split, delivered after the hour past it."""
+    import datetime as dt
+    import pyarrow.compute as pc
+    table = pq.read_table(os.path.join(src_dir, "node_metrics.parquet"))
+    ts = table.column("ts")
+    # split at a sample past the middle that has another sample less than 30 minutes before it
+    times = sorted(ts.to_pylist())
+    i = next(k for k in range(len(times) * 3 // 5, len(times))
+             if times[k] - times[k - 1] < dt.timedelta(minutes=30) and times[k] > times[k - 1])
+    split = times[i]
+    late_from = split - dt.timedelta(minutes=30)
+    import pyarrow as pa
+    lo, hi = pa.scalar(late_from, type=ts.type), pa.scalar(split, type=ts.type)
+    soon = pa.scalar(split + dt.timedelta(hours=1), type=ts.type)
+    early = table.filter(pc.less(ts, lo))
+    late = table.filter(pc.and_(pc.greater_equal(ts, lo), pc.less(ts, hi)))
+    next_hour = table.filter(pc.and_(pc.greater_equal(ts, hi), pc.less(ts, soon)))
+    rest = table.filter(pc.greater_equal(ts, soon))
+    assert late.num_rows > 0 and next_hour.num_rows > 0
+    os.makedirs(dest, exist_ok=True)
+    # the late rows arrive after the following hour: at most 90 minutes behind the newest row seen
+    return [(os.path.join(dest, "part-000.parquet"), pa_concat([early, next_hour])),
+            (os.path.join(dest, "part-001.parquet"), pa_concat([late, rest]))]
+
+
+def pa_concat(tables):
+    import pyarrow as pa
+    return pa.concat_tables(tables)
+
+
+def test_minute_rollup_and_hot_window_count_late_rows_across_restarts(spark, sf001, tmp_path):
+    from fleetscope.streaming import hot_window, rollup
+    src = str(tmp_path / "landing")
+    files = _late_files(sf001, os.path.join(src, "node_metrics"))
+    roll, hw = str(tmp_path / "roll"), str(tmp_path / "hw")
+    for path, table in files:
+        pq.write_table(table, path)
+        common.drain(rollup.start_minute_rollup(common.table_stream(spark, src, "node_metrics"), roll,
+                                                roll + "_ckpt", AS_OF, available_now=True))
+        common.drain(hot_window.start_hot_window(common.table_stream(spark, src, "node_metrics"), hw, hw + "_ckpt",
+                                                 available_now=True))
+    sql = reference_sql("stream_minute_rollup")
+    cols, expected = duck_rows(duck(sf001), sql)
+    assert_same_rows(spark_rows(rollup.read_rollup(spark, roll).select(*cols)), expected, cols)
+    cols, expected = duck_rows(duck(sf001), reference_sql("stream_hot_window"))
+    assert_same_rows(spark_rows(hot_window.read_window(spark, hw).select(*cols)), expected, cols)
