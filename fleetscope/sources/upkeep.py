@@ -55,10 +55,15 @@ def compact(spark: SparkSession, root: str, target_rows_per_file: int = 5_000_00
     """Rewrite the store into fewer, larger files sorted by cluster and time; return the new version.
 
     Rows keep every value; only their files and order change. Each day becomes
-    one partition folder (a single compacted batch), range-partitioned on
-    (day, cluster, time) so that a busy day is written by many tasks.
+    one partition folder (a single compacted batch). The rows are
+    range-partitioned on (day, cluster, time) into about one task per
+    ``target_rows_per_file`` rows (a count the Parquet footers answer), so a
+    busy day is written by many tasks and a small table by one.
     """
     current = store.read_store(spark, root)
+    if partitions is None:
+        rows = current.count()
+        partitions = max(1, -(-rows // target_rows_per_file))
     new_version = (store.current_version(spark, root) or 0) + 1
     content = current.withColumn("batch_id", F.lit(f"compacted-{new_version:010d}"))
     return store.rewrite(spark, root, content, sort_within=["cluster_id", "ts"],
