@@ -94,7 +94,8 @@ def consolidation_candidates(spark: SparkSession, tables_dir: str, cluster_ids=(
 def spark_config_report(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
     """Ten Spark configuration rules, one row per finding."""
     prepare(spark)
-    return R.spark_config_report(_clusters(spark, tables_dir, cluster_ids)).select("cluster_id", "rule_id", "impact", "severity")
+    report = R.spark_config_report(_clusters(spark, tables_dir, cluster_ids))
+    return report.select("cluster_id", "rule_id", "impact", "severity")
 
 
 def cost_report(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:

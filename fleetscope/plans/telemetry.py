@@ -18,7 +18,8 @@ def _latest(spark: SparkSession, tables_dir: str, as_of, settings: Settings) ->
     return T.latest_per_node(read_metrics(spark, tables_dir), as_of, settings=settings)
 
 
-def recent_metrics(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, minutes: int | None = None,
+def recent_metrics(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None,
+                   minutes: int | None = None,
                    settings: Settings = DEFAULT) -> DataFrame:
     """Raw telemetry rows of the last five minutes for the whole fleet."""
     as_of = prepare(spark, as_of)
@@ -31,13 +32,15 @@ def reporting_clusters(spark: SparkSession, tables_dir: str, as_of=None, setting
     return T.reporting_clusters(read_metrics(spark, tables_dir), as_of, settings=settings)
 
 
-def latest_metrics(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+def latest_metrics(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None,
+                   settings: Settings = DEFAULT) -> DataFrame:
     """Per cluster, the newest 200 rows of the last five minutes."""
     as_of = prepare(spark, as_of)
     return T.latest_metrics(only(read_metrics(spark, tables_dir), "cluster_id", cluster_id), as_of, settings)
 
 
-def metrics_history(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, minutes: int | None = None,
+def metrics_history(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None,
+                    minutes: int | None = None,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Per cluster, the oldest 5,000 rows of the last hour."""
     as_of = prepare(spark, as_of)
@@ -77,7 +80,8 @@ def live_overview(spark: SparkSession, tables_dir: str, as_of=None, settings: Se
     return T.live_overview(status, alerts)
 
 
-def minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+def minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, cluster_id: str | None = None,
+                  settings: Settings = DEFAULT) -> DataFrame:
     """Per cluster and minute of the last hour, mean gauges and summed counters."""
     as_of = prepare(spark, as_of)
     return T.minute_rollup(only(read_metrics(spark, tables_dir), "cluster_id", cluster_id), as_of, settings=settings)
@@ -126,14 +130,16 @@ def timeline_series(spark: SparkSession, tables_dir: str, as_of=None, minutes: i
                     cluster_id: str | None = None) -> DataFrame:
     """Per cluster and timeline timestamp: mean CPU and memory, summed network bytes."""
     as_of = prepare(spark, as_of)
-    return TL.timeline_series(TL.timeline_window(only(read_timeline(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes))
+    rows = only(read_timeline(spark, tables_dir), "cluster_id", cluster_id)
+    return TL.timeline_series(TL.timeline_window(rows, as_of, minutes))
 
 
 def current_nodes(spark: SparkSession, tables_dir: str, as_of=None, minutes: int = 60,
                   cluster_id: str | None = None) -> DataFrame:
     """Nodes present at each cluster's latest timeline timestamp."""
     as_of = prepare(spark, as_of)
-    return TL.current_nodes(TL.timeline_window(only(read_timeline(spark, tables_dir), "cluster_id", cluster_id), as_of, minutes))
+    rows = only(read_timeline(spark, tables_dir), "cluster_id", cluster_id)
+    return TL.current_nodes(TL.timeline_window(rows, as_of, minutes))
 
 
 def node_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
