@@ -218,9 +218,8 @@ def job_recommendations(clusters: DataFrame) -> DataFrame:
                 "source_cluster_id", "target_cluster_id", "job_count")
     )
     head = consolidate.unionByName(always)
-    gate = head.agg(F.count(F.lit(1)).alias("head_rows"))
-    combined = head.unionByName(similar).crossJoin(F.broadcast(gate)).where(
-        (F.col("part") < 3) | (F.col("head_rows") < 5))
+    head_rows = head.agg(F.count(F.lit(1))).scalar()
+    combined = head.unionByName(similar).where((F.col("part") < 3) | (head_rows < 5))
     ordered = combined.withColumn("position", F.row_number().over(Window.orderBy("part", "ord")))
     return ordered.where(F.col("position") <= 8).select(
         F.col("position").cast("int").alias("position"), "kind", "source_cluster_id", "target_cluster_id",

@@ -142,14 +142,14 @@ def top_consumers(window_rows: DataFrame, clusters: DataFrame, limit: int | None
     if not 1 <= limit <= 20:
         raise ValueError("limit must be between 1 and 20")
     per_cluster = per_cluster_usage(window_rows)
-    grand = per_cluster.agg(F.sum("dbu_dec").cast("double").alias("grand_total"))
+    grand = per_cluster.agg(F.sum("dbu_dec").cast("double")).scalar()
     top = per_cluster.orderBy(F.desc("dbu_dec"), F.asc("cluster_id")).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("dbu_dec"), F.asc("cluster_id"))))
     total_dbu = F.col("dbu_dec").cast("double")
     share = F.expr("CASE WHEN grand_total > 0 THEN "
                    + exact_round_sql("CAST(dbu_dec AS DOUBLE) / grand_total * 100.0D", 1) + " ELSE 0.0D END")
     return (
-        ranked.crossJoin(F.broadcast(grand))
+        ranked.withColumn("grand_total", grand)
         .join(_names_for(top, clusters), "cluster_id", "left")
         .select(
             F.col("rank").cast("int").alias("rank"),

@@ -85,10 +85,10 @@ def _pipeline() -> Pipeline:
 
 def _weighted(df: DataFrame) -> DataFrame:
     """Balance the classes: each class carries half of the total weight."""
-    rates = df.agg(F.avg("label").alias("p"))
-    return df.crossJoin(F.broadcast(rates)).withColumn(
-        "weight", F.when(F.col("label") == 1.0, 0.5 / F.greatest(F.col("p"), F.lit(1e-9)))
-        .otherwise(0.5 / F.greatest(1.0 - F.col("p"), F.lit(1e-9)))).drop("p")
+    p = df.agg(F.avg("label")).scalar()
+    return df.withColumn(
+        "weight", F.when(F.col("label") == 1.0, 0.5 / F.greatest(p, F.lit(1e-9)))
+        .otherwise(0.5 / F.greatest(1.0 - p, F.lit(1e-9))))
 
 
 def train(windows: DataFrame, split_at) -> tuple[object, float | None]:

@@ -195,13 +195,12 @@ def cluster_snapshot(metrics: DataFrame, as_of, settings: Settings = DEFAULT) ->
 
 def live_overview(status: DataFrame, alerts: DataFrame) -> DataFrame:
     """One headline row: clusters, nodes, unweighted mean cluster CPU and alert count."""
-    s = status.agg(
+    alert_count = alerts.agg(F.count(F.lit(1))).scalar()
+    return status.agg(
         F.count(F.lit(1)).alias("clusters"),
         F.coalesce(F.sum("node_count"), F.lit(0)).cast("long").alias("nodes"),
         F.avg(F.coalesce(F.col("avg_cpu"), F.lit(0.0))).alias("avg_cpu"),
-    )
-    a = alerts.agg(F.count(F.lit(1)).alias("alerts"))
-    return s.crossJoin(a).select("clusters", "nodes", "avg_cpu", "alerts")
+    ).select("clusters", "nodes", "avg_cpu", alert_count.alias("alerts"))
 
 
 GAUGES = ["disk_used_percent", "disk_io_time_ms", "load_1m", "load_5m", "load_15m", "mem_swap_percent",

@@ -51,9 +51,8 @@ def start_hot_window(rows: DataFrame, root: str, checkpoint: str, minutes: int =
         prior = (spark.read.schema(schemas.NODE_METRICS).parquet(f"{root.rstrip('/')}/epoch={previous[-1]}")
                  if previous else spark.createDataFrame([], schemas.NODE_METRICS))
         combined = prior.unionByName(batch.select(*schemas.NODE_METRIC_NAMES))
-        newest = combined.agg(F.max("ts").alias("_newest"))
-        window = combined.crossJoin(F.broadcast(newest)).where(
-            F.col("ts") > F.col("_newest") - F.expr(f"INTERVAL {minutes} MINUTES")).drop("_newest")
+        newest = combined.agg(F.max("ts")).scalar()
+        window = combined.where(F.col("ts") > newest - F.expr(f"INTERVAL {minutes} MINUTES"))
         window.write.mode("overwrite").parquet(f"{root.rstrip('/')}/epoch={epoch}")
         for old in [e for e in written_here if e < epoch]:
             fs, p = _fs(spark, f"{root.rstrip('/')}/epoch={old}")
