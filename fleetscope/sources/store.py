@@ -144,3 +144,13 @@ def file_count(spark: SparkSession, root: str) -> int:
         if it.next().getPath().getName().endswith(".parquet"):
             n += 1
     return n
+
+
+def stale_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of versions older than the current one, for an operator's clean-up.
+
+    Rewrites never delete the version they replace (readers may still be
+    scanning it); once no reader needs them these folders can be removed.
+    """
+    versions = _committed_versions(spark, root)
+    return [_version_path(root, v) for v in versions[:-1] if _exists(spark, _version_path(root, v))]

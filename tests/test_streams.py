@@ -216,3 +216,12 @@ def test_minute_rollup_and_hot_window_count_late_rows_across_restarts(spark, sf0
     assert_same_rows(spark_rows(rollup.read_rollup(spark, roll).select(*cols)), expected, cols)
     cols, expected = duck_rows(duck(sf001), reference_sql("stream_hot_window"))
     assert_same_rows(spark_rows(hot_window.read_window(spark, hw).select(*cols)), expected, cols)
+
+
+def test_rewrites_leave_old_versions_listed_for_clean_up(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    upkeep.import_rows(read_metrics(spark, sf0001), root)
+    assert store.stale_versions(spark, root) == []
+    upkeep.compact(spark, root)
+    stale = store.stale_versions(spark, root)
+    assert len(stale) == 1 and stale[0].endswith("v0000000000") and os.path.isdir(stale[0])
