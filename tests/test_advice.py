@@ -312,3 +312,21 @@ def test_write_node_metrics_round_trip(spark, sf0001, tmp_path):
     upkeep.write_node_metrics(rows, root, "b1")
     back = store.read_store(spark, root).select(*rows.columns)
     assert back.count() == rows.count() and back.exceptAll(rows).count() == 0
+
+
+def test_cluster_search_parameters(spark):
+    df = clusters(spark,
+                  cluster(cluster_id="0101-AbC", policy_id="P1"),
+                  cluster(cluster_id="0102-xyz", policy_id="P2", list_pos=2),
+                  cluster(cluster_id="0103-abd", state="TERMINATED", policy_id="P1", list_pos=3))
+
+    def ids(**kw):
+        return sorted(r.cluster_id for r in I.cluster_search(df, **kw).collect())
+
+    assert ids() == ["0101-AbC", "0102-xyz", "0103-abd"]
+    assert ids(cluster_ids=[]) == ids()
+    assert ids(search="ab") == ["0101-AbC", "0103-abd"]
+    assert ids(search="AB", state="RUNNING") == ["0101-AbC"]
+    assert ids(policy_id="P1") == ["0101-AbC", "0103-abd"]
+    assert ids(cluster_ids=["0102-xyz", "missing"]) == ["0102-xyz"]
+    assert ids(state="running") == []
