@@ -330,3 +330,22 @@ def test_cluster_search_parameters(spark):
     assert ids(policy_id="P1") == ["0101-AbC", "0103-abd"]
     assert ids(cluster_ids=["0102-xyz", "missing"]) == ["0102-xyz"]
     assert ids(state="running") == []
+
+
+def test_timeline_example(spark):
+    from fleetscope.operators import timeline as TL
+    at = dt.datetime(2026, 11, 7, 23, 30)
+    rows = [
+        {"cluster_id": "c1", "start_time": at, "instance_id": "i-002", "driver": False, "node_type": "i3.xlarge",
+         "cpu_user_percent": 60.0, "cpu_system_percent": 5.0, "cpu_wait_percent": 2.0, "mem_used_percent": 80.0,
+         "network_sent_bytes": 512, "network_received_bytes": 1024},
+        {"cluster_id": "c1", "start_time": at, "instance_id": "i-001", "driver": True, "node_type": "i3.xlarge",
+         "cpu_user_percent": 45.5, "cpu_system_percent": 10.2, "cpu_wait_percent": 1.0, "mem_used_percent": 72.3,
+         "network_sent_bytes": 1024, "network_received_bytes": 2048},
+    ]
+    window = TL.timeline_window(frame(spark, "node_timeline", rows), AS_OF)
+    point = TL.timeline_series(window).collect()
+    assert len(point) == 1
+    assert (point[0].cpu_user, point[0].cpu_system, point[0].net_sent) == (52.75, 7.6, 1536)
+    nodes = TL.current_nodes(window).collect()
+    assert [(n.instance_id, n.driver) for n in nodes] == [("i-001", True), ("i-002", False)]
