@@ -349,3 +349,31 @@ def test_timeline_example(spark):
     assert (point[0].cpu_user, point[0].cpu_system, point[0].net_sent) == (52.75, 7.6, 1536)
     nodes = TL.current_nodes(window).collect()
     assert [(n.instance_id, n.driver) for n in nodes] == [("i-001", True), ("i-002", False)]
+
+
+def _sample(node, ts, **measures):
+    # made-up telemetry sample for the test
+    row = {"cluster_id": "c1", "instance_id": node, "is_driver": node == "drv", "node_type": "m5.xlarge", "ts": ts}
+    row.update(measures)
+    return row
+
+
+def test_threshold_alert_example(spark):
+    from fleetscope.operators import telemetry as T
+    at = dt.datetime(2026, 11, 7, 23, 58)
+    rows = frame(spark, "node_metrics", [_sample("w1", at, cpu_user_percent=70.0, cpu_system_percent=10.0,
+                                                 mem_used_percent=90.5, disk_used_percent=95.0)])
+    got = {(r.alert_type, r.value, r.threshold) for r in T.threshold_alerts(T.latest_per_node(rows, AS_OF)).collect()}
+    assert got == {("high_memory", 90.5, 90.0), ("high_disk", 95.0, 90.0)}
+
+
+def test_active_node_boundary(spark):
+    from fleetscope.operators import telemetry as T
+    newest = dt.datetime(2026, 11, 7, 23, 50)
+    rows = frame(spark, "node_metrics", [
+        _sample("drv", newest, cpu_user_percent=50.0, mem_used_percent=40.0),
+        _sample("w1", newest - dt.timedelta(minutes=2), cpu_user_percent=30.0, mem_used_percent=60.0)])
+    status = T.live_status(rows, AS_OF).collect()[0]
+    snapshot = T.cluster_snapshot(rows, AS_OF).collect()[0]
+    assert (status.node_count, status.is_stale) == (1, True)
+    assert (snapshot.node_count, snapshot.worker_count, snapshot.has_driver) == (2, 1, True)
