@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,18 +172,23 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def training_sample(docs: DataFrame, per_language: int = 900, max_rows: int = 20_000) -> list[tuple[str, bytes]]:
-    """One window at a hashed position from up to ``per_language`` labelled texts of each language.
+def training_sample(docs: DataFrame, per_language: int = 900, max_languages: int = 200) -> list[tuple[str, bytes]]:
+    """One window at a hashed position from about ``per_language`` labelled texts of each language.
 
-    At most ``max_rows`` windows reach the driver, shared evenly when there are many languages.
+    A text is taken when the hash of its id falls under its language's sampling rate, so the
+    driver gets at most about ``per_language * max_languages`` windows however large the corpus
+    is. Beyond ``max_languages`` labels, the rarest are not learned.
     """
-    text, lang, key = F.col("text"), F.col("lang"), F.xxhash64(F.col("doc_id"), F.lit("window"))
+    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    if not counts:
+        return []
+    rate = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])))[F.col("lang")]
+    text, key = F.col("text"), F.xxhash64(F.col("doc_id"), F.lit("window"))
     at = F.pmod(key, F.greatest(F.length(text) - WINDOW, F.lit(1)).cast("long")).cast("int") + 1
-    windows = (docs.where(lang.isNotNull() & text.rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-               .select(lang.alias("lang"), key.alias("key"), F.encode(F.lower(F.substring(text, at, F.lit(WINDOW))), "utf-8").alias("data")))
-    ranked = windows.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("key", "data")))
-    rows = ranked.where(F.col("nth") <= per_language).orderBy("nth", "lang").limit(max_rows).select("lang", "data").collect()
-    return [(r.lang, bytes(r.data[:WINDOW])) for r in rows]
+    windows = (labelled.where((F.pmod(key, F.lit(1 << 40)) < rate * (1 << 40)) & text.rlike(r"\p{L}"))
+               .select("lang", F.encode(F.lower(F.substring(text, at, F.lit(WINDOW))), "utf-8").alias("data")))
+    return sorted((r.lang, bytes(r.data[:WINDOW])) for r in windows.collect())
 
 
 def fit(docs: DataFrame, **bounds: int) -> ByteConvNet | None:
