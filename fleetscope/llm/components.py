@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +51,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         state = found
+
+
+def least_reached(linked: np.ndarray) -> np.ndarray:
+    """For a small symmetric matrix of links: the first row that links lead to, for each row."""
+    least = np.arange(len(linked))
+    rows, others = np.nonzero(linked)
+    while len(rows):
+        new = least.copy()
+        np.minimum.at(new, rows, least[others])
+        new = new[new]
+        if (new == least).all():
+            break
+        least = new
+    return least

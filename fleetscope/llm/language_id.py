@@ -228,3 +228,25 @@ def identify_languages(docs: DataFrame, net: ByteConvNet | None = None) -> DataF
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language and confidence of every document."""
     return identify_languages(read_documents(spark, tables_dir))
+
+
+def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
+    """``docs`` without the texts that are in none of the labelled languages; the columns stay.
+
+    A text goes when it is null, has no letter, or no language reaches ``min_score``. Where
+    ``lang`` is missing, the prediction takes its place. Without any label, texts with
+    letters stay as they are.
+    """
+    net = fit(docs)
+    if net is None:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(net)
+        for batch in batches:
+            names, scores = score_texts(scorer, batch.column("text"))
+            place = batch.schema.get_field_index("lang")
+            filled = batch.set_column(place, batch.schema.field(place), pc.coalesce(batch.column(place), pa.array(names, batch.column(place).type)))
+            yield filled.filter(pa.array((np.array(names) != UNDETERMINED) & (scores >= min_score)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -128,9 +128,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """
     spans = F.expr("transform(split(spans, ','), s -> struct(cast(split(s, ':')[1] as int) as at, cast(split(s, ':')[2] as int) as until))")
     found = saved(find_secrets(docs).where("spans != ''").groupBy(F.col("doc_id").alias("masked_id")).agg(F.flatten(F.collect_set(spans)).alias("masked_spans")))
-    text = F.expr("aggregate(masked_spans, text, (t, s) -> overlay(t placing repeat('*', s.until - s.at) from s.at + 1 for s.until - s.at))")
-    joined = docs.join(found, docs["doc_id"] == found["masked_id"], "left")
-    return joined.withColumn("text", F.when(F.col("masked_id").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    text = F.aggregate(found["masked_spans"], docs["text"], lambda t, s: F.overlay(t, F.repeat(F.lit("*"), s["until"] - s["at"]), s["at"] + 1, s["until"] - s["at"]))
+    masked = F.when(found["masked_id"].isNull(), docs["text"]).otherwise(text).alias("text")
+    return docs.join(found, docs["doc_id"] == found["masked_id"], "left").select(*(masked if c == "text" else docs[c] for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.sources.tables import table_path
@@ -14,3 +16,8 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, text, lang, source, n_chars."""
     return read_corpus_table(spark, tables_dir, "documents")
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
