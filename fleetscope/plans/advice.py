@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import advice as A
+from fleetscope.operators import node_types
 from fleetscope.operators import reports as RP
 from fleetscope.operators import rules as R
 from fleetscope.plans._common import prepare, selected
@@ -113,13 +114,13 @@ def autoscaling_report(spark: SparkSession, tables_dir: str, cluster_ids=()) ->
 def node_type_catalog(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
     """Every cloud and instance type in the fleet with category, vCPUs, GPUs and generation."""
     prepare(spark)
-    return R.node_type_catalog(_clusters(spark, tables_dir, cluster_ids))
+    return node_types.node_type_catalog(_clusters(spark, tables_dir, cluster_ids))
 
 
 def node_type_report(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
     """Six node-type rules with savings percent and a capped total."""
     prepare(spark)
-    return R.node_type_report(_clusters(spark, tables_dir, cluster_ids)).drop("list_pos")
+    return node_types.node_type_report(_clusters(spark, tables_dir, cluster_ids)).drop("list_pos", "gpu_count")
 
 
 def report_severity_counts(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:

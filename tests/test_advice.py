@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import advice as A
 from fleetscope.operators import inventory as I
+from fleetscope.operators import node_types
 from fleetscope.operators import reports as RP
 from fleetscope.operators import rules as R
 from fleetscope.operators import utilization as U
@@ -27,7 +28,7 @@ def test_default_cluster_audits(spark):
     assert [(r.rule_id, r.savings_percent, r.capped_savings) for r in cost] == [("R8.9", 30, 30)]
     auto = R.autoscaling_report(df).collect()
     assert [(r.rule_id, r.savings_percent) for r in auto] == [("R9.6", 35.0)]
-    assert R.node_type_report(df).count() == 0
+    assert node_types.node_type_report(df).count() == 0
 
 
 def test_aws_on_demand_cluster(spark):
@@ -36,8 +37,6 @@ def test_aws_on_demand_cluster(spark):
     df = clusters(spark, cluster(aws_attributes=aws))
     cost = R.cost_report(df).collect()
     assert sorted(r.rule_id for r in cost) == ["R8.1", "R8.9"] and {r.capped_savings for r in cost} == {90}
-    nt = R.node_type_report(df).collect()
-    assert [(r.rule_id, r.suggested_node_type) for r in nt] == [("R10.3", "i5i.xlarge")]
 
 
 def test_job_autoscaling_example(spark):
@@ -49,30 +48,70 @@ def test_job_autoscaling_example(spark):
     assert {r.capped_savings for r in got.values()} == {80.0}
 
 
-def test_node_type_catalog_cases(spark):
-    def spec(node_type, **cloud):
-        df = clusters(spark, cluster(node_type_id=node_type, driver_node_type_id=node_type, **cloud))
-        rows = R.node_type_catalog(df).collect()
-        assert len(rows) == 1
-        return rows[0]
-
-    aws = {"aws_attributes": {"availability": "ON_DEMAND"}}
-    g4 = spec("g4dn.12xlarge", **aws)
-    assert (g4.category, g4.vcpus, g4.gpu_count, g4.generation) == ("gpu", 48, 4, "4d")
-    r5 = spec("r5.48xlarge", **aws)
-    assert (r5.category, r5.vcpus) == ("memory_optimized", None)
-    az = {"azure_attributes": {"availability": "ON_DEMAND_AZURE"}}
-    d8 = spec("Standard_D8s_v3", **az)
-    assert (d8.category, d8.vcpus, d8.generation) == ("general_purpose", 8, "v3")
-    nc = spec("Standard_NC24", **az)
-    assert (nc.category, nc.vcpus, nc.gpu_count) == ("gpu", 24, 4)
-    gcp = {"gcp_attributes": {"use_preemptible_executors": False}}
-    hc = spec("n2-highcpu-8", **gcp)
-    assert (hc.category, hc.vcpus) == ("storage_optimized", 8)
-    a2 = spec("a2-highgpu-1g", **gcp)
-    assert (a2.category, a2.vcpus, a2.gpu_count) == ("gpu", None, 1)
-    none = spec(None)
-    assert (none.instance_type, none.category) == ("unknown", "unknown")
+CLOUDS = {"aws": {"aws_attributes": {"availability": "ON_DEMAND"}}, "azure": {"azure_attributes": {"availability": "ON_DEMAND_AZURE"}},
+          "gcp": {"gcp_attributes": {"use_preemptible_executors": False}}, "unknown": {}}
+
+# cloud, type, category, vCPUs, GPUs, type to move to
+SPECS = [
+    ("aws", "M5.XLARGE", "general_purpose", 4, None, None),
+    ("aws", "t4g.large", "general_purpose", 2, None, None),
+    ("aws", "m7g.metal", "general_purpose", 64, None, None),
+    ("aws", "c6i.12xlarge", "compute_optimized", 48, None, None),
+    ("aws", "r6i.2xlarge", "memory_optimized", 8, None, None),
+    ("aws", "i3.xlarge", "storage_optimized", 4, None, "i4i.xlarge"),
+    ("aws", "d2.8xlarge", "storage_optimized", 32, None, "d3.8xlarge"),
+    ("aws", "m4.10xlarge", "general_purpose", 40, None, None),
+    ("aws", "p3.16xlarge", "gpu", 64, 8, None),
+    ("aws", "g4dn.12xlarge", "gpu", 48, 4, "g5.12xlarge"),
+    ("aws", "g5.xlarge", "gpu", 4, 1, None),
+    ("azure", "Standard_DS3_v2", "general_purpose", 4, None, "Standard_D4s_v5"),
+    ("azure", "Standard_D12_v2", "memory_optimized", 4, None, "Standard_D4s_v5"),
+    ("azure", "Standard_D8s_v3", "general_purpose", 8, None, "Standard_D8s_v5"),
+    ("azure", "Standard_D4a_v4", "general_purpose", 4, None, None),
+    ("azure", "Standard_E16s_v3", "memory_optimized", 16, None, "Standard_E16s_v5"),
+    ("azure", "Standard_F8s_v2", "compute_optimized", 8, None, None),
+    ("azure", "Standard_L8s_v2", "storage_optimized", 8, None, None),
+    ("azure", "Standard_M64", "memory_optimized", 64, None, None),
+    ("azure", "Standard_NC24", "gpu", 24, 4, None),
+    ("azure", "Standard_NC6s_v3", "gpu", 6, 1, None),
+    ("azure", "Standard_NC64as_T4_v3", "gpu", 64, 4, None),
+    ("azure", "Standard_ND40rs_v2", "gpu", 40, 8, None),
+    ("gcp", "n2-highcpu-8", "compute_optimized", 8, None, None),
+    ("gcp", "n2-highmem-8", "memory_optimized", 8, None, None),
+    ("gcp", "n1-standard-8", "general_purpose", 8, None, "n2-standard-8"),
+    ("gcp", "m1-ultramem-40", "memory_optimized", 40, None, None),
+    ("gcp", "c2-standard-30", "compute_optimized", 30, None, None),
+    ("gcp", "a2-highgpu-1g", "gpu", 12, 1, None),
+    ("gcp", "g2-standard-12", "gpu", 12, 1, None),
+    ("aws", "Standard_D8s_v3", "unknown", None, None, None),
+    ("azure", "m5.xlarge", "unknown", None, None, None),
+    ("unknown", "m5.xlarge", "unknown", None, None, None),
+    ("aws", "ondemand.small", "unknown", None, None, None),
+    ("gcp", "custom-node-x1", "unknown", None, None, None),
+    ("aws", "", "unknown", None, None, None),
+    ("aws", None, "unknown", None, None, None),
+]
+
+
+def test_node_type_facts(spark):
+    df = clusters(spark, *(cluster(cluster_id=str(i), list_pos=i, node_type_id=t, driver_node_type_id=t, **CLOUDS[cloud])
+                           for i, (cloud, t, *_) in enumerate(SPECS)))
+    got = {(r.cloud, r.node_type_id): (r.category, r.vcpus, r.gpu_count, r.successor) for r in node_types.node_type_catalog(df).collect()}
+    assert got == {(cloud, t): tuple(rest) for cloud, t, *rest in SPECS}
+
+
+def test_node_type_findings(spark):
+    def found(**kw):
+        return {r.rule_id: r.suggested_node_type for r in node_types.node_type_report(clusters(spark, cluster(**CLOUDS["aws"], **kw))).collect()}
+
+    assert found() == {}
+    assert found(node_type_id="i3.xlarge", driver_node_type_id="i3.xlarge") == {"R10.3": "i4i.xlarge"}
+    assert found(driver_node_type_id="m6g.8xlarge") == {"R10.1": "m6g.2xlarge"}
+    assert found(driver_node_type_id="m6g.4xlarge") == {}
+    assert found(driver_node_type_id="c6g.2xlarge") == {"R10.4": "m6g.2xlarge"}
+    assert found(driver_node_type_id="who.knows") == {}
+    assert found(num_workers=2, node_type_id="m6g.8xlarge", driver_node_type_id=None) == {"R10.5": None}
+    assert found(node_type_id="g5.xlarge", driver_node_type_id=None) == {"R10.2": None}
 
 
 def test_oversized_and_optimization_examples(spark):
