@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding one Parquet dataset per table")
-    run.add_argument("--as-of", help="analysis instant (ISO text, UTC)")
+    run.add_argument("--as-of", help="analysis instant (ISO text, UTC; default: now)")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", default=None, help="Spark master (default: from the environment)")
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog:
         print(f"unknown job {args.job!r}; see 'python -m fleetscope list'", file=sys.stderr)
         return 2
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)
     if args.as_of:
         spark.conf.set(AS_OF_CONF, args.as_of)
     result = catalog[args.job](spark, args.tables)

@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.settings import AS_OF_CONF, DEFAULT_AS_OF
+from fleetscope.settings import AS_OF_CONF
 
 
 def to_utc(value) -> dt.datetime:
-    """Accept a datetime (naive means UTC) or ISO text; return an aware UTC datetime."""
+    """Accept a datetime (naive means UTC), ISO text or None (now); return an aware UTC datetime."""
     if value is None:
-        value = DEFAULT_AS_OF
+        value = dt.datetime.now(dt.timezone.utc)
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -23,11 +23,15 @@ def to_utc(value) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+def fixed_as_of(spark: SparkSession, as_of=None) -> dt.datetime | None:
+    """The explicit ``as_of``, else the session's ``fleetscope.as_of``, else None: the clock decides."""
+    value = as_of if as_of is not None else spark.conf.get(AS_OF_CONF, None)
+    return None if value is None else to_utc(value)
+
+
 def session_as_of(spark: SparkSession, as_of=None) -> dt.datetime:
-    """The explicit ``as_of``, else the session's ``fleetscope.as_of``, else the default."""
-    if as_of is not None:
-        return to_utc(as_of)
-    return to_utc(spark.conf.get(AS_OF_CONF, None))
+    """The fixed instant where there is one, else the current time."""
+    return fixed_as_of(spark, as_of) or to_utc(None)
 
 
 def epoch_micros(value) -> int:

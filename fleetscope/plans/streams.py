@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
+from fleetscope.functions.instants import fixed_as_of
 from fleetscope.plans._common import prepare
 from fleetscope.session import work_dir
 from fleetscope.settings import DEFAULT, Settings
@@ -46,7 +47,8 @@ def stream_hot_window(spark: SparkSession, tables_dir: str, root: str | None = N
 def stream_minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None,
                          trigger_seconds: int = 30, continuous: bool = False) -> DataFrame:
     """Maintain one-minute rollups of the telemetry stream; return every minute's rollup."""
-    as_of = prepare(spark, as_of)
+    prepare(spark)
+    as_of = fixed_as_of(spark, as_of)
     out = root or work_dir(spark, "minute-rollup")
     q = rollup.start_minute_rollup(table_stream(spark, tables_dir, "node_metrics"), out, f"{out}_checkpoint", as_of,
                                    trigger_seconds, available_now=not continuous)
@@ -57,7 +59,8 @@ def stream_minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, root:
 def stream_health(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None,
                   settings: Settings = DEFAULT, trigger_seconds: int = 15, continuous: bool = False) -> DataFrame:
     """Keep live status and alerts current while telemetry streams in; return the final status."""
-    as_of = prepare(spark, as_of)
+    prepare(spark)
+    as_of = fixed_as_of(spark, as_of)
     out = root or work_dir(spark, "health")
     q = health.start_health(table_stream(spark, tables_dir, "node_metrics"), out, f"{out}_checkpoint", as_of,
                             settings, trigger_seconds, available_now=not continuous)

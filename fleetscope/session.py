@@ -11,20 +11,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "fleetscope", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "fleetscope", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+
+    The master and the number of shuffle partitions come from the environment
+    (``spark-submit``, ``spark-defaults.conf``) unless they are given.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -7,12 +7,10 @@ fleet-administration tooling uses.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
-# The instant the shipped snapshot was exported; jobs analyse "as of" it unless
-# the session sets ``fleetscope.as_of`` (any ISO text, read as UTC).
-DEFAULT_AS_OF = dt.datetime(2026, 11, 8, 0, 0, 0)
+# Jobs analyse the tables "as of" now, unless the session sets this to an instant
+# (ISO text, read as UTC).
 AS_OF_CONF = "fleetscope.as_of"
 
 # Cluster lifecycle states, in the order used to rank listings.

@@ -1,12 +1,10 @@
 """OTLP payload intake: parse, quarantine, and append to the node metrics table exactly once.
 
-Used by the batch job and, per micro-batch, by the streaming job. Idempotence
-comes from two rules:
-
-* a payload id already stored by another batch is skipped (anti-join on
-  payload id, restricted to the few calendar days the batch touches, so only
-  those partitions of the table are scanned);
-* a batch re-run with the same id overwrites only its own partitions.
+Used by the batch job and, per micro-batch, by the streaming job. A ledger notes which
+copy of each payload id every batch took in: of several copies the one received first
+counts, whenever it arrives. Readers join the ledger, so a later copy that was stored
+before is superseded without being rewritten, and a batch that runs again under the same
+id only replaces its own files.
 """
 
 from __future__ import annotations
@@ -17,49 +15,55 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import otlp as O
 from fleetscope.sources import store
+from fleetscope.sources.files import path_exists
 
 QUARANTINE_SCHEMA = "payload_id STRING, received_at TIMESTAMP, body_chars INT, batch_id STRING"
+LEDGER_SCHEMA = "payload_id STRING, received_at TIMESTAMP, body_hash LONG, batch_id STRING"
 
 
-def quarantine_path(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/_quarantine"
+def _read(spark, table_root: str, folder: str, schema: str) -> DataFrame:
+    path = f"{table_root.rstrip('/')}/{folder}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_quarantine(spark, table_root: str) -> DataFrame:
-    path = quarantine_path(table_root)
-    if not store._exists(spark, path):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+def _write(rows: DataFrame, table_root: str, folder: str, batch_id: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{table_root.rstrip('/')}/{folder}"))
+
+
+def counted_copies(ledger: DataFrame) -> DataFrame:
+    """The batch (``counted_in``) that holds the first-received copy of each payload id."""
+    order = F.struct("received_at", "body_hash", "batch_id")
+    return ledger.groupBy(F.col("payload_id").alias("counted_id")).agg(F.min(order).alias("first")).select(
+        "counted_id", "first.received_at", "first.body_hash", F.col("first.batch_id").alias("counted_in"))
 
 
 def ingest(payloads: DataFrame, table_root: str, batch_id: str) -> None:
     """Parse ``payloads`` and append new node rows and new rejects under ``batch_id``."""
     spark = payloads.sparkSession
-    # de-duplicated, classified payloads feed both the quarantine and the rows: compute once
-    classified = O.classify(O.distinct_payloads(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = O.node_rows(O.otlp_points(classified)).persist(StorageLevel.MEMORY_AND_DISK)
+    known = counted_copies(_read(spark, table_root, "_ledger", LEDGER_SCHEMA).where(F.col("batch_id") != batch_id))
+    copies = O.distinct_payloads(payloads).withColumn("body_hash", F.xxhash64("body"))
+    earlier = (F.col("counted_id") == copies["payload_id"]) & (F.struct(known["received_at"], known["body_hash"]) <= F.struct(copies["received_at"], copies["body_hash"]))
+    # de-duplicated, classified payloads feed the quarantine, the rows and the ledger: compute once
+    classified = O.classify(copies.join(known, earlier, "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantined = read_quarantine(spark, table_root).where(F.col("batch_id") != batch_id).select("payload_id")
-        new_rejects = O.rejects(classified).join(quarantined, "payload_id", "left_anti")
-        (
-            new_rejects.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(quarantine_path(table_root))
-        )
-        # the batch's calendar days (a handful) prune the stored-id check to those partitions
-        days = [r.metric_date for r in rows.select("metric_date").distinct().collect()]
-        stored = (
-            store.read_store(spark, table_root)
-            .where((F.col("batch_id") != batch_id) & F.col("metric_date").isin(days))
-            .select("payload_id", "metric_date")
-        )
-        fresh = rows.join(stored, ["payload_id", "metric_date"], "left_anti")
-        store.append_batch(fresh.select(*O.INGEST_COLUMNS), table_root, batch_id)
+        _write(O.rejects(classified), table_root, "_quarantine", batch_id)
+        store.append_batch(O.node_rows(O.otlp_points(classified)).select(*O.INGEST_COLUMNS), table_root, batch_id)
+        _write(classified.select("payload_id", "received_at", "body_hash"), table_root, "_ledger", batch_id)
     finally:
-        rows.unpersist()
         classified.unpersist()
 
 
+def _counted(spark, rows: DataFrame, table_root: str, batch: str) -> DataFrame:
+    copies = counted_copies(_read(spark, table_root, "_ledger", LEDGER_SCHEMA)).select("counted_id", "counted_in")
+    return rows.join(copies, (F.col("payload_id") == F.col("counted_id")) & (F.col(batch) == F.col("counted_in")), "left_semi")
+
+
+def read_quarantine(spark, table_root: str) -> DataFrame:
+    """Rejected payloads whose first-received copy cannot be parsed."""
+    return _counted(spark, _read(spark, table_root, "_quarantine", QUARANTINE_SCHEMA), table_root, "batch_id")
+
+
 def ingested_rows(spark, table_root: str) -> DataFrame:
     """The table's rows with the ingest columns (payload id first, date last)."""
-    return store.read_store(spark, table_root).select(*O.INGEST_COLUMNS)
+    return _counted(spark, store.read_store(spark, table_root), table_root, "source_batch").select(*O.INGEST_COLUMNS)

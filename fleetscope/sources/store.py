@@ -12,44 +12,27 @@ Layout under a table root::
 * **Rewrite** (retention, compaction) writes the new content into a new
   version folder and then commits a marker for it. Readers always open the
   highest committed version, so the switch is atomic and an interrupted
-  rewrite leaves the old version in force. Old versions are left in place for
+  rewrite leaves the old version in force. Batches appended during a rewrite are
+  carried over, by the rewrite or by their writer. Old versions are left in place for
   a separate clean-up step; nothing here deletes a folder it did not create.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
+from fleetscope.sources.files import complete_folders, file_system, path_exists
 
 MARKERS = "_versions"
 PARTITIONS = ["metric_date", "batch_id"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    markers = f"{root.rstrip('/')}/{MARKERS}"
-    if not _exists(spark, markers):
-        return []
-    fs, p = _fs(spark, markers)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.isdigit() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name))
-    return sorted(out)
+    return [int(name) for name in complete_folders(spark, f"{root.rstrip('/')}/{MARKERS}") if name.isdigit()]
 
 
 def _version_path(root: str, version: int) -> str:
@@ -61,16 +44,28 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def _commit(spark: SparkSession, root: str, version: int) -> None:
-    """Publish ``version``: its marker appears only when the marker write job commits."""
+def _batches(spark: SparkSession, root: str, version: int) -> set[str]:
+    """The batch folders of a version, as ``metric_date=.../batch_id=...``."""
+    fs, p = file_system(spark, _version_path(root, version))
+    if not fs.exists(p):
+        return set()
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "metric_date=*/batch_id=*"))
+    return {f"{s.getPath().getParent().getName()}/{s.getPath().getName()}" for s in found}
+
+
+def _commit(spark: SparkSession, root: str, version: int, taken_over: set[str] = frozenset()) -> None:
+    """Publish ``version``: its marker appears only when the marker write job commits.
+
+    The marker lists the batch folders of the version before whose rows it holds.
+    """
     marker = f"{root.rstrip('/')}/{MARKERS}/{version:010d}"
-    spark.createDataFrame([(f"v{version:010d}",)], "version STRING").coalesce(1).write.mode(
+    spark.createDataFrame([(b,) for b in sorted(taken_over)] or [("",)], "batch STRING").coalesce(1).write.mode(
         "errorifexists").text(marker)
 
 
 def table_schema(with_payload: bool = True) -> str:
     cols = (["payload_id STRING"] if with_payload else []) + [schemas.NODE_METRICS]
-    return ", ".join(cols) + ", metric_date DATE, batch_id STRING"
+    return ", ".join(cols) + ", source_batch STRING, metric_date DATE, batch_id STRING"
 
 
 def read_store(spark: SparkSession, root: str, with_payload: bool = True) -> DataFrame:
@@ -80,7 +75,7 @@ def read_store(spark: SparkSession, root: str, with_payload: bool = True) -> Dat
     if version is None:
         return spark.createDataFrame([], ddl)
     path = _version_path(root, version)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(path)
 
@@ -95,29 +90,47 @@ def ensure_table(spark: SparkSession, root: str) -> int:
 
 
 def append_batch(rows: DataFrame, root: str, batch_id: str) -> None:
-    """Append one batch, idempotently: a re-run of ``batch_id`` replaces its own files only."""
+    """Append one batch, idempotently: a re-run of ``batch_id`` replaces its own files only.
+
+    ``source_batch`` keeps the batch's name when a compaction merges its files with others.
+    When a rewrite publishes a new version meanwhile without having seen this batch,
+    the batch is appended to that version too.
+    """
     spark = rows.sparkSession
     version = ensure_table(spark, root)
-    (
-        rows.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(_version_path(root, version))
-    )
-
-
-def rewrite(spark: SparkSession, root: str, content: DataFrame, sort_within: list[str] | None = None,
+    out = rows.withColumns({"batch_id": F.lit(batch_id), "source_batch": F.lit(batch_id)})
+    while True:
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(_version_path(root, version)))
+        newest = current_version(spark, root)
+        if newest == version:
+            return
+        mine = {b for b in _batches(spark, root, version) if b.endswith(f"/batch_id={batch_id}")}
+        taken_over = {r.value for r in spark.read.text(f"{root.rstrip('/')}/{MARKERS}/{version + 1:010d}").collect()}
+        if mine <= taken_over:
+            return
+        version = newest
+
+
+def rewrite(spark: SparkSession, root: str, change: Callable[[DataFrame], DataFrame], sort_within: list[str] | None = None,
             rows_per_file: int | None = None, partitions: int | None = None) -> int:
-    """Write ``content`` as a new version and publish it atomically; return the new version.
+    """Write ``change(rows)`` as a new version and publish it atomically; return the new version.
+
+    The change is applied to the batches present at the start. Batches that others append
+    while it runs are carried over as they are before the new version is published.
 
-    With ``sort_within`` the rows are range-partitioned on (date, batch, sort
-    keys), so a busy day is spread over many tasks, and each file holds rows
-    sorted by the keys, which tightens Parquet min/max statistics for skipping.
+    With ``sort_within`` the rows are range-partitioned on (date, batch, sort keys), so a busy
+    day is spread over many tasks, and each file holds rows sorted by the keys, which
+    tightens Parquet min/max statistics for skipping.
     """
-    current = current_version(spark, root)
-    new = 0 if current is None else current + 1
-    out = content
+    current = ensure_table(spark, root)
+    new, old_path = current + 1, _version_path(root, current)
+
+    def read(batches: set[str]) -> DataFrame:
+        reader = spark.read.schema(table_schema()).option("basePath", old_path)
+        return reader.parquet(*(f"{old_path}/{b}" for b in sorted(batches))) if batches else spark.createDataFrame([], table_schema())
+
+    done = _batches(spark, root, current)
+    out = change(read(done))
     if sort_within:
         keys = [*PARTITIONS, *sort_within]
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -126,7 +139,10 @@ def rewrite(spark: SparkSession, root: str, content: DataFrame, sort_within: lis
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(_version_path(root, new))
-    _commit(spark, root, new)
+    while late := _batches(spark, root, current) - done:
+        read(late).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(_version_path(root, new))
+        done |= late
+    _commit(spark, root, new, done)
     return new
 
 
@@ -135,7 +151,7 @@ def file_count(spark: SparkSession, root: str) -> int:
     version = current_version(spark, root)
     if version is None:
         return 0
-    fs, p = _fs(spark, _version_path(root, version))
+    fs, p = file_system(spark, _version_path(root, version))
     if not fs.exists(p):
         return 0
     it = fs.listFiles(p, True)
@@ -153,4 +169,4 @@ def stale_versions(spark: SparkSession, root: str) -> list[str]:
     scanning it); once no reader needs them these folders can be removed.
     """
     versions = _committed_versions(spark, root)
-    return [_version_path(root, v) for v in versions[:-1] if _exists(spark, _version_path(root, v))]
+    return [_version_path(root, v) for v in versions[:-1] if path_exists(spark, _version_path(root, v))]

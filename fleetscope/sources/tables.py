@@ -7,23 +7,21 @@ scan and pushes filters into it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schemas
+from fleetscope.sources.files import path_exists
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """``<name>.parquet`` (a file or a folder) where it exists, else the folder ``<name>``."""
     base = tables_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, tables_dir, name))
 
 
 def read_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

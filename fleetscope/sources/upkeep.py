@@ -25,7 +25,7 @@ def import_rows(rows: DataFrame, root: str, batch_id: str = "import") -> None:
         out = out.withColumn("payload_id", F.lit(None).cast("string"))
     if "metric_date" not in out.columns:
         out = out.withColumn("metric_date", F.to_date("ts"))
-    cols = [c.split(" ")[0] for c in store.table_schema().split(", ") if not c.startswith("batch_id")]
+    cols = [c.split(" ")[0] for c in store.table_schema().split(", ") if not c.startswith(("batch_id", "source_batch"))]
     store.append_batch(out.select(*cols), root, batch_id)
 
 
@@ -34,19 +34,20 @@ def apply_retention(spark: SparkSession, root: str, as_of, days: int = 7) -> Dat
 
     Rows before the cutoff's date are skipped by partition pruning; the
     boundary day is filtered row by row. Kept rows are copied unchanged into a
-    new version, which is then published atomically. The counts are read from
-    the version that was replaced, so they describe exactly this purge.
+    new version, which is then published atomically. Rows without a time never
+    expire. The counts are read from the version that was replaced, so removed and
+    kept rows together are all its rows.
     """
     before = store.current_version(spark, root)
     old = store.read_store(spark, root)
     cutoff = ts_minus(as_of, days * 86400)
     cutoff_date = (to_utc(as_of).date()).fromordinal(to_utc(as_of).date().toordinal() - days)
-    kept = old.where((F.col("metric_date") >= F.lit(cutoff_date)) & (F.col("ts") >= cutoff))
-    store.rewrite(spark, root, kept)
+    expired = F.coalesce(F.col("ts") < cutoff, F.lit(False))
+    store.rewrite(spark, root, lambda rows: rows.where((F.col("metric_date").isNull() | (F.col("metric_date") >= F.lit(cutoff_date))) & ~expired))
     counted = old if before is not None else store.read_store(spark, root)
     return counted.agg(
-        F.count_if(F.col("ts") < cutoff).alias("rows_removed"),
-        F.count_if(F.col("ts") >= cutoff).alias("rows_kept"),
+        F.count_if(expired).alias("rows_removed"),
+        F.count_if(~expired).alias("rows_kept"),
     )
 
 
@@ -65,6 +66,5 @@ def compact(spark: SparkSession, root: str, target_rows_per_file: int = 5_000_00
         rows = current.count()
         partitions = max(1, -(-rows // target_rows_per_file))
     new_version = (store.current_version(spark, root) or 0) + 1
-    content = current.withColumn("batch_id", F.lit(f"compacted-{new_version:010d}"))
-    return store.rewrite(spark, root, content, sort_within=["cluster_id", "ts"],
+    return store.rewrite(spark, root, lambda rows: rows.withColumn("batch_id", F.lit(f"compacted-{new_version:010d}")), sort_within=["cluster_id", "ts"],
                          rows_per_file=target_rows_per_file, partitions=partitions)

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schemas
+from fleetscope.sources.files import complete_folders, file_system, is_file
+from fleetscope.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet files of table ``name`` in ``tables_dir``.
 
-    The table may be a single ``<name>.parquet`` file beside other tables, or a
-    folder ``<name>/`` that producers keep dropping files into.
+    The table may be a single ``<name>.parquet`` file beside other tables, or a folder
+    ``<name>.parquet/`` or ``<name>/`` that producers keep dropping files into.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    base = tables_dir.rstrip("/")
-    from fleetscope.sources.store import _exists
-    if _exists(spark, f"{base}/{name}.parquet") and not _exists(spark, f"{base}/{name}"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-    return reader.parquet(f"{base}/{name}")
+    path = table_path(spark, tables_dir, name)
+    if is_file(spark, path):  # a file stream reads folders
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -38,3 +41,42 @@ def trigger_spec(seconds: int | None, available_now: bool) -> dict:
     if available_now:
         return {"availableNow": True}
     return {"processingTime": f"{seconds} seconds"}
+
+
+def stream_id(checkpoint: str) -> str:
+    """A name for the stream's batches that is the same after a restart and differs between streams."""
+    return f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def epochs(spark: SparkSession, root: str) -> list[int]:
+    """The epochs whose result folders (``epoch=N``) in ``root`` are complete, in order."""
+    return sorted(int(name.partition("=")[2]) for name in complete_folders(spark, root) if name.startswith("epoch="))
+
+
+class EpochFolders:
+    """The result folders that one run of a stream writes to ``root``, an epoch each.
+
+    A folder goes once it is no longer needed: when a batch starts, the one before it has been
+    committed and will not be replayed, so only the newest earlier result is kept.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.written: list[int] = []
+
+    def path(self, epoch: int) -> str:
+        return f"{self.root}/epoch={epoch}"
+
+    def previous(self, spark: SparkSession, epoch: int) -> int | None:
+        return max((e for e in epochs(spark, self.root) if e < epoch), default=None)
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        rows.write.mode("overwrite").parquet(self.path(epoch))
+        if epoch not in self.written:
+            self.written.append(epoch)
+
+    def remove_before(self, spark: SparkSession, epoch: int) -> None:
+        for old in [e for e in self.written if e < epoch]:
+            fs, p = file_system(spark, self.path(old))
+            fs.delete(p, True)
+            self.written.remove(old)

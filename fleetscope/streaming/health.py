@@ -13,27 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.functions.instants import epoch_micros
+from fleetscope.functions.instants import epoch_micros, to_utc
 from fleetscope.operators import telemetry as T
 from fleetscope.settings import DEFAULT, Settings
 from fleetscope.sources import store
-from fleetscope.streaming.common import trigger_spec
-from fleetscope.streaming.hot_window import _epochs
+from fleetscope.streaming.common import EpochFolders, epochs, stream_id, trigger_spec
 
 
-def start_health(rows: DataFrame, root: str, checkpoint: str, as_of, settings: Settings = DEFAULT,
+def start_health(rows: DataFrame, root: str, checkpoint: str, as_of=None, settings: Settings = DEFAULT,
                  trigger_seconds: int = 15, available_now: bool = False) -> StreamingQuery:
-    base = root.rstrip("/")
+    """Without ``as_of``, each micro-batch is judged at the time it runs."""
+    base, stream = root.rstrip("/"), stream_id(checkpoint)
+    results = [EpochFolders(f"{base}/status"), EpochFolders(f"{base}/alerts")]
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
+        spark, now = batch.sparkSession, to_utc(as_of)
         rows_ = batch.withColumn("payload_id", F.lit(None).cast("string")).withColumn("metric_date", F.to_date("ts"))
-        store.append_batch(rows_, f"{base}/telemetry", f"stream-{epoch:012d}")
+        store.append_batch(rows_, f"{base}/telemetry", f"{stream}-{epoch:012d}")
         stored = store.read_store(spark, f"{base}/telemetry")
-        status = T.live_status(stored, as_of, settings).drop("is_stale")
-        alerts = T.threshold_alerts(T.latest_per_node(stored, as_of, settings=settings), settings=settings)
-        status.write.mode("overwrite").parquet(f"{base}/status/epoch={epoch}")
-        alerts.write.mode("overwrite").parquet(f"{base}/alerts/epoch={epoch}")
+        status = T.live_status(stored, now, settings).drop("is_stale")
+        alerts = T.threshold_alerts(T.latest_per_node(stored, now, settings=settings), settings=settings)
+        for folders, rows in zip(results, (status, alerts)):
+            folders.write(rows, epoch)
+            folders.remove_before(spark, epoch - 1)
 
     return (
         rows.writeStream.foreachBatch(per_batch)
@@ -46,17 +48,17 @@ def start_health(rows: DataFrame, root: str, checkpoint: str, as_of, settings: S
 def read_status(spark: SparkSession, root: str, as_of, settings: Settings = DEFAULT) -> DataFrame:
     """The newest status with staleness judged against ``as_of`` now."""
     folder = f"{root.rstrip('/')}/status"
-    epochs = _epochs(spark, folder)
-    if not epochs:
+    found = epochs(spark, folder)
+    if not found:
         raise ValueError("no status has been written yet")
-    status = spark.read.parquet(f"{folder}/epoch={epochs[-1]}")
+    status = spark.read.parquet(f"{folder}/epoch={found[-1]}")
     age = F.lit(epoch_micros(as_of)) - F.unix_micros("last_seen")
     return status.withColumn("is_stale", age > F.lit(settings.stale_after_seconds * 1_000_000))
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{root.rstrip('/')}/alerts"
-    epochs = _epochs(spark, folder)
-    if not epochs:
+    found = epochs(spark, folder)
+    if not found:
         raise ValueError("no alerts have been written yet")
-    return spark.read.parquet(f"{folder}/epoch={epochs[-1]}")
+    return spark.read.parquet(f"{folder}/epoch={found[-1]}")

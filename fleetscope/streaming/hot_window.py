@@ -6,8 +6,8 @@ seen - window). Eviction follows event time, not arrival, so a late row that
 is still inside the window is kept and an old row is dropped however recently
 it arrived. Each micro-batch writes the whole window to its own epoch folder
 (overwritten if the batch is replayed); readers open the newest complete one.
-Epoch folders written earlier in the same run are removed once a newer one is
-complete, so the table holds one or two windows at a time.
+The window before is kept until the next micro-batch has started, because a replayed
+batch needs it; older ones of the same run are removed.
 """
 
 from __future__ import annotations
@@ -17,48 +17,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schemas
-from fleetscope.sources.store import _exists, _fs
-from fleetscope.streaming.common import trigger_spec
-
-
-def _epochs(spark: SparkSession, root: str) -> list[int]:
-    if not _exists(spark, root):
-        return []
-    fs, p = _fs(spark, root)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+from fleetscope.streaming.common import EpochFolders, epochs, trigger_spec
 
 
 def read_window(spark: SparkSession, root: str) -> DataFrame:
-    epochs = _epochs(spark, root)
-    if not epochs:
+    found = epochs(spark, root)
+    if not found:
         return spark.createDataFrame([], schemas.NODE_METRICS)
-    return spark.read.schema(schemas.NODE_METRICS).parquet(f"{root.rstrip('/')}/epoch={epochs[-1]}")
+    return spark.read.schema(schemas.NODE_METRICS).parquet(f"{root.rstrip('/')}/epoch={found[-1]}")
 
 
 def start_hot_window(rows: DataFrame, root: str, checkpoint: str, minutes: int = 15, trigger_seconds: int = 30,
                      available_now: bool = False) -> StreamingQuery:
-    written_here: list[int] = []
+    folders = EpochFolders(root)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        previous = [e for e in _epochs(spark, root) if e < epoch]
-        prior = (spark.read.schema(schemas.NODE_METRICS).parquet(f"{root.rstrip('/')}/epoch={previous[-1]}")
-                 if previous else spark.createDataFrame([], schemas.NODE_METRICS))
+        previous = folders.previous(spark, epoch)
+        prior = (spark.read.schema(schemas.NODE_METRICS).parquet(folders.path(previous))
+                 if previous is not None else spark.createDataFrame([], schemas.NODE_METRICS))
         combined = prior.unionByName(batch.select(*schemas.NODE_METRIC_NAMES))
         newest = combined.agg(F.max("ts")).scalar()
-        window = combined.where(F.col("ts") > newest - F.expr(f"INTERVAL {minutes} MINUTES"))
-        window.write.mode("overwrite").parquet(f"{root.rstrip('/')}/epoch={epoch}")
-        for old in [e for e in written_here if e < epoch]:
-            fs, p = _fs(spark, f"{root.rstrip('/')}/epoch={old}")
-            fs.delete(p, True)
-            written_here.remove(old)
-        written_here.append(epoch)
+        folders.write(combined.where(F.col("ts") > newest - F.expr(f"INTERVAL {minutes} MINUTES")), epoch)
+        if previous is not None:
+            folders.remove_before(spark, previous)
 
     return (
         rows.writeStream.foreachBatch(per_batch)

@@ -1,66 +1,84 @@
 """Per-cluster one-minute telemetry rollups maintained as rows arrive, late rows included.
 
-A tumbling one-minute event-time window with a two-hour watermark: rows up to
-two hours late still update their minute, and a minute's state is dropped
-once the watermark passes it. Each micro-batch emits the minutes it changed
-(update mode) into its own epoch folder, overwritten on replay; the rollup is
-the newest emitted value of every (cluster, minute).
+Each micro-batch is reduced to sums and counts per cluster and minute, which can be
+added up later (``partial/``). Rows may be up to two hours late: once the newest row seen is
+two hours past a minute, the minute is final and published, once (``final/``). Readers
+get the published minutes and, added up on the fly, those that are still open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.functions.instants import ts_minus
-from fleetscope.operators.telemetry import rollup_aggregates
-from fleetscope.streaming.common import trigger_spec
+from fleetscope.operators.telemetry import COUNTERS, GAUGES
+from fleetscope.streaming.common import EpochFolders, epochs, trigger_spec
 
-ROLLUP_SCHEMA = (
-    "cluster_id STRING, minute TIMESTAMP, avg_disk_used_percent DOUBLE, avg_disk_io_time_ms DOUBLE, "
-    "avg_load_1m DOUBLE, avg_load_5m DOUBLE, avg_load_15m DOUBLE, avg_mem_swap_percent DOUBLE, "
-    "avg_inodes_used_percent DOUBLE, sum_disk_ops_read BIGINT, sum_disk_ops_write BIGINT, "
-    "sum_network_sent_bytes BIGINT, sum_network_received_bytes BIGINT, sum_network_errors BIGINT, "
-    "sum_network_drops BIGINT, sum_paging_in BIGINT, sum_paging_out BIGINT, sum_process_count BIGINT, "
-    "samples BIGINT"
-)
+KEY = ["cluster_id", "minute"]
+PARTIAL_SCHEMA = ("cluster_id STRING, minute TIMESTAMP, " + ", ".join(f"total_{g} DOUBLE, count_{g} BIGINT" for g in GAUGES) + ", "
+                  + ", ".join(f"sum_{c} BIGINT" for c in COUNTERS) + ", samples BIGINT, newest TIMESTAMP")
+ROLLUP_SCHEMA = ("cluster_id STRING, minute TIMESTAMP, " + ", ".join(f"avg_{g} DOUBLE" for g in GAUGES) + ", "
+                 + ", ".join(f"sum_{c} BIGINT" for c in COUNTERS) + ", samples BIGINT")
 
 
-def rollup_stream(rows: DataFrame, as_of, retention_days: int = 7, late_hours: int = 2) -> DataFrame:
-    recent = rows.where(F.col("ts") >= ts_minus(as_of, retention_days * 86400))
-    return (
-        recent.withWatermark("ts", f"{late_hours} hours")
-        .groupBy("cluster_id", F.window("ts", "1 minute").alias("w"))
-        .agg(*rollup_aggregates())
-        .select("cluster_id", F.col("w.start").alias("minute"), *[
-            c for c in ["avg_disk_used_percent", "avg_disk_io_time_ms", "avg_load_1m", "avg_load_5m",
-                        "avg_load_15m", "avg_mem_swap_percent", "avg_inodes_used_percent", "sum_disk_ops_read",
-                        "sum_disk_ops_write", "sum_network_sent_bytes", "sum_network_received_bytes",
-                        "sum_network_errors", "sum_network_drops", "sum_paging_in", "sum_paging_out",
-                        "sum_process_count", "samples"]])
-    )
+def partial_sums(rows: DataFrame) -> DataFrame:
+    """Sums and counts per cluster and minute that can be added up."""
+    gauges = [f for g in GAUGES for f in (F.sum(g).alias(f"total_{g}"), F.count(g).alias(f"count_{g}"))]
+    return rows.groupBy("cluster_id", F.date_trunc("minute", "ts").alias("minute")).agg(
+        *gauges, *(F.sum(c).cast("long").alias(f"sum_{c}") for c in COUNTERS), F.count("*").alias("samples"), F.max("ts").alias("newest"))
+
+
+def added_up(partials: DataFrame) -> DataFrame:
+    """The rollup of each minute from all its partial sums."""
+    means = [F.try_divide(F.sum(f"total_{g}"), F.sum(f"count_{g}")).alias(f"avg_{g}") for g in GAUGES]
+    return partials.groupBy(*KEY).agg(*means, *(F.sum(f"sum_{c}").alias(f"sum_{c}") for c in COUNTERS), F.sum("samples").alias("samples"))
+
+
+def _partials(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    folder = f"{root.rstrip('/')}/partial"
+    paths = [f"{folder}/epoch={e}" for e in epochs(spark, folder) if upto is None or e <= upto]
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], PARTIAL_SCHEMA)
 
 
-def start_minute_rollup(rows: DataFrame, root: str, checkpoint: str, as_of, trigger_seconds: int = 30,
-                        available_now: bool = False) -> StreamingQuery:
+def _final_before(partials: DataFrame, late_hours: int) -> Column:
+    """The minute before which no row is accepted any more; null before the first row."""
+    return partials.agg(F.date_trunc("minute", F.max("newest") - F.expr(f"INTERVAL {late_hours} HOURS"))).scalar()
+
+
+def start_minute_rollup(rows: DataFrame, root: str, checkpoint: str, as_of=None, trigger_seconds: int = 30,
+                        available_now: bool = False, retention_days: int = 7, late_hours: int = 2) -> StreamingQuery:
+    """Rows more than ``retention_days`` before ``as_of`` (without it: before each batch's own time) are ignored."""
+    partial, final = (EpochFolders(f"{root.rstrip('/')}/{name}") for name in ("partial", "final"))
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/epoch={epoch:012d}")
+        spark = batch.sparkSession
+        before = _final_before(_partials(spark, root, epoch - 1), late_hours)
+        minute = F.date_trunc("minute", "ts")
+        recent = batch.where(F.col("ts") >= ts_minus(as_of, retention_days * 86400))
+        partial.write(partial_sums(recent.where(before.isNull() | (minute >= before))), epoch)
+        everything = _partials(spark, root, epoch)
+        done = F.col("minute") < _final_before(everything, late_hours)
+        final.write(added_up(everything.where(done & (before.isNull() | (F.col("minute") >= before)))), epoch)
 
     return (
-        rollup_stream(rows, as_of).writeStream.outputMode("update")
-        .foreachBatch(per_batch)
+        rows.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_spec(trigger_seconds, available_now))
         .start()
     )
 
 
-def read_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Newest emitted value per (cluster, minute)."""
-    from fleetscope.sources.store import _exists
-    if not _exists(spark, root):
-        return spark.createDataFrame([], ROLLUP_SCHEMA)
-    emitted = spark.read.schema(ROLLUP_SCHEMA + ", epoch STRING").parquet(root)
-    w = Window.partitionBy("cluster_id", "minute").orderBy(F.col("epoch").desc())
-    return emitted.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch")
+def read_final_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """The published minutes, each of them once."""
+    folder = f"{root.rstrip('/')}/final"
+    paths = [f"{folder}/epoch={e}" for e in epochs(spark, folder)]
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ROLLUP_SCHEMA)
+
+
+def read_rollup(spark: SparkSession, root: str, late_hours: int = 2) -> DataFrame:
+    """Every minute seen: published ones, and open ones as they stand."""
+    partials = _partials(spark, root)
+    still_open = F.col("minute") >= _final_before(partials, late_hours)
+    return read_final_minutes(spark, root).unionByName(added_up(partials.where(still_open)))

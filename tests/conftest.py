@@ -11,7 +11,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[*]", app_name="fleetscope-tests", shuffle_partitions=8)
+    session = build_session(master="local[*]", app_name="fleetscope-tests", shuffle_partitions=8,
+                            extra={"fleetscope.as_of": "2026-11-08T00:00:00"})
     yield session
     session.stop()
 

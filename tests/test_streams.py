@@ -225,3 +225,114 @@ def test_rewrites_leave_old_versions_listed_for_clean_up(spark, sf0001, tmp_path
     upkeep.compact(spark, root)
     stale = store.stale_versions(spark, root)
     assert len(stale) == 1 and stale[0].endswith("v0000000000") and os.path.isdir(stale[0])
+
+
+def _as_folder(src_dir, name, dest, parts=3):
+    for path, table in _split_table(src_dir, name, dest, parts):
+        pq.write_table(table, path)
+
+
+@pytest.mark.parametrize("folder", ["{}.parquet", "{}"])
+def test_streams_read_folder_tables(spark, sf0001, tmp_path, folder):
+    """A table of several part files gives what the same table in one file gives."""
+    tables = str(tmp_path / "tables")
+    for name in ("node_metrics", "otlp_payloads"):
+        _as_folder(sf0001, name, os.path.join(tables, folder.format(name)))
+    for job in (streams.node_metrics_stream_archive, streams.stream_hot_window, streams.stream_minute_rollup, streams.stream_health, otlp_jobs.otlp_stream_ingest):
+        assert_same_rows(spark_rows(job(spark, tables)), spark_rows(job(spark, sf0001)), job(spark, sf0001).columns)
+
+
+def test_payload_copies_in_any_order_equal_the_batch(spark, tmp_path):
+    """A later copy, an earlier copy that arrives last, and a rejected copy followed by a good one."""
+    from fleetscope.sources import otlp_intake
+    import datetime as dt
+    body = '{{"resourceMetrics":[{{"resource":{{"attributes":[]}},"scopeMetrics":[{{"metrics":[{{"name":"system.cpu.load_average.1m","gauge":{{"dataPoints":[{{"timeUnixNano":"{}","asDouble":{}}}]}}}}]}}]}}]}}'
+    at = lambda minute: dt.datetime(2026, 11, 7, 12, minute)
+    nanos = lambda day: (1_762_000_000 + 86_400 * day) * 10**9
+    copies = [[("a", at(5), body.format(nanos(1), 1.0)), ("b", at(5), "cut off {"), ("far", at(1), body.format(10**25, 7.0))],
+              [("a", at(9), body.format(nanos(2), 2.0)), ("b", at(6), body.format(nanos(1), 3.0)), ("c", at(9), "[]")],
+              [("a", at(1), body.format(nanos(3), 4.0)), ("c", at(2), "\t" + body.format(nanos(1), 5.0) + "\n"), ("far", at(1), body.format(10**25, 7.0))]]
+    frames = [spark.createDataFrame(rows, schemas.OTLP_PAYLOADS) for rows in copies]
+    for i, frame in enumerate(frames):
+        otlp_intake.ingest(frame, str(tmp_path / "pieces"), f"b{i}")
+    otlp_intake.ingest(frames[0].union(frames[1]).union(frames[2]), str(tmp_path / "whole"), "b")
+    for read in (otlp_intake.ingested_rows, lambda s, r: otlp_intake.read_quarantine(s, r).drop("batch_id")):
+        pieces, whole = read(spark, str(tmp_path / "pieces")), read(spark, str(tmp_path / "whole"))
+        assert sorted(map(str, pieces.collect())) == sorted(map(str, whole.collect()))
+    assert sorted((r.payload_id, r.load_1m) for r in otlp_intake.ingested_rows(spark, str(tmp_path / "pieces")).collect()) == [("a", 4.0), ("c", 5.0), ("far", 7.0)]
+    assert [r.payload_id for r in otlp_intake.read_quarantine(spark, str(tmp_path / "pieces")).collect()] == ["b"]
+
+
+def test_rows_appended_during_a_rewrite_survive(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    rows = read_metrics(spark, sf0001)
+    upkeep.import_rows(rows, root, "first")
+
+    def change(content):
+        upkeep.import_rows(rows.limit(10), root, "meanwhile")
+        return content
+
+    store.rewrite(spark, root, change)
+    assert store.read_store(spark, root).count() == rows.count() + 10
+
+
+def test_an_append_that_a_rewrite_did_not_see_is_repeated(spark, sf0001, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    rows = read_metrics(spark, sf0001)
+    upkeep.import_rows(rows, root, "first")
+    seen = store.ensure_table(spark, root)
+    store.rewrite(spark, root, lambda content: content)
+    monkeypatch.setattr(store, "ensure_table", lambda *_: seen)  # the writer started before the rewrite was published
+    upkeep.import_rows(rows.limit(10), root, "late")
+    assert store.read_store(spark, root).count() == rows.count() + 10
+
+
+def test_retention_counts_every_row(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+    root = str(tmp_path / "store")
+    rows = read_metrics(spark, sf0001)
+    upkeep.import_rows(rows.unionByName(rows.limit(5).withColumn("ts", F.lit(None).cast("timestamp"))), root)
+    counts = upkeep.apply_retention(spark, root, AS_OF, 7).first()
+    assert counts.rows_removed + counts.rows_kept == rows.count() + 5
+    assert store.read_store(spark, root).count() == counts.rows_kept
+
+
+def test_two_streams_share_a_table(spark, sf0001, tmp_path):
+    from fleetscope.streaming import health
+    root = str(tmp_path / "h")
+    for i in range(2):
+        common.drain(health.start_health(common.table_stream(spark, sf0001, "node_metrics"), root, str(tmp_path / f"ckpt{i}"), AS_OF, available_now=True))
+    assert store.read_store(spark, f"{root}/telemetry").count() == 2 * read_metrics(spark, sf0001).count()
+
+
+def test_replayed_batch_gives_the_same_window(spark, sf0001, tmp_path):
+    """The batch ran, but its commit was lost: after a restart it runs again."""
+    import shutil
+    from fleetscope.streaming import hot_window
+    src, root, ckpt = str(tmp_path / "landing"), str(tmp_path / "hw"), str(tmp_path / "ckpt")
+    files = _late_files(sf0001, os.path.join(src, "node_metrics"))
+    start = lambda: common.drain(hot_window.start_hot_window(common.table_stream(spark, src, "node_metrics"), root, ckpt, available_now=True))
+    for path, table in files:
+        pq.write_table(table, path)
+        start()
+    want = sorted(map(str, hot_window.read_window(spark, root).collect()))
+    last = max(int(name) for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        shutil.move(os.path.join(ckpt, "commits", name), str(tmp_path / f"lost{name}"))
+    start()
+    assert sorted(map(str, hot_window.read_window(spark, root).collect())) == want
+
+
+def test_minutes_are_published_once(spark, sf001, tmp_path):
+    from fleetscope.streaming import rollup
+    src, root = str(tmp_path / "landing"), str(tmp_path / "roll")
+    table = pq.read_table(os.path.join(sf001, "node_metrics.parquet")).sort_by("ts")
+    os.makedirs(os.path.join(src, "node_metrics"))
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(src, "node_metrics", f"{i}.parquet"))
+        common.drain(rollup.start_minute_rollup(common.table_stream(spark, src, "node_metrics"), root, root + "_ckpt", AS_OF, available_now=True))
+    final = rollup.read_final_minutes(spark, root)
+    assert 0 < final.count() == final.select("cluster_id", "minute").distinct().count()
+    cols, expected = duck_rows(duck(sf001), reference_sql("stream_minute_rollup"))
+    assert_same_rows(spark_rows(rollup.read_rollup(spark, root).select(*cols)), expected, cols)
