@@ -10,7 +10,7 @@ from fleetscope.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
