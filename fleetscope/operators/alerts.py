@@ -1,32 +1,14 @@
 """Proactive alert episodes: eight node-level rules evaluated over each node's readings.
 
-Rules (per reading of a node, readings in time order):
-
-==================  ========  ==========================================================
-alert_type          severity  fires when
-==================  ========  ==========================================================
-oom_approaching     critical  memory above 85% and rising over the last three readings
-disk_full           critical  disk above 90%, or growing more than 5 points a minute
-cpu_saturated       warning   user + system CPU above 90% for 5 minutes or more
-swap_storm          critical  more than 1,000 pages written out in the reading
-network_degraded    warning   any network error, or more than 100 dropped packets
-straggler           warning   a worker below 10% CPU while its cluster averages above
-                              60% in the same minute
-disk_io_bottleneck  warning   disk I/O time above 500 ms for 5 minutes or more
-inode_exhaustion    critical  inodes above 95% used
-==================  ========  ==========================================================
-
 An episode is a run of consecutive firing readings of one rule on one node:
 ``fired_at`` is its first reading, ``resolved_at`` the first later reading on
 which the rule no longer fires (null while it still fires), ``peak_value`` the
 largest measured value during the episode.
 
-Plan: repeated deliveries are dropped on a node partitioning. The straggler
-rule needs the cluster's per-minute mean (a partial aggregate), joined back on
-(cluster, minute), which spreads a busy cluster over its minutes. All windows
-(lags, runs, episode numbering) share one partitioning by node and one sort,
-so no window holds more than one node's readings. Episodes are then a grouped
-aggregate.
+Plan: one scan; repeated deliveries are dropped and the cluster's mean of each minute
+is taken on one partitioning by cluster and minute, which spreads a busy cluster over its
+minutes. All other windows (lags, runs, episode numbering) share a partitioning by
+node and one sort, so none holds more than one node's readings.
 """
 
 from __future__ import annotations
@@ -36,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope import schemas
 from fleetscope.functions.columns import NODE_CPU_SQL
 
 
@@ -49,6 +30,10 @@ class AlertRule:
     sustained_minutes: int = 0
 
 
+# The columns that the rules and episodes read.
+READING = ["is_driver", "ts", "cpu_user_percent", "cpu_system_percent", "mem_used_percent", "disk_used_percent", "disk_io_time_ms",
+           "inodes_used_percent", "network_errors", "network_drops", "paging_out"]
+
 RULES = [
     AlertRule("oom_approaching", "critical", "mem_used_percent",
               "mem_used_percent > 85 AND mem_used_percent > _mem_prev1 AND _mem_prev1 > _mem_prev2"),
@@ -69,17 +54,14 @@ def proactive_alert_episodes(metrics: DataFrame, rules: list[AlertRule] | None =
     rules = rules or RULES
     node = ["cluster_id", "instance_id"]
     rows = (
-        metrics.select(*schemas.NODE_METRIC_NAMES)
-        .repartition(*node)
-        .dropDuplicates()
-        .withColumn("_cpu", F.expr(NODE_CPU_SQL))
+        metrics.select(*node, *READING)
         .withColumn("_minute", F.date_trunc("minute", "ts"))
+        .repartition("cluster_id", "_minute")
+        .dropDuplicates()
+        .withColumn("_cpu", F.expr(f"CASE WHEN coalesce(cpu_user_percent, cpu_system_percent) IS NOT NULL THEN {NODE_CPU_SQL} END"))
+        .withColumn("_cluster_minute_cpu", F.avg("_cpu").over(Window.partitionBy("cluster_id", "_minute")))
     )
-    cluster_minute = rows.groupBy("cluster_id", "_minute").agg(F.avg("_cpu").alias("_cluster_minute_cpu"))
-    rows = rows.join(cluster_minute, ["cluster_id", "_minute"], "left")
-
-    order = [F.col("ts")] + [F.col(c).asc_nulls_first() for c in schemas.NODE_METRIC_NAMES if c not in (
-        "cluster_id", "instance_id", "ts")]
+    order = [F.col("ts")] + [F.col(c).asc_nulls_first() for c in READING if c != "ts"]
     w = Window.partitionBy(*node).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select(

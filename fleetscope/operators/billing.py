@@ -58,8 +58,8 @@ def cluster_names(clusters: DataFrame) -> DataFrame:
 
 
 def with_cluster_names(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Left join on the exact id; unmatched names stay null."""
-    return rows.join(cluster_names(clusters), "cluster_id", "left")
+    """Left join on the exact id, which is unique in the inventory; unmatched names stay null."""
+    return rows.join(clusters.select("cluster_id", "cluster_name"), "cluster_id", "left")
 
 
 def _names_for(ids: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Failure precursors: learn which telemetry patterns come before driver OOM and crash terminations.
-
-* **Windows.** Node readings are summarised per cluster and hour (memory, swap,
-  paging, CPU, load, disk, network errors, processes; driver-only memory and
-  swap as separate features). One grouped aggregate, reduced map-side.
-* **Labels.** A termination whose reason code marks a driver failure
-  (``DRIVER_OUT_OF_MEMORY``, ``DRIVER_UNRESPONSIVE``) labels the hour that ends
-  within the preceding hour: the event maps to the start of that hour, so the
-  labelling is an equi-join on (cluster, hour) with no range join.
-* **Model.** A class-weighted logistic regression (Spark ML, distributed
-  training) on standardised features, trained on windows before a split
-  instant and evaluated on the later, held-out windows (area under ROC).
-* **Scoring.** Each cluster's latest window before the analysis instant gets a
-  failure probability.
+"""Failure precursors: learn which telemetry patterns come before a driver runs out of memory or hangs.
+
+* **Windows.** A driver's readings are summarised per cluster and quarter of an hour: memory,
+  swap, paging, CPU, disk waits and load, and how memory moved within the window.
+* **Labels.** A driver failure marks the window in which it happens and those that begin within
+  the hour before that one. Counting back from the failure makes the labelling an
+  equi-join on cluster and window.
+* **Model.** A class-weighted logistic regression on standardised features, trained on windows
+  before a split instant and evaluated on later ones (area under ROC).
+* **Scoring.** Clusters that still report get the failure probability of their latest window.
 """
 
 from __future__ import annotations
@@ -28,50 +24,45 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import NODE_CPU_SQL
 from fleetscope.functions.instants import to_utc, ts_lit
+from fleetscope.session import checkpoint_root
 
 FAILURE_CODES = ("DRIVER_OUT_OF_MEMORY", "DRIVER_UNRESPONSIVE")
+WINDOW_MINUTES = 15
+WARNING_WINDOWS = 4  # windows before the one of the failure that count as its precursors
 
-FEATURES = ["max_mem", "avg_mem", "driver_max_mem", "max_swap", "driver_max_swap", "paging_out", "max_cpu",
-            "avg_cpu", "max_load_1m", "max_disk", "network_errors", "max_processes", "nodes", "samples"]
+FEATURES = ["max_mem", "avg_mem", "mem_rise", "max_swap", "paging_out", "max_cpu", "avg_cpu", "avg_wait", "max_disk_io", "max_load_1m"]
 
 
-def hourly_windows(metrics: DataFrame) -> DataFrame:
-    """Per cluster and UTC hour, the features of its node readings (missing measures as 0)."""
-    hour = F.date_trunc("hour", "ts").alias("window_start")
-    agg = metrics.groupBy("cluster_id", hour).agg(
+def window_start(ts: str) -> F.Column:
+    return F.window(ts, f"{WINDOW_MINUTES} minutes")["start"]
+
+
+def driver_windows(metrics: DataFrame) -> DataFrame:
+    """Per cluster and window, the features of the driver's readings (missing measures as 0)."""
+    cpu = F.expr(NODE_CPU_SQL)
+    summary = metrics.groupBy("cluster_id", window_start("ts").alias("window_start")).agg(
         F.max("mem_used_percent").alias("max_mem"),
         F.avg("mem_used_percent").alias("avg_mem"),
-        F.max(F.when(F.col("is_driver"), F.col("mem_used_percent"))).alias("driver_max_mem"),
+        (F.max_by("mem_used_percent", "ts") - F.min_by("mem_used_percent", "ts")).alias("mem_rise"),
         F.max("mem_swap_percent").alias("max_swap"),
-        F.max(F.when(F.col("is_driver"), F.col("mem_swap_percent"))).alias("driver_max_swap"),
         F.sum("paging_out").cast("double").alias("paging_out"),
-        F.max(F.expr(NODE_CPU_SQL)).alias("max_cpu"),
-        F.avg(F.expr(NODE_CPU_SQL)).alias("avg_cpu"),
+        F.max(cpu).alias("max_cpu"),
+        F.avg(cpu).alias("avg_cpu"),
+        F.avg("cpu_wait_percent").alias("avg_wait"),
+        F.max("disk_io_time_ms").alias("max_disk_io"),
         F.max("load_1m").alias("max_load_1m"),
-        F.max("disk_used_percent").alias("max_disk"),
-        F.sum("network_errors").cast("double").alias("network_errors"),
-        F.max("process_count").cast("double").alias("max_processes"),
-        F.approx_count_distinct("instance_id").cast("double").alias("nodes"),
-        F.count(F.lit(1)).cast("double").alias("samples"),
+        F.max("ts").alias("last_seen"),
     )
-    return agg.fillna(0.0, subset=FEATURES)
-
+    return summary.fillna(0.0, subset=FEATURES)
 
-def failure_events(events: DataFrame) -> DataFrame:
-    """Driver OOM and crash terminations with their time."""
-    code = F.get_json_object("details", "$.reason.code")
-    return events.where(F.col("timestamp").isNotNull() & code.isin(*FAILURE_CODES)).select(
-        "cluster_id", F.timestamp_millis("timestamp").alias("event_time"), code.alias("code"))
 
-
-def labelled_windows(metrics: DataFrame, events: DataFrame) -> DataFrame:
-    """Hourly windows with ``label`` 1 when a driver failure follows within the next hour."""
-    precursor = failure_events(events).select(
-        "cluster_id",
-        (F.date_trunc("hour", "event_time") - F.expr("INTERVAL 1 HOUR")).alias("window_start"),
-    ).distinct().withColumn("label", F.lit(1.0))
-    return hourly_windows(metrics).join(precursor, ["cluster_id", "window_start"], "left").fillna(
-        0.0, subset=["label"])
+def labelled_windows(metrics: DataFrame, terminations: DataFrame) -> DataFrame:
+    """Driver windows with ``label`` 1 when the driver fails in them or within the hour after."""
+    failures = terminations.where(F.col("code").isin(*FAILURE_CODES)).select("cluster_id", window_start("terminated_at").alias("failed_in"))
+    back = F.explode(F.sequence(F.lit(0), F.lit(WARNING_WINDOWS)))
+    warned = failures.select("cluster_id", "failed_in", back.alias("back")).select(
+        "cluster_id", (F.col("failed_in") - F.make_dt_interval(mins=F.col("back") * WINDOW_MINUTES)).alias("window_start")).distinct().withColumn("label", F.lit(1.0))
+    return driver_windows(metrics).join(warned, ["cluster_id", "window_start"], "left").fillna(0.0, subset=["label"])
 
 
 def _pipeline() -> Pipeline:
@@ -106,17 +97,20 @@ def train(windows: DataFrame, split_at) -> tuple[object, float | None]:
     return model, auc
 
 
-def failure_precursor_model(metrics: DataFrame, events: DataFrame, as_of, held_out_days: int = 2) -> DataFrame:
-    """Failure risk of each cluster's latest hour before ``as_of``, with the model's held-out AUC."""
-    windows = labelled_windows(metrics.where(F.col("ts") <= ts_lit(as_of)), events)
-    split_at = to_utc(as_of) - dt.timedelta(days=held_out_days)
-    model, auc = train(windows, split_at)
-    latest = windows.groupBy("cluster_id").agg(F.max("window_start").alias("window_start"))
-    current = windows.join(latest, ["cluster_id", "window_start"], "inner").withColumn("weight", F.lit(1.0))
-    scored = model.transform(current)
+def failure_precursor_model(metrics: DataFrame, terminations: DataFrame, as_of, held_out_days: int = 4, live_minutes: int = 30) -> DataFrame:
+    """Failure risk of each cluster that reported within ``live_minutes`` before ``as_of``, with the model's held-out AUC.
+
+    The windows are written once; training, evaluation and scoring read them back.
+    """
+    checkpoint_root(metrics.sparkSession)
+    windows = labelled_windows(metrics.where(F.col("ts") <= ts_lit(as_of)), terminations).checkpoint()
+    model, auc = train(windows, to_utc(as_of) - dt.timedelta(days=held_out_days))
+    live = windows.where(F.col("last_seen") > ts_lit(to_utc(as_of) - dt.timedelta(minutes=live_minutes)))
+    latest = live.groupBy("cluster_id").agg(F.max("window_start").alias("window_start"))
+    scored = model.transform(live.join(latest, ["cluster_id", "window_start"]).withColumn("weight", F.lit(1.0)))
     return scored.select(
         "cluster_id", "window_start",
         vector_to_array("probability")[1].alias("failure_risk"),
-        "max_mem", "driver_max_mem", "max_swap", "paging_out",
+        "max_mem", "mem_rise", "max_swap", "paging_out",
         F.lit(auc).cast("double").alias("held_out_auc"),
     )

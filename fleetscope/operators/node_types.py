@@ -103,7 +103,7 @@ def _facts() -> dict[str, dict[str, str]]:
 
 
 _FACTS = _facts()
-TYPES = {"category": "STRING", "vcpus": "INT", "gpu_count": "INT", "generation": "STRING", "size": "STRING", "legacy": "BOOLEAN", "successor": "STRING"}
+TYPES = {"vcpus": "INT", "gpu_count": "INT", "generation": "STRING", "size": "STRING", "legacy": "BOOLEAN", "successor": "STRING"}
 
 
 def _of(vendor: str, fact: str) -> str:
@@ -111,28 +111,23 @@ def _of(vendor: str, fact: str) -> str:
     return re.sub(r"\bp\.", f"_{vendor}.", _FACTS[vendor][fact])
 
 
-def with_node_spec(df: DataFrame, node_type: str, cloud: str, name: str) -> DataFrame:
-    """Add a struct ``name``: instance_type, category, vcpus, gpu_count, generation, size, legacy, successor.
+def node_type_catalog(clusters: DataFrame) -> DataFrame:
+    """Every (cloud, instance type) that a worker or driver uses, with what its name says:
+    category, vcpus, gpu_count, generation, size, legacy and successor.
 
     ``successor`` is the type of the same size in the family that replaced a superseded one, if there is one.
     """
-    low = f"lower(trim({node_type}))"
+    types = clusters.select(F.expr(C.CLOUD_SQL).alias("cloud"), F.explode(F.array("node_type_id", F.coalesce("driver_node_type_id", "node_type_id"))).alias("node_type_id")).distinct()
+    low = "lower(trim(node_type_id))"
     for vendor, (pattern, parts) in NAMES.items():
         fields = ", ".join(f"'{part}', coalesce(regexp_extract({low}, '{pattern}', {i}), '')" for i, part in enumerate(parts, 1))
-        df = df.withColumn(f"_{vendor}", F.expr(f"CASE WHEN {cloud} = '{vendor}' AND {low} RLIKE '{pattern}' THEN named_struct({fields}) END"))
-    known = {v: f"({_of(v, 'category')}) IS NOT NULL" for v in NAMES}
-    fields = [f"'instance_type', coalesce(nullif({node_type}, ''), 'unknown')"]
+        types = types.withColumn(f"_{vendor}", F.expr(f"CASE WHEN cloud = '{vendor}' AND {low} RLIKE '{pattern}' THEN named_struct({fields}) END"))
+    types = types.withColumn("category", F.expr(f"coalesce({', '.join(f'CASE WHEN _{v} IS NOT NULL THEN {_of(v, 'category')} END' for v in NAMES)}, 'unknown')"))
+    types = types.withColumn("instance_type", F.expr("coalesce(nullif(node_type_id, ''), 'unknown')"))
     for fact, kind in TYPES.items():
-        whens = " ".join(f"WHEN {known[v]} THEN {_of(v, fact)}" for v in NAMES)
-        default = " ELSE 'unknown'" if fact == "category" else ""
-        fields.append(f"'{fact}', CAST(CASE {whens}{default} END AS {kind})")
-    return df.withColumn(name, F.expr(f"named_struct({', '.join(fields)})")).drop(*(f"_{v}" for v in NAMES))
-
-
-def node_type_catalog(clusters: DataFrame) -> DataFrame:
-    """Every (cloud, instance type) that a worker or driver uses, with what its name says."""
-    types = clusters.select(F.expr(C.CLOUD_SQL).alias("cloud"), F.explode(F.array("node_type_id", F.coalesce("driver_node_type_id", "node_type_id"))).alias("node_type_id"))
-    return with_node_spec(types.distinct(), "node_type_id", "cloud", "spec").select("cloud", "node_type_id", "spec.*")
+        whens = " ".join(f"WHEN _{v} IS NOT NULL THEN {_of(v, fact)}" for v in NAMES)
+        types = types.withColumn(fact, F.expr(f"CAST(CASE WHEN category = 'unknown' THEN NULL {whens} END AS {kind})"))
+    return types.select("cloud", "node_type_id", "instance_type", "category", *TYPES)
 
 
 def node_type_rules() -> list[Rule]:
@@ -150,16 +145,30 @@ def node_type_rules() -> list[Rule]:
     ]
 
 
-def node_type_report(clusters: DataFrame) -> DataFrame:
-    """Oversized or mismatched drivers, idle GPUs, superseded families, large nodes in small
-    clusters and wrong categories, with a per-cluster total capped at 80.
+def _findings(clusters: DataFrame) -> DataFrame:
+    """Each cluster with its findings ``f``, categories, GPUs and total savings, capped at 80.
 
     The driver type defaults to the worker type.
     """
     base = prepare(clusters).withColumn("_driver_type", F.coalesce("driver_node_type_id", "node_type_id"))
-    specs = with_node_spec(with_node_spec(base, "node_type_id", "_cloud", "_worker"), "_driver_type", "_cloud", "_driver")
+    catalog = node_type_catalog(clusters)
+    specs = base
+    for node_type, name in (("node_type_id", "_worker"), ("_driver_type", "_driver")):
+        known = catalog.select(F.col("cloud").alias(f"{name}_cloud"), F.col("node_type_id").alias(f"{name}_name"), F.struct("category", *TYPES).alias(name))
+        specs = specs.join(known, (F.col("_cloud") == F.col(f"{name}_cloud")) & (F.col(node_type) == F.col(f"{name}_name")), "left")
     capped = exact_round_sql(capped_sql("f", "savings_percent", "80.0D", "0.0D"), 1)
-    rows = specs.select("cluster_id", "list_pos", F.col("_worker.category").alias("worker_category"), F.col("_driver.category").alias("driver_category"),
+    return specs.select("cluster_id", "list_pos", F.coalesce("_worker.category", F.lit("unknown")).alias("worker_category"), F.coalesce("_driver.category", F.lit("unknown")).alias("driver_category"),
                         F.coalesce("_worker.gpu_count", F.lit(0)).alias("gpu_count"), F.expr(rule_array_sql(node_type_rules())).alias("f")).withColumn("capped_savings", F.expr(capped))
-    return rows.select("*", F.inline("f")).select("cluster_id", "rule_id", "issue_type", "severity", "savings_percent", "capped_savings",
-                                                  "worker_category", "driver_category", "suggested_node_type", "gpu_count", "list_pos")
+
+
+def node_type_report(clusters: DataFrame) -> DataFrame:
+    """Oversized or mismatched drivers, idle GPUs, superseded families, large nodes in small
+    clusters and wrong categories, with a per-cluster total capped at 80."""
+    return _findings(clusters).select("*", F.inline("f")).select(
+        "cluster_id", "rule_id", "issue_type", "severity", "savings_percent", "capped_savings", "worker_category", "driver_category", "suggested_node_type", "list_pos")
+
+
+def node_type_findings(clusters: DataFrame) -> DataFrame:
+    """The report in the form that the views over advice reports take: one row per cluster."""
+    alike = F.transform("f", lambda f: F.struct(f["rule_id"].alias("rule_id"), f["severity"].alias("severity"), f["issue_type"].alias("class"), f["savings_percent"].alias("savings")))
+    return _findings(clusters).select(F.lit("node_types").alias("report"), "cluster_id", "list_pos", alike.alias("findings"), "capped_savings", (F.col("gpu_count") > 0).alias("uses_feature"))

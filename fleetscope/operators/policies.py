@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import columns as C
+from fleetscope.functions.json import json_object
 from fleetscope.operators.inventory import cluster_summary_expr
 
 
@@ -40,7 +41,7 @@ def policy_attributes(policies: DataFrame) -> DataFrame:
     """
     parsed = policies.select(
         "policy_id",
-        F.from_json(F.col("definition"), "map<string,variant>").alias("attrs"),
+        json_object(F.col("definition")).alias("attrs"),
     )
     flat = parsed.select("policy_id", F.explode("attrs").alias("path", "constraint"))
     hidden = F.variant_get("constraint", "$.hidden", "variant")
@@ -59,15 +60,15 @@ def policy_details(policies: DataFrame) -> DataFrame:
 
     Null, empty, invalid or non-object definitions give an empty map.
     """
-    parsed = F.from_json(F.col("definition"), "map<string,variant>")
+    parsed = json_object(F.col("definition"))
     as_text = F.transform_values(parsed, lambda _, v: F.to_json(v))
     return policies.select(
         "policy_id",
         policy_name().alias("name"),
         "description",
-        F.coalesce(as_text, F.create_map().cast("map<string,string>")).alias("definition"),
+        F.coalesce(as_text, F.create_map().cast("map<string,string>")).alias("constraints"),
         F.coalesce(F.size(parsed), F.lit(0)).cast("int").alias("attributes"),
-    ).select("policy_id", "name", "description", "definition",
+    ).select("policy_id", "name", "description", F.col("constraints").alias("definition"),
              F.when(F.col("attributes") < 0, 0).otherwise(F.col("attributes")).cast("int").alias("attributes"))
 
 
@@ -76,7 +77,7 @@ def policies_in_use(policies: DataFrame, clusters: DataFrame, cluster_ids=()) ->
     users = clusters
     if cluster_ids:
         users = users.where(F.col("cluster_id").isin(list(cluster_ids)))
-    used = users.select("policy_id").where(F.col("policy_id").isNotNull())
+    used = users.select("policy_id").where(F.col("policy_id").isNotNull()).distinct()
     return policies.join(used, "policy_id", "left_semi").select("policy_id", policy_name().alias("name"))
 
 

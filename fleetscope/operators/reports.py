@@ -149,3 +149,22 @@ def segment_advice(oversized: DataFrame, schedule: DataFrame) -> DataFrame:
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Advice rows per (source, segment type, segment)."""
     return segments.groupBy("source", "segment_type", "segment").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def all_views(findings: DataFrame) -> DataFrame:
+    """Severity counts, totals, facets and ranks of reports in one long table.
+
+    ``view`` is severity_counts, totals, facets or rank; ``cluster_id`` is null in the fleet-wide ones.
+    """
+    nobody = F.lit(None).cast("string").alias("cluster_id")
+
+    def long(df: DataFrame, view: str, cluster, columns: list[str]) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns))
+        return df.select("report", F.lit(view).alias("view"), cluster, F.inline(pairs))
+
+    facets = finding_facets(findings).select("report", F.lit("facets").alias("view"), nobody, F.concat_ws(":", "facet", "value").alias("name"),
+                                             F.col("findings").cast("double").alias("value"))
+    return (long(report_severity_counts(findings), "severity_counts", F.col("cluster_id"), ["high_count", "medium_count", "findings"])
+            .unionByName(long(report_totals(findings), "totals", nobody, ["clusters", "findings", "feature_clusters", "avg_capped_savings"]))
+            .unionByName(facets)
+            .unionByName(long(rank_report(findings), "rank", F.col("cluster_id"), ["rank", "sort_value"])))

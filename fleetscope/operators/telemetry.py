@@ -68,8 +68,8 @@ def _order_rest(descending_ts: bool) -> list[Column]:
 def _top_rows(rows: DataFrame, n: int, descending_ts: bool) -> DataFrame:
     """First ``n`` rows per cluster under a total order, numbered ``rn``.
 
-    ``row_number() <= n`` is planned with a per-partition group limit ahead of
-    the shuffle, so at most ``n`` rows per cluster leave each map task.
+    Up to 1,000 rows, ``row_number() <= n`` is planned with a limit per partition
+    ahead of the shuffle, so at most ``n`` rows per cluster leave each map task.
     """
     w = Window.partitionBy("cluster_id").orderBy(*_order_rest(descending_ts))
     return rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n).select(
@@ -88,7 +88,14 @@ def metrics_history(metrics: DataFrame, as_of, minutes: int | None = None, setti
     if not 1 <= minutes <= 1440:
         raise ValueError("minutes must be between 1 and 1440")
     rows = time_window(metrics, as_of, minutes * 60)
-    return _top_rows(rows, settings.history_rows_per_cluster, descending_ts=False)
+    limit = settings.history_rows_per_cluster
+    # the minute in which a cluster's count reaches the limit bounds what has to be sorted
+    minute = F.date_trunc("minute", "ts")
+    before = Window.partitionBy("cluster_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    full = (rows.groupBy("cluster_id", minute.alias("minute")).agg(F.count("*").alias("n")).withColumn("before", F.sum("n").over(before))
+            .where(F.col("before") >= limit).groupBy(F.col("cluster_id").alias("full_id")).agg(F.min("minute").alias("full_at")))
+    rows = rows.join(full, F.col("cluster_id") == F.col("full_id"), "left").where(F.col("full_at").isNull() | (minute < F.col("full_at")))
+    return _top_rows(rows, limit, descending_ts=False)
 
 
 def latest_per_node(metrics: DataFrame, as_of, minutes: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
@@ -250,7 +257,7 @@ def label_nodes(latest: DataFrame) -> DataFrame:
 
 def monitored_only(clusters: DataFrame, metrics: DataFrame, as_of, settings: Settings = DEFAULT) -> DataFrame:
     """Inventory rows of clusters reporting telemetry in the live window."""
-    live = time_window(metrics, as_of, settings.live_window_minutes * 60).select("cluster_id")
+    live = time_window(metrics, as_of, settings.live_window_minutes * 60).select("cluster_id").distinct()
     return clusters.join(live, "cluster_id", "left_semi").select(
         "cluster_id", C.display_name().alias("cluster_name"), "state")
 

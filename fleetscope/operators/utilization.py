@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.instants import days_before
+from fleetscope.operators.billing import dbu_sum
 from fleetscope.settings import DEFAULT, Settings
 
 UTILIZATION_COLUMNS = [
@@ -68,3 +69,26 @@ def utilization_moving_average(util: DataFrame, window_days: int = 7) -> DataFra
         F.avg("daily_score").over(w).alias("score_7d"),
         F.count("daily_score").over(w).cast("int").alias("days_used"),
     )
+
+
+COLLECTED_SCHEMA = ("cluster_id STRING, metric_date DATE, uptime_hours DOUBLE, potential_dbu DOUBLE, actual_dbu DOUBLE, efficiency_score DOUBLE, "
+                    "is_oversized BOOLEAN, is_underutilized BOOLEAN")
+COLLECTED_COLUMNS = [column.split()[0] for column in COLLECTED_SCHEMA.split(", ")]
+
+
+def collected_utilization(metrics: DataFrame, usage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per cluster and UTC day of telemetry, the DBU billed against one DBU per reporting node and hour.
+
+    Nodes are counted per minute first, so that a busy cluster spreads over its minutes
+    and repeated readings change nothing.
+    """
+    minutes = metrics.groupBy("cluster_id", F.date_trunc("minute", "ts").alias("minute")).agg(F.count_distinct("instance_id").alias("nodes"))
+    days = minutes.groupBy("cluster_id", F.to_date("minute").alias("metric_date")).agg(
+        (F.count("*") / 60).alias("uptime_hours"), (F.sum("nodes") / 60).alias("potential_dbu"))
+    billed = usage.groupBy(F.col("usage_metadata.cluster_id").alias("billed_id"), "usage_date").agg(dbu_sum().cast("double").alias("billed"))
+    score = F.least(F.col("actual_dbu") / F.col("potential_dbu") * 100, F.lit(100.0))
+    return (days.join(billed, (F.col("cluster_id") == F.col("billed_id")) & (F.col("metric_date") == F.col("usage_date")), "left")
+            .select("cluster_id", "metric_date", "uptime_hours", "potential_dbu", F.coalesce("billed", F.lit(0.0)).alias("actual_dbu"))
+            .withColumn("efficiency_score", score)
+            .withColumns({"is_oversized": F.col("efficiency_score") < settings.efficiency_oversized,
+                          "is_underutilized": F.col("efficiency_score") < settings.efficiency_underutilized}))

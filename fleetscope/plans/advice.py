@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import advice as A
-from fleetscope.operators import node_types
+from fleetscope.operators import node_types, recommendations
 from fleetscope.operators import reports as RP
 from fleetscope.operators import rules as R
 from fleetscope.plans._common import prepare, selected
@@ -120,7 +120,7 @@ def node_type_catalog(spark: SparkSession, tables_dir: str, cluster_ids=()) -> D
 def node_type_report(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
     """Six node-type rules with savings percent and a capped total."""
     prepare(spark)
-    return node_types.node_type_report(_clusters(spark, tables_dir, cluster_ids)).drop("list_pos", "gpu_count")
+    return node_types.node_type_report(_clusters(spark, tables_dir, cluster_ids)).drop("list_pos")
 
 
 def report_severity_counts(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
@@ -168,3 +168,21 @@ def segment_counts(spark: SparkSession, tables_dir: str, cluster_ids=(),
                    settings: Settings = DEFAULT) -> DataFrame:
     """Advice rows in each segment."""
     return RP.segment_counts(segment_advice(spark, tables_dir, cluster_ids, settings=settings))
+
+
+def node_type_report_views(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
+    """The node type report's severity counts, totals, facets and ranking as (view, cluster, name, value) rows."""
+    prepare(spark)
+    return RP.all_views(node_types.node_type_findings(_clusters(spark, tables_dir, cluster_ids)))
+
+
+def recommended_settings(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
+    """Every Spark and autoscaling finding as the setting to change, its present and its recommended value."""
+    prepare(spark)
+    return recommendations.recommended_settings(_clusters(spark, tables_dir, cluster_ids))
+
+
+def job_advice_segments(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
+    """Every job-compute recommendation with its target and reason segments."""
+    prepare(spark)
+    return recommendations.job_advice_segments(_clusters(spark, tables_dir, cluster_ids))

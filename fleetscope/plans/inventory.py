@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.operators import compliance
 from fleetscope.operators import events as E
 from fleetscope.operators import inventory as I
 from fleetscope.operators import policies as P
 from fleetscope.operators import utilization as U
 from fleetscope.plans._common import only, prepare
+from fleetscope.session import work_dir
 from fleetscope.settings import DEFAULT, Settings
-from fleetscope.sources.tables import (read_clusters, read_events, read_policies,
+from fleetscope.sources.tables import (read_clusters, read_events, read_metrics, read_policies, read_usage,
                                        read_utilization)
 
 
@@ -138,3 +140,17 @@ def utilization_moving_average(spark: SparkSession, tables_dir: str) -> DataFram
     """Seven-day moving average of each cluster's daily efficiency score."""
     prepare(spark)
     return U.utilization_moving_average(read_utilization(spark, tables_dir))
+
+
+def policy_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cluster setting that breaks a constraint of the cluster's policy."""
+    prepare(spark)
+    return compliance.policy_compliance(read_clusters(spark, tables_dir), read_policies(spark, tables_dir))
+
+
+def collect_utilization(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Compute each cluster's daily efficiency, store it as a table partitioned by day and return its rows."""
+    prepare(spark)
+    out = path or work_dir(spark, "utilization")
+    U.collected_utilization(read_metrics(spark, tables_dir), read_usage(spark, tables_dir)).write.partitionBy("metric_date").parquet(out)
+    return spark.read.schema(U.COLLECTED_SCHEMA).parquet(out).select(*U.COLLECTED_COLUMNS)

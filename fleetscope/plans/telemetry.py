@@ -11,7 +11,7 @@ from fleetscope.operators import telemetry as T
 from fleetscope.operators import timeline as TL
 from fleetscope.plans._common import only, prepare, selected
 from fleetscope.settings import DEFAULT, Settings
-from fleetscope.sources.tables import read_clusters, read_events, read_metrics, read_timeline
+from fleetscope.sources.tables import read_clusters, read_metrics, read_table, read_timeline
 
 
 def _latest(spark: SparkSession, tables_dir: str, as_of, settings: Settings) -> DataFrame:
@@ -184,13 +184,13 @@ def alert_recurrence(spark: SparkSession, tables_dir: str, settings: Settings =
     return AN.alert_recurrence(read_metrics(spark, tables_dir), settings=settings)
 
 
-def proactive_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def proactive_alert_episodes(spark: SparkSession, tables_dir: str, table: str = "node_metrics") -> DataFrame:
     """Episodes of eight proactive node alerts, with fire and resolve times."""
     prepare(spark)
-    return AL.proactive_alert_episodes(read_metrics(spark, tables_dir))
+    return AL.proactive_alert_episodes(read_table(spark, tables_dir, table))
 
 
 def failure_precursor_model(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Failure risk of each cluster's latest telemetry hour from a model of driver OOM and crash precursors."""
+    """Failure risk of each reporting driver, from a model of what precedes running out of memory or hanging."""
     as_of = prepare(spark, as_of)
-    return FM.failure_precursor_model(read_metrics(spark, tables_dir), read_events(spark, tables_dir), as_of)
+    return FM.failure_precursor_model(read_table(spark, tables_dir, "driver_metrics"), read_table(spark, tables_dir, "driver_terminations"), as_of)

@@ -100,6 +100,19 @@ OTLP_BODY = (
     ">>>>>>"
 )
 
+DRIVER_METRICS = (
+    "cluster_id STRING, ts TIMESTAMP, cpu_user_percent DOUBLE, cpu_system_percent DOUBLE, cpu_wait_percent DOUBLE, "
+    "mem_used_percent DOUBLE, mem_swap_percent DOUBLE, disk_io_time_ms DOUBLE, load_1m DOUBLE, paging_out BIGINT"
+)
+
+DRIVER_TERMINATIONS = "cluster_id STRING, terminated_at TIMESTAMP, code STRING"
+
+INCIDENT_METRICS = (
+    "cluster_id STRING, instance_id STRING, is_driver BOOLEAN, ts TIMESTAMP, cpu_user_percent DOUBLE, cpu_system_percent DOUBLE, "
+    "mem_used_percent DOUBLE, disk_used_percent DOUBLE, disk_io_time_ms DOUBLE, inodes_used_percent DOUBLE, "
+    "network_errors BIGINT, network_drops BIGINT, paging_out BIGINT"
+)
+
 TABLES = {
     "clusters": CLUSTERS,
     "policies": POLICIES,
@@ -109,4 +122,7 @@ TABLES = {
     "node_timeline": NODE_TIMELINE,
     "node_metrics": NODE_METRICS,
     "otlp_payloads": OTLP_PAYLOADS,
+    "driver_metrics": DRIVER_METRICS,
+    "driver_terminations": DRIVER_TERMINATIONS,
+    "incident_metrics": INCIDENT_METRICS,
 }

@@ -67,3 +67,15 @@ def read_quarantine(spark, table_root: str) -> DataFrame:
 def ingested_rows(spark, table_root: str) -> DataFrame:
     """The table's rows with the ingest columns (payload id first, date last)."""
     return _counted(spark, store.read_store(spark, table_root), table_root, "source_batch").select(*O.INGEST_COLUMNS)
+
+
+def ingest_files(spark, folder: str, table_root: str, batch_id: str) -> None:
+    """Take in a folder of text files, plain or gzip, with one payload per line.
+
+    Every line is a payload of its own, also where lines are equal. Loading a folder again
+    under the same ``batch_id`` replaces what it gave before.
+    """
+    lines = spark.read.text(folder).select(
+        F.concat_ws("-", F.lit(batch_id), F.monotonically_increasing_id()).alias("payload_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("body"))
+    ingest(lines, table_root, batch_id)

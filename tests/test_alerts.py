@@ -57,3 +57,10 @@ def test_readings_sharing_a_timestamp(spark):
             reading(1, node="d1", disk_used_percent=95.0)]
     got = [(r.alert_type, r.fired_at) for r in proactive_alert_episodes(frame(spark, "node_metrics", rows)).collect()]
     assert got == [("disk_full", T0 + dt.timedelta(minutes=1))]
+
+
+def test_a_reading_without_cpu_is_no_idle_worker(spark):
+    at = dt.datetime(2026, 11, 1, 10)
+    reading = lambda node, cpu, driver=False: {"cluster_id": "c", "instance_id": node, "is_driver": driver, "ts": at, "cpu_user_percent": cpu}
+    rows = frame(spark, "node_metrics", [reading("d", 90.0, True), reading("busy", 95.0), reading("silent", None), reading("idle", 2.0)])
+    assert [r.instance_id for r in proactive_alert_episodes(rows).where("alert_type = 'straggler'").collect()] == ["idle"]
