@@ -15,6 +15,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """A narrow, saved ``df`` marked for broadcast when it has at most ``rows`` rows; beyond that, joins shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Connect each node's neighbours to the least id around it.
 
@@ -33,6 +38,12 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a lesser node, or only edges to greater ones."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("all")).where("up > 1 OR (up = 1 AND all > 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the undirected links in the first two columns of ``links``.
 
@@ -43,14 +54,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     edges = saved(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
-    state = None
-    while True:
+    while not _are_stars(edges):
         edges = saved(_star(_star(edges, large=True), large=False))
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        state = found
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
 def least_reached(linked: np.ndarray) -> np.ndarray:

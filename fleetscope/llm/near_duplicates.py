@@ -8,7 +8,8 @@
    joint likelihood estimate; the rest is confirmed on the full sets.
 4. What the centres left open is settled exactly: texts of one bucket that are still in
    different components are compared with each other. In large buckets, texts with too
-   many shingles of their own are first proven to be alone, and a second centre is tried.
+   many shingles of their own are first proven to be alone, a second centre is tried, and
+   the rest is compared in blocks that return only what is linked.
 
 No step lists all pairs of a bucket, so thousands of copies of a text cost rows in
 proportion to their number.
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.llm import setsketch
-from fleetscope.llm.components import connected_components, saved
+from fleetscope.llm.components import broadcast_if_small, connected_components, least_reached, saved
 from fleetscope.llm.tables import read_documents
 from fleetscope.llm.textbatch import (U64, TextSlice, lower_ascii, mix, span_hashes, text_slices, window_hashes,
                                       windows_within, word_spans)
 
 SHINGLE_WORDS = 5
-LARGE_BUCKET = 64  # from this size on, a bucket's open cases go through the proof of step 4 first
+LARGE_BUCKET = 64  # larger buckets' open cases go through the proof of step 4 first
+BLOCK = 1024  # members of a large bucket that are compared in one task with as many others
 ESTIMATE_SLACK = 4.5  # standard errors by which an estimate may fall short of the wanted similarity
 
 
@@ -88,7 +90,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` (sorted hashes) of the documents in ``wanted`` (``id``, ``h1``)."""
+    """``id`` and ``shingles`` (sorted hashes) of the documents in ``wanted``."""
     schema = T.StructType([T.StructField("id", docs.schema["doc_id"].dataType), T.StructField("shingles", T.ArrayType(T.LongType()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +100,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(piece.first_row, piece.rows), lists], names=schema.names)
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted.select("id").distinct(), "id", "left_semi")
+    ids = broadcast_if_small(saved(wanted.select("id").distinct()))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
     return saved(texts.mapInArrow(sets, schema))
 
 
@@ -165,25 +168,66 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket in different components that their sizes and ``own`` shingles leave possible."""
+    """Pairs of one bucket in different components that their sizes leave possible."""
     a, b = members.alias("x"), members.alias("y")
-    shared = F.least(F.col("x.n") - F.col("x.own"), F.col("y.n") - F.col("y.own"))
     return (a.join(b, [F.col("x.band") == F.col("y.band"), F.col("x.value") == F.col("y.value"), F.col("x.id") > F.col("y.id"),
-                       F.col("x.component") != F.col("y.component"), shared * 100 >= (F.col("x.n") + F.col("y.n") - shared) * percent])
+                       F.col("x.component") != F.col("y.component"), F.col("x.n") * 100 >= F.col("y.n") * percent, F.col("y.n") * 100 >= F.col("x.n") * percent])
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
-def _possible(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Count the shingles that each member of a large bucket has to itself (``own``) and drop
-    the members that therefore cannot be similar enough to any other."""
-    sets = _full_sets(docs, members)
+def _possible(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Count the shingles that each member of a large bucket has to itself and drop the members
+    that therefore cannot be similar enough to any other. ``shared`` is the part of the other shingles."""
     own = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("owner"))
-           .where("texts = 1").groupBy("owner").agg(F.count("*").alias("own_count")))
-    members = members.drop("own").join(own, F.col("id") == F.col("owner"), "left").withColumn("own", F.coalesce("own_count", F.lit(0))).drop("owner", "own_count")
+           .where("texts = 1").groupBy("owner").agg(F.count("*").alias("own")))
     smallest = members.groupBy("band", "value").agg(F.min("n").alias("smallest"))
-    shared = F.col("n") - F.col("own")
-    return saved(members.join(smallest, ["band", "value"])
-                 .where(shared * 100 >= (F.greatest("smallest", shared) + F.col("own")) * percent).drop("smallest"))
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    return saved(members.join(own, F.col("id") == F.col("owner"), "left").join(smallest, ["band", "value"])
+                 .where(shared * 100 >= (F.greatest("smallest", shared) + F.col("n") - shared) * percent)
+                 .withColumn("shared", shared / F.col("n")).drop("smallest", "owner", "own"))
+
+
+def shared_counts(hashes: np.ndarray, bounds: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many hashes each pair of sets has in common, for sets hashes[bounds[i]:bounds[i + 1]]."""
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    values, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    several = counts > 1
+    rows, place = rows[several[place]], (np.cumsum(several) - 1)[place[several[place]]]
+    total = np.zeros((len(bounds) - 1, len(bounds) - 1), np.float32)
+    order = np.argsort(place, kind="stable")
+    rows, place = rows[order], place[order]
+    for first in range(0, int(several.sum()), columns):
+        part = slice(*np.searchsorted(place, [first, first + columns]))
+        held = np.zeros((len(total), columns), np.float32)
+        held[rows[part], place[part] - first] = 1
+        total += held @ held.T
+    return total
+
+
+def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the members of each large bucket across components on their full sets.
+
+    Buckets are dealt out in pairs of blocks. A block returns at most one row per member: the
+    member and the least one that links across components lead to.
+    """
+    id_type = members.schema["id"].dataType
+    dealt = (members.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+             .select("band", "value", "id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .join(sets.withColumnRenamed("id", "set_id"), F.col("id") == F.col("set_id")).drop("set_id"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sizes = np.array([len(x) for x in table.column("shingles")])
+        hashes = table.column("shingles").chunk(0).flatten().to_numpy()
+        shared = shared_counts(hashes, np.concatenate([[0], np.cumsum(sizes)]))
+        component = table.column("component").to_numpy()
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        reached = least_reached(linked & (component[:, None] != component[None, :]))
+        told = reached != np.arange(len(sizes))
+        return pa.table({"a": table.column("id").filter(pa.array(told)), "b": table.column("id").take(pa.array(reached[told]))})
+
+    return dealt.groupBy("band", "value", "low", "high").applyInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -199,15 +243,16 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                                                               F.first("bands").alias("bands")))
     members = texts.select("id", "n", "copies", F.posexplode("bands").alias("band", "value"))
     links = _links(docs, texts, _with_centres(members, "copies"), percent)
-    undecided = _labelled(members.drop("copies"), links).withColumn("own", F.lit(0).cast("long"))
-    if not undecided.isEmpty():
-        large = undecided.where(F.col("size") > LARGE_BUCKET)
-        if not large.isEmpty():
-            large = _possible(docs, large, percent).withColumn("shared", (F.col("n") - F.col("own")) / F.col("n"))
-            links = saved(links.union(_links(docs, texts, _with_centres(large, "shared"), percent)))
-            large = _labelled(large, links).drop("shared")
-        rest = _across(undecided.where(F.col("size") <= LARGE_BUCKET).unionByName(large), percent)
-        links = saved(links.union(_links(docs, texts, rest, percent)))
+    undecided = _labelled(members.drop("copies"), links)
+    large = undecided.where(F.col("size") > LARGE_BUCKET)
+    if not large.isEmpty():
+        sets = _full_sets(docs, large)
+        large = _possible(large, sets, percent)
+        links = saved(links.union(_confirmed(_with_centres(large, "shared"), sets, percent)))
+        links = saved(links.union(_linked_in_blocks(_labelled(large, links), sets, percent)))
+    small = undecided.where(F.col("size") <= LARGE_BUCKET)
+    if not small.isEmpty():
+        links = saved(links.union(_links(docs, texts, _across(small, percent), percent)))
     components = connected_components(links).withColumnRenamed("id", "linked")
     groups = saved(texts.join(components, F.col("id") == F.col("linked"), "left")
                    .select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.coalesce("component", "id").alias("component")))
@@ -216,6 +261,12 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates; the columns stay."""
+    dropped = saved(find_near_duplicates(docs, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")))
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, linked from 85% similarity on."""
     return find_near_duplicates(read_documents(spark, tables_dir))
