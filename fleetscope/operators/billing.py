@@ -50,26 +50,11 @@ def usage_window(usage: DataFrame, as_of, days: int | None = None, settings: Set
     )
 
 
-def cluster_names(clusters: DataFrame) -> DataFrame:
-    """One name per cluster id; if an id repeats, the last listed name wins."""
-    return clusters.groupBy("cluster_id").agg(
-        F.max_by("cluster_name", "list_pos").alias("cluster_name")
-    )
-
-
 def with_cluster_names(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Left join on the exact id, which is unique in the inventory; unmatched names stay null."""
     return rows.join(clusters.select("cluster_id", "cluster_name"), "cluster_id", "left")
 
 
-def _names_for(ids: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Names for a small, bounded id set (a top-k): semi-join first, then reduce."""
-    wanted = clusters.select("cluster_id", "cluster_name", "list_pos").join(
-        F.broadcast(ids.select("cluster_id")), "cluster_id", "left_semi"
-    )
-    return cluster_names(wanted)
-
-
 def per_cluster_usage(window_rows: DataFrame) -> DataFrame:
     return window_rows.groupBy("cluster_id").agg(
         F.coalesce(dbu_sum(), F.lit(0).cast(_DEC)).alias("dbu_dec"),
@@ -118,7 +103,7 @@ def billing_by_cluster(window_rows: DataFrame, clusters: DataFrame, limit: int |
         .limit(limit)
     )
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("dbu_dec"), F.asc("cluster_id"))))
-    named = ranked.join(_names_for(top, clusters), "cluster_id", "left")
+    named = with_cluster_names(ranked, clusters)
     return named.select(
         F.col("rank").cast("int").alias("rank"),
         "cluster_id",
@@ -149,8 +134,7 @@ def top_consumers(window_rows: DataFrame, clusters: DataFrame, limit: int | None
     share = F.expr("CASE WHEN grand_total > 0 THEN "
                    + exact_round_sql("CAST(dbu_dec AS DOUBLE) / grand_total * 100.0D", 1) + " ELSE 0.0D END")
     return (
-        ranked.withColumn("grand_total", grand)
-        .join(_names_for(top, clusters), "cluster_id", "left")
+        with_cluster_names(ranked.withColumn("grand_total", grand), clusters)
         .select(
             F.col("rank").cast("int").alias("rank"),
             "cluster_id",

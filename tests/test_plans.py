@@ -7,7 +7,7 @@ from fleetscope.plans.catalog import jobs
 # jobs that write tables, run streams or train a model build their plans while running
 SIDE_EFFECTS = {"otlp_batch_ingest", "otlp_stream_ingest", "node_metrics_stream_archive", "stream_hot_window",
                 "stream_minute_rollup", "stream_health", "retention_purge", "compact_node_metrics",
-                "failure_precursor_model", "rank_report"}
+                "failure_precursor_model", "rank_report", "otlp_file_ingest", "collect_utilization"}
 BATCH = sorted(set(jobs()) - SIDE_EFFECTS)
 
 
@@ -40,3 +40,28 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(jobs()["top_consumers"](spark, sf0001))
     usage_scan = next(line for line in plan.splitlines() if "billing_usage" in line and "ReadSchema" in line)
     assert "record_id" not in usage_scan and "sku_name" not in usage_scan
+
+
+def test_usage_is_scanned_once_for_the_top_clusters(spark, sf0001):
+    from fleetscope.plans import billing
+    plan = billing.billing_by_cluster(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [record_id") == 1
+
+
+def test_repeats_are_dropped_before_a_days_rows_meet(spark, sf0001):
+    from fleetscope.plans import telemetry
+    plan = telemetry.daily_cluster_utilization(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert "cpu_user_percent" in exchanges[-1]  # the first shuffle spreads rows over all columns
+
+
+def test_history_keeps_the_oldest_rows_of_a_full_cluster(spark):
+    import datetime as dt
+    from fleetscope.operators import telemetry as T
+    from fleetscope.settings import Settings
+    from tests.factories import AS_OF, frame
+    rows = [{"cluster_id": c, "instance_id": f"i{i}", "is_driver": False, "ts": AS_OF - dt.timedelta(seconds=10 * i)} for c, n in (("busy", 300), ("calm", 12)) for i in range(n)]
+    got = T.metrics_history(frame(spark, "node_metrics", rows), AS_OF, settings=Settings(history_rows_per_cluster=50)).collect()
+    for c, n in (("busy", 50), ("calm", 12)):
+        times = sorted(r.ts for r in got if r.cluster_id == c)
+        assert times == sorted(r["ts"] for r in rows if r["cluster_id"] == c)[:n]
