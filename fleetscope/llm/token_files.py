@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from fleetscope.llm.packing import pack_ids, unpack_ids
 from fleetscope.llm.tables import read_documents, tokenizer_file
 from fleetscope.llm.textbatch import text_slices
-from fleetscope.llm.wordtable import WordTable
+from fleetscope.llm.wordtable import WordTable, kept_table
 from fleetscope.session import work_dir
 
 
@@ -35,7 +35,15 @@ def _word_tokenizer(path: str):
         raise ValueError("this tokenizer does not treat words apart")
 
     def tokenize(words: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        found: list[list[int]] = []
+        for first in range(0, len(words), 5000):  # one text of many words is faster than many texts
+            text = [w.decode() for w in words[first:first + 5000]]
+            encoded = tokenizer.encode(" ".join(text), add_special_tokens=False)
+            starts = np.cumsum([0] + [len(w) + 1 for w in text])
+            bounds = np.searchsorted([start for start, _ in encoded.offsets], starts).tolist()
+            ids = encoded.ids
+            found += [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        return found
 
     return tokenize
 
@@ -48,7 +56,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(_word_tokenizer(tokenizer_path))
+        table = kept_table(tokenizer_path, lambda: WordTable(_word_tokenizer(tokenizer_path)))
         shard, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in text_slices(batch.column("text")):

@@ -1,4 +1,4 @@
-"""A table of distinct words and their token ids, kept by each task."""
+"""A table of distinct words and their token ids, kept by each Python worker across its tasks."""
 
 from __future__ import annotations
 
@@ -6,7 +6,16 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-MAX_WORDS = 800_000  # a fuller table starts anew, which only costs time
+MAX_WORDS = 1_000_000  # a fuller table starts anew, which only costs time
+
+_kept: dict[str, WordTable] = {}
+
+
+def kept_table(name: str, make: Callable[[], WordTable]) -> WordTable:
+    """This worker's table called ``name``, made when it is first asked for."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
 
 
 class WordTable:
