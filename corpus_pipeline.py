@@ -18,8 +18,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group of near-duplicates, linked from 80% similarity on."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

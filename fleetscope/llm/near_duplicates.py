@@ -230,7 +230,7 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
     return dealt.groupBy("band", "value", "low", "high").applyInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
 
 
-def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that
@@ -261,7 +261,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; the columns stay."""
     dropped = saved(find_near_duplicates(docs, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")))
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
@@ -269,4 +269,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, linked from 85% similarity on."""
-    return find_near_duplicates(read_documents(spark, tables_dir))
+    return find_near_duplicates(read_documents(spark, tables_dir), percent=85)

@@ -30,7 +30,7 @@ def least_reachable(nodes, links):
     return {n: root(n) for n in nodes}
 
 
-def by_all_pairs(rows, percent=85):
+def by_all_pairs(rows, percent):
     sets = {}
     for i, text, *_ in rows:
         sets[i] = shingles(text)
@@ -47,7 +47,8 @@ def edited(words, edits, rng):
     return " ".join(words)
 
 
-def test_matches_all_pairs(documents):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_matches_all_pairs(documents, percent):
     """A large family of edited copies around the threshold, smaller ones, and unrelated texts."""
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(3000)]
@@ -61,8 +62,8 @@ def test_matches_all_pairs(documents):
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     docs = documents(*rows).withColumns({"id": F.lit(1), "n": F.lit("clash"), "bands": F.lit(0), "component": F.lit(0)})
-    found = near_duplicates.find_near_duplicates(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == by_all_pairs(rows)
+    found = near_duplicates.find_near_duplicates(docs, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == by_all_pairs(rows, percent)
     assert len(found) == len(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 

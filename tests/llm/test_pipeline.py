@@ -17,6 +17,13 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
         docs, before = out, out.select("doc_id").distinct().count()
 
 
+def test_texts_of_82_percent_similarity_are_near_duplicates(spark, documents):
+    words = [f"word{i}" for i in range(104)]
+    edited = [*words[:50], "other", *words[51:95]]  # 86 of 105 shingles in common
+    docs = documents((1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[::-1])))
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_run_returns_ids_that_decode(spark, documents, tmp_path):
     # Made-up texts; the credential is not real.
     text = " ".join(f"word{i}" for i in range(40))
