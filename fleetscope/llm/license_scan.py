@@ -22,7 +22,7 @@ from fleetscope.llm.tables import read_documents
 
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # Every notice has one of these words; texts and passages without any are skipped.
-CUE = r"(?i)licen[cs]e|rights|permission|redistribution|\bcc\b"
+CUE = r"(?i)licen[cs]e|rights|permission|redistribution|unencumbered|commons|\bcc0?\b"
 _CUE = re.compile(CUE)
 
 
@@ -98,8 +98,11 @@ class NoticeFinder:
         spans = [m.span() for m in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
         cues = [i for i, w in enumerate(words) if _CUE.search(w)]
+        present = set(words)
         found = []
         for name, notice in self.known if cues else []:
+            if sum(w in present for w in notice) < self.coverage * len(notice):
+                continue
             for start, end in passages(words, cues, len(notice) + len(notice) // 4):
                 pairs = align(words[start:end], notice)
                 if len(pairs) >= self.coverage * len(notice) and pairs[-1][0] - pairs[0][0] < 2 * len(notice):
