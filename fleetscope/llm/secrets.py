@@ -1,7 +1,7 @@
 """Secret scan with corpus-wide ownership frequency.
 
 Fixed patterns find assigned passwords and tokens, cloud access keys and long hex
-strings. Beyond those, any long mixed run of letters and digits is a candidate. A
+strings. Beyond those, any long random-looking run of letters and digits is a candidate. A
 credential of one owner is found under that owner only, whereas a sample key from
 some documentation is copied by many; so for each candidate value the distinct
 repositories and owners that hold it are counted over the whole corpus. Mixed runs
@@ -32,6 +32,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 MIXED = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+SEPARATORS = re.compile(r"[+/_-]+")
+PART = re.compile(r"[0-9]+|[A-Z]?[a-z]+|[A-Z]+")
 
 # A text without any of these has no match of the patterns above. Scanned by Arrow, far faster than by re.
 HINT = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=])|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_-]{20}"""
@@ -44,9 +46,25 @@ def _entropy(value: str) -> float:
     return -sum(c / len(value) * math.log2(c / len(value)) for c in counts)
 
 
+def _reads_like_text(segment: str) -> bool:
+    """Whether a segment is a number or words (also joined like ThisOne) with at most one number among them."""
+    parts = PART.findall(segment)
+    words = [p for p in parts if not p.isdigit()]
+    return len(parts) - len(words) <= 1 and (len(words) <= 1 or sum(map(len, words)) >= 3 * len(words))
+
+
 def _looks_random(value: str) -> bool:
+    """Tell random runs from paths, dated links and hyphenated titles.
+
+    Segments that do not read like text have to make up 16 characters or a third of the run. They
+    count together, because random values can hold separators themselves.
+    """
     digits = sum(c.isdigit() for c in value)
-    return digits >= 3 and len(value) - digits >= 3 and _entropy(value) >= 3.5
+    if digits < 3 or len(value) - digits < 3 or _entropy(value) < 3.5:
+        return False
+    segments = SEPARATORS.split(value)
+    odd = sum(len(s) for s in segments if not _reads_like_text(s))
+    return odd >= 16 or 3 * odd >= sum(map(len, segments))
 
 
 def candidates(text: str) -> list[dict]:
