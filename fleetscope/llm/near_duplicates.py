@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from fleetscope.llm import setsketch
 from fleetscope.llm.components import broadcast_if_small, connected_components, least_reached, saved
-from fleetscope.llm.tables import read_documents
+from fleetscope.llm.tables import read_documents, text_id
 from fleetscope.llm.textbatch import (U64, TextSlice, lower_ascii, mix, span_hashes, text_slices, window_hashes,
                                       windows_within, word_spans)
 
@@ -208,12 +208,13 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """Compare the members of each large bucket across components on their full sets.
 
     Buckets are dealt out in pairs of blocks. A block returns at most one row per member: the
-    member and the least one that links across components lead to.
+    member and the least one that links across components lead to. Components are only told
+    apart there, for which a hash of their id does.
     """
     id_type = members.schema["id"].dataType
     dealt = (members.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-             .select("band", "value", "id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .select("band", "value", "id", F.xxhash64("component").alias("component"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
              .join(sets.withColumnRenamed("id", "set_id"), F.col("id") == F.col("set_id")).drop("set_id"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -230,14 +231,8 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
     return dealt.groupBy("band", "value", "low", "high").applyInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
 
 
-def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Group the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that
-    links lead to, itself included) and ``kept`` (true for that least id). Documents
-    without words, or with a null text, have no shingles and stand alone. Rows that repeat
-    an id count as one document with the links of all its texts. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """The result of ``find_near_duplicates`` with the number of ``rows`` of each id."""
     rows = saved(sketch_documents(docs))
     texts = saved(rows.where("n > 0").groupBy("h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"),
                                                               F.first("bands").alias("bands")))
@@ -257,14 +252,35 @@ def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = saved(texts.join(components, F.col("id") == F.col("linked"), "left")
                    .select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.coalesce("component", "id").alias("component")))
     found = rows.join(groups, (F.col("h1") == F.col("g1")) & (F.col("h2") == F.col("g2")) & (F.col("n") > 0), "left")
-    return (found.groupBy(F.col("id").alias("doc_id")).agg(F.max("n").alias("n_shingles"), F.min(F.coalesce("component", "id")).alias("component_id"))
+    return (found.groupBy(F.col("id").alias("doc_id")).agg(F.max("n").alias("n_shingles"), F.min(F.coalesce("component", "id")).alias("component_id"),
+                                                            F.count("*").alias("rows"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Group the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per ``doc_id``: ``n_shingles``, ``component_id`` (the least id that
+    links lead to, itself included) and ``kept`` (true for that least id). Documents
+    without words, or with a null text, have no shingles and stand alone. Rows that repeat
+    an id count as one document with the links of all its texts. Other columns are ignored.
+    """
+    return _grouped(docs, percent).drop("rows")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; the columns stay."""
-    dropped = saved(find_near_duplicates(docs, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with exactly one row of each group of near-duplicates, one with the least id; the columns stay.
+
+    Each text is judged by itself, also where its id is missing or stands for other texts
+    too. Texts without words are dropped only where a row repeats both id and text.
+    """
+    texts = _grouped(docs.select(text_id(docs).alias("doc_id"), "text"), percent)
+    judged = saved(texts.where("NOT kept OR rows > 1").select(F.col("doc_id").alias("judged_id"), "kept"))
+    single = docs.join(judged, text_id(docs) == judged["judged_id"], "left_anti")
+    repeated = judged.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, text_id(docs) == repeated["judged_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

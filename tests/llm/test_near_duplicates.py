@@ -75,6 +75,25 @@ def test_repeated_and_missing_rows(documents):
     assert near_duplicates.find_near_duplicates(documents((1, "x")).limit(0)).count() == 0
 
 
+def test_dropping_keeps_one_row_of_each_group(documents):
+    """Repeated rows, an id with two texts of which one is a copy, and missing ids."""
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (2, "g h i j k l"), (3, "g h i j k l"), (4, "m"), (4, "m"),
+            (None, "n o p q r"), (None, "n o p q r"), (None, "s t u"), (5, None), (5, None), (6, None)]
+    docs = documents(*rows)
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(
+        [(1, "a b c d e f"), (2, "g h i j k l"), (4, "m"), (None, "n o p q r"), (None, "s t u"), (5, None), (6, None)], key=str)
+
+
+def test_dropping_in_large_families(documents):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(140)]
+    rows = [(i, edited(base, rng.randint(0, 6), rng)) for i in range(160)]
+    left = near_duplicates.drop_near_duplicates(documents(*rows)).collect()
+    assert {r.doc_id for r in left} == {component for _, component in by_all_pairs(rows, 80).values()} and len(left) < 160
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95])
 def test_sketches_estimate_similarity_and_merge(similarity):
     rng = np.random.default_rng(9)
