@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import saved
-from fleetscope.llm.tables import read_documents
+from fleetscope.llm.tables import read_documents, text_id
 
 BLOCKS = 4096  # blocks of a source; only a block is ever sorted as a whole
 
@@ -97,12 +97,12 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mixture uses it; the columns stay."""
-    rows = F.greatest(F.count_if(F.col("pass") == 0), F.lit(1))  # above 1 where an id is repeated
-    uses = saved(mix_sources(docs, **options).groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"))
+    rows = F.greatest(F.count_if(F.col("pass") == 0), F.lit(1))  # above 1 where a row is repeated
+    uses = saved(mix_sources(docs.withColumn("doc_id", text_id(docs)), **options).groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"))
                  .agg(F.ceil(F.count("*") / rows).cast("int").alias("mixed_uses")))
     each = uses.select("mixed_id", "mixed_source", F.explode(F.sequence(F.lit(1), "mixed_uses")))
     source = F.coalesce(docs["source"].cast("string"), F.lit(""))
-    return docs.alias("docs").join(each, (docs["doc_id"] == each["mixed_id"]) & (source == each["mixed_source"])).select("docs.*")
+    return docs.alias("docs").join(each, (text_id(docs) == each["mixed_id"]) & (source == each["mixed_source"])).select("docs.*")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import saved
-from fleetscope.llm.tables import read_documents
+from fleetscope.llm.tables import read_documents, text_id
 
 # Kinds of finding in the order in which they are listed; the last one is subject to ownership.
 KINDS = ("assign", "access", "hex", "mixed")
@@ -125,7 +125,7 @@ def find_secrets(docs: DataFrame, max_owners: int = 2) -> DataFrame:
               .where((F.col("span.kind") < 3) | F.col("own"))
               .groupBy(F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), F.coalesce("repository", F.lit("")).alias("found_in"))
               .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end"))).alias("found"), F.count_if("own").alias("own")))
-    rows = scanned.join(judged, (F.col("id") == F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    rows = scanned.join(judged, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
                         & (F.coalesce("repository", F.lit("")) == F.col("found_in")), "left")
     names = "array({})".format(", ".join(f"'{k}'" for k in KINDS))
     listed = "array_join(transform({}, s -> concat_ws(':', {}[s.kind], s.start, s.end)), ',')".format
@@ -145,10 +145,10 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     Widely copied examples are masked too: they show the same pattern.
     """
     spans = F.expr("transform(split(spans, ','), s -> struct(cast(split(s, ':')[1] as int) as at, cast(split(s, ':')[2] as int) as until))")
-    found = saved(find_secrets(docs).where("spans != ''").groupBy(F.col("doc_id").alias("masked_id")).agg(F.flatten(F.collect_set(spans)).alias("masked_spans")))
+    found = saved(find_secrets(docs.withColumn("doc_id", text_id(docs))).where("spans != ''").groupBy(F.col("doc_id").alias("masked_id")).agg(F.flatten(F.collect_set(spans)).alias("masked_spans")))
     text = F.aggregate(found["masked_spans"], docs["text"], lambda t, s: F.overlay(t, F.repeat(F.lit("*"), s["until"] - s["at"]), s["at"] + 1, s["until"] - s["at"]))
     masked = F.when(found["masked_id"].isNull(), docs["text"]).otherwise(text).alias("text")
-    return docs.join(found, docs["doc_id"] == found["masked_id"], "left").select(*(masked if c == "text" else docs[c] for c in docs.columns))
+    return docs.join(found, text_id(docs) == found["masked_id"], "left").select(*(masked if c == "text" else docs[c] for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,9 @@ def test_odd_rows(documents):
     assert repeated.columns == docs.columns
     assert sorted(r.doc_id for r in repeated.collect()) == [1, 2, 3, 4, 4]
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_are_mixed_too(documents):
+    rows = [(None, "a b", None, "s"), (None, "c d e", None, None), (1, "f", None, "s")]
+    repeated = mixing.repeat_documents(documents(*rows), max_repeats=1.0)
+    assert sorted(r.text for r in repeated.collect()) == ["a b", "c d e", "f"]
