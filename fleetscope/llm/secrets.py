@@ -14,8 +14,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -72,9 +74,10 @@ def candidates(text: str) -> list[dict]:
     found = [(m.start(), m.end(), 0, m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), 1, m[0]) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), m.end(), 2, m[0]) for m in HEX.finditer(text) if m.end() - m.start() >= 24]
-    fixed = [x[:2] for x in found]
+    fixed = sorted(x[:2] for x in found)
+    starts, furthest = [start for start, _ in fixed], [0, *accumulate((end for _, end in fixed), max)]
     found += [(m.start(), m.end(), 3, m[0]) for m in MIXED.finditer(text)
-              if _looks_random(m[0]) and not any(start < m.end() and m.start() < end for start, end in fixed)]
+              if _looks_random(m[0]) and furthest[bisect_left(starts, m.end())] <= m.start()]
     return [{"start": start, "end": end, "kind": kind, "value": int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), signed=True)}
             for start, end, kind, value in sorted(found)]
 
@@ -139,6 +142,16 @@ def find_secrets(docs: DataFrame, max_owners: int = 2) -> DataFrame:
         F.expr("size(filter(found, s -> s.kind = 3))").cast("long").alias("n_mixed"), own.alias("n_owner_specific"), (total - own).alias("n_widely_copied"))
 
 
+def masked(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with asterisks over ``spans``, which may overlap."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            parts += [text[at:max(at, start)], "*" * (end - max(at, start))]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every found secret overwritten by asterisks; columns, rows and text lengths stay.
 
@@ -146,9 +159,18 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """
     spans = F.expr("transform(split(spans, ','), s -> struct(cast(split(s, ':')[1] as int) as at, cast(split(s, ':')[2] as int) as until))")
     found = saved(find_secrets(docs.withColumn("doc_id", text_id(docs))).where("spans != ''").groupBy(F.col("doc_id").alias("masked_id")).agg(F.flatten(F.collect_set(spans)).alias("masked_spans")))
-    text = F.aggregate(found["masked_spans"], docs["text"], lambda t, s: F.overlay(t, F.repeat(F.lit("*"), s["until"] - s["at"]), s["at"] + 1, s["until"] - s["at"]))
-    masked = F.when(found["masked_id"].isNull(), docs["text"]).otherwise(text).alias("text")
-    return docs.join(found, text_id(docs) == found["masked_id"], "left").select(*(masked if c == "text" else docs[c] for c in docs.columns))
+    names, place = docs.columns, docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, found_spans = batch.column(place), batch.column(batch.num_columns - 1)
+            hit = found_spans.is_valid()
+            new = [masked(text.as_py(), [(s["at"], s["until"]) for s in some.as_py()]) for text, some in zip(texts.filter(hit), found_spans.filter(hit))]
+            columns = batch.columns[:-1]
+            columns[place] = pc.replace_with_mask(texts, hit, pa.array(new, texts.type))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return (docs.join(found, text_id(docs) == found["masked_id"], "left").select(*(docs[c] for c in docs.columns), found["masked_spans"]).mapInArrow(mask, docs.schema))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
