@@ -96,15 +96,15 @@ def host_failure_rates(measured: DataFrame) -> DataFrame:
     """Per ``host``: documents, failures, and the failure rate shrunk towards that of all hosts.
 
     The beta prior has the mean of the hosts' rates and, by the method of moments, the
-    spread between hosts that chance within hosts does not explain.
+    spread between hosts that chance within hosts does not explain. Every host counts once in both,
+    so that one large bad host says little about the small ones.
     """
     hosts = saved(measured.where(F.col("host").isNotNull()).groupBy("host").agg(F.count("*").alias("documents"), F.count_if("base_failed").alias("failures")))
     rate = F.col("failures") / F.col("documents")
-    sums = hosts.agg(F.sum("failures").alias("failures"), F.sum("documents").alias("documents"), F.count("*").alias("hosts"),
-                     F.var_pop(rate).alias("spread"), F.avg(1 / F.col("documents")).alias("chance")).first()
+    sums = hosts.agg(F.sum(rate).alias("rates"), F.count("*").alias("hosts"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("documents")).alias("chance")).first()
     if not sums.hosts:
         return hosts.withColumn("rate", F.lit(0.0))
-    mean = (sums.failures + 0.5) / (sums.documents + 1)
+    mean = (sums.rates + 0.5) / (sums.hosts + 1)
     binomial = mean * (1 - mean)
     between = max(sums.spread - binomial * sums.chance, binomial / 1000)
     weight = max(binomial / between - 1, 1.0)

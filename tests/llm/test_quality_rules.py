@@ -50,5 +50,18 @@ def test_a_bad_host_takes_its_good_documents_along(documents):
     assert found[2001].kept and 0 < found[2001].host_rate < found[2000].host_rate < 1  # one page decides little
 
 
+def test_one_large_bad_host_does_not_condemn_small_good_ones(documents):
+    good = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(i, "short", None, "https://junk.example/") for i in range(2000)] + [(2000, good(2000), None, "https://junk.example/")]
+    rows += [(3000 + i, good(i), None, f"https://site{i // 5}.org/") for i in range(250)]
+    assert sorted(r.doc_id for r in quality_rules.apply_quality_rules(documents(*rows)).where("kept").collect()) == list(range(3000, 3250))
+
+
+def test_very_long_text(documents):
+    text = " ".join(f"w{i}" for i in range(400_000)) + "\nsame line\nsame line"
+    found = quality_rules.apply_quality_rules(documents((1, text))).first()
+    assert (found.n_words, found.n_dup_lines, found.n_repeat_words, found.kept) == (400_004, 1, 0, True)
+
+
 def test_empty_table(documents):
     assert quality_rules.apply_quality_rules(documents((1, "x")).limit(0)).count() == 0
