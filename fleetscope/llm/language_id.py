@@ -172,15 +172,16 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def training_sample(docs: DataFrame, per_language: int = 900, max_languages: int = 200) -> list[tuple[str, bytes]]:
+def training_sample(docs: DataFrame, per_language: int = 900, max_languages: int | None = None) -> list[tuple[str, bytes]]:
     """One window at a hashed position from about ``per_language`` labelled texts of each language.
 
     A text is taken when the hash of its id falls under its language's sampling rate, so the
-    driver gets at most about ``per_language * max_languages`` windows however large the corpus
-    is. Beyond ``max_languages`` labels, the rarest are not learned.
+    driver gets about ``per_language`` windows for each label however large the corpus is. With
+    ``max_languages``, only that many labels are learned, the most frequent ones.
     """
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    counts = (counts.limit(max_languages) if max_languages else counts).collect()
     if not counts:
         return []
     rate = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])))[F.col("lang")]
@@ -230,10 +231,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(read_documents(spark, tables_dir))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """``docs`` without the texts that are in none of the labelled languages; the columns stay.
+def keep_known_languages(docs: DataFrame, min_lead: float = 0.05) -> DataFrame:
+    """``docs`` without the texts that look like none of the labelled languages; the columns stay.
 
-    A text goes when it is null, has no letter, or no language reaches ``min_score``. Where
+    A text goes when it is null, has no letter, or leaves all languages about equally likely: its best
+    one has to pass an even share by ``min_lead`` of what is left to certainty. A text in a
+    language without labels stays where it resembles a labelled one. Where
     ``lang`` is missing, the prediction takes its place. Without any label, texts with
     letters stay as they are.
     """
@@ -241,12 +244,15 @@ def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     if net is None:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
+    even = 1 / len(net.languages)
+    least = even + min_lead * (1 - even) - 1e-6
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(net)
         for batch in batches:
             names, scores = score_texts(scorer, batch.column("text"))
             place = batch.schema.get_field_index("lang")
             filled = batch.set_column(place, batch.schema.field(place), pc.coalesce(batch.column(place), pa.array(names, batch.column(place).type)))
-            yield filled.filter(pa.array((np.array(names) != UNDETERMINED) & (scores >= min_score)))
+            yield filled.filter(pa.array((np.array(names) != UNDETERMINED) & (scores >= least)))
 
     return docs.mapInArrow(keep, docs.schema)
