@@ -60,10 +60,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def least_reached(linked: np.ndarray) -> np.ndarray:
-    """For a small symmetric matrix of links: the first row that links lead to, for each row."""
-    least = np.arange(len(linked))
-    rows, others = np.nonzero(linked)
+def least_linked(size: int, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``size`` - 1 with some links, each given in both directions: the first node that links lead to."""
+    least = np.arange(size)
     while len(rows):
         new = least.copy()
         np.minimum.at(new, rows, least[others])
@@ -72,3 +71,8 @@ def least_reached(linked: np.ndarray) -> np.ndarray:
             break
         least = new
     return least
+
+
+def least_reached(linked: np.ndarray) -> np.ndarray:
+    """For a small symmetric matrix of links: the first row that links lead to, for each row."""
+    return least_linked(len(linked), *np.nonzero(linked))

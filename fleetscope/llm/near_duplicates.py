@@ -9,7 +9,8 @@
 4. What the centres left open is settled exactly: texts of one bucket that are still in
    different components are compared with each other. In large buckets, texts with too
    many shingles of their own are first proven to be alone, a second centre is tried, and
-   the rest is compared in blocks that return only what is linked.
+   those that still stand outside the bucket's main component are compared with all others in
+   blocks that return only what is linked.
 
 No step lists all pairs of a bucket, so thousands of copies of a text cost rows in
 proportion to their number.
@@ -26,14 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.llm import setsketch
-from fleetscope.llm.components import broadcast_if_small, connected_components, least_reached, saved
+from fleetscope.llm.components import broadcast_if_small, connected_components, least_linked, saved
 from fleetscope.llm.tables import read_documents, text_id
 from fleetscope.llm.textbatch import (U64, TextSlice, lower_ascii, mix, span_hashes, text_slices, window_hashes,
                                       windows_within, word_spans)
 
 SHINGLE_WORDS = 5
 LARGE_BUCKET = 64  # larger buckets' open cases go through the proof of step 4 first
-BLOCK = 1024  # members of a large bucket that are compared in one task with as many others
+BLOCK = 512  # members of a large bucket that are compared in one task with as many others
 ESTIMATE_SLACK = 4.5  # standard errors by which an estimate may fall short of the wanted similarity
 
 
@@ -187,48 +188,60 @@ def _possible(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .withColumn("shared", shared / F.col("n")).drop("smallest", "owner", "own"))
 
 
-def shared_counts(hashes: np.ndarray, bounds: np.ndarray, columns: int = 4096) -> np.ndarray:
-    """How many hashes each pair of sets has in common, for sets hashes[bounds[i]:bounds[i + 1]]."""
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    values, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    several = counts > 1
-    rows, place = rows[several[place]], (np.cumsum(several) - 1)[place[several[place]]]
-    total = np.zeros((len(bounds) - 1, len(bounds) - 1), np.float32)
-    order = np.argsort(place, kind="stable")
-    rows, place = rows[order], place[order]
-    for first in range(0, int(several.sum()), columns):
-        part = slice(*np.searchsorted(place, [first, first + columns]))
-        held = np.zeros((len(total), columns), np.float32)
-        held[rows[part], place[part] - first] = 1
-        total += held @ held.T
+def shared_counts(left: pa.Array, right: pa.Array, columns: int = 2048) -> np.ndarray:
+    """How many hashes each of the sets in ``left`` has in common with each in ``right``."""
+    values = [np.asarray(side.flatten()) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), side.value_lengths().to_numpy()) for side in (left, right)]
+    common = np.intersect1d(*values)
+    total = np.zeros((len(left), len(right)), np.float32)
+    places = [np.searchsorted(common, v) for v in values]
+    for first in range(0, len(common), columns):
+        held = []
+        for side, value, row, place in zip((left, right), values, rows, places):
+            part = np.flatnonzero((place >= first) & (place < min(first + columns, len(common))))
+            part = part[common[place[part]] == value[part]]
+            held.append(np.zeros((len(side), columns), np.float32))
+            held[-1][row[part], place[part] - first] = 1
+        total += held[0] @ held[1].T
     return total
 
 
 def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the members of each large bucket across components on their full sets.
+    """Compare the members of each large bucket that are outside its main component with all others, on their full sets.
 
-    Buckets are dealt out in pairs of blocks. A block returns at most one row per member: the
-    member and the least one that links across components lead to. Components are only told
-    apart there, for which a hash of their id does.
+    Nearly all members of a large bucket tend to be in one component by now, and these need no
+    comparison with each other. The two sides meet in blocks, which return at most one row per
+    member: the member and the first one that links across components lead to.
     """
+    bucket = ["band", "value"]
+    main = (members.groupBy(*bucket, "component").agg(F.count("*").alias("members")).groupBy(*bucket)
+            .agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("size"), (F.sum("members") - F.max("members")).alias("outside")))
+    sized = members.select(*bucket, "id", "component").join(saved(main), bucket).withColumns(
+        {"outside_blocks": F.ceil(F.col("outside") / BLOCK), "blocks": F.ceil(F.col("size") / BLOCK), "nth": F.xxhash64("id")})
+    every = "sequence(0L, {} - 1)".format
+    own = lambda blocks: F.pmod("nth", blocks)
+    sides = (sized.where("component != main").withColumns({"outside_block": own("outside_blocks"), "block": F.explode(F.expr(every("blocks")))}),
+             sized.withColumns({"outside_block": F.explode(F.expr(every("outside_blocks"))), "block": own("blocks")}))
+    key = [*bucket, "outside_block", "block"]
+    left, right = (side.select(*(F.col(c).alias(c) for c in key), F.col("id").alias("id"), F.xxhash64("component").alias("component"))
+                   .join(sets.select(F.col("id").alias("set_id"), F.col("shingles").alias("shingles")), F.col("id") == F.col("set_id")).drop("set_id") for side in sides)
+
+    def compare(outside: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(outside) or not len(block):
+            return pa.table({})
+        tables = [t.combine_chunks() for t in (outside, block)]
+        sizes, components = ([t.column(c).chunk(0) for t in tables] for c in ("shingles", "component"))
+        n = [s.value_lengths().to_numpy().astype(np.int64) for s in sizes]
+        linked = shared_counts(*sizes).astype(np.int64) * (100 + percent) >= percent * (n[0][:, None] + n[1][None, :])
+        linked &= np.asarray(components[0])[:, None] != np.asarray(components[1])[None, :]
+        a, b = np.nonzero(linked)
+        ids = pa.concat_arrays([t.column("id").chunk(0) for t in tables])
+        reached = least_linked(len(ids), np.concatenate([a, b + len(outside)]), np.concatenate([b + len(outside), a]))
+        told = np.flatnonzero(reached != np.arange(len(ids)))
+        return pa.table({"a": ids.take(pa.array(told)), "b": ids.take(pa.array(reached[told]))})
+
     id_type = members.schema["id"].dataType
-    dealt = (members.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-             .select("band", "value", "id", F.xxhash64("component").alias("component"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .join(sets.withColumnRenamed("id", "set_id"), F.col("id") == F.col("set_id")).drop("set_id"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sizes = np.array([len(x) for x in table.column("shingles")])
-        hashes = table.column("shingles").chunk(0).flatten().to_numpy()
-        shared = shared_counts(hashes, np.concatenate([[0], np.cumsum(sizes)]))
-        component = table.column("component").to_numpy()
-        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-        reached = least_reached(linked & (component[:, None] != component[None, :]))
-        told = reached != np.arange(len(sizes))
-        return pa.table({"a": table.column("id").filter(pa.array(told)), "b": table.column("id").take(pa.array(reached[told]))})
-
-    return dealt.groupBy("band", "value", "low", "high").applyInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
 
 
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:

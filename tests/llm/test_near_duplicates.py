@@ -47,9 +47,11 @@ def edited(words, edits, rng):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_matches_all_pairs(documents, percent):
+@pytest.mark.parametrize("percent,large,block", [(80, 64, 512), (80, 10 ** 6, 512), (80, 3, 512), (85, 64, 20)])
+def test_matches_all_pairs(documents, monkeypatch, percent, large, block):
     """A large family of edited copies around the threshold, smaller ones, and unrelated texts."""
+    monkeypatch.setattr(near_duplicates, "LARGE_BUCKET", large)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(3000)]
     base = rng.choices(vocabulary, k=140)
