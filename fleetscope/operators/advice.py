@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import columns as C
-from fleetscope.functions.instants import epoch_micros
+from fleetscope.functions.instants import epoch_micros, ts_lit
 from fleetscope.functions.ranking import next_in_group
 from fleetscope.functions.rounding import exact_round, round_half_up_int
 from fleetscope.operators import rules as R
@@ -64,6 +64,22 @@ def idle_cost_alerts(idle: DataFrame, k: int | None = None, settings: Settings =
     )
 
 
+def auto_stop_plan(clusters: DataFrame, activity: DataFrame, as_of, settings: Settings = DEFAULT) -> DataFrame:
+    """Stop running clusters none of whose nodes has been busy for ``idle_minutes``; silence alone proves nothing.
+
+    One row per running cluster that sent samples: when it was last seen and last busy, and
+    whether to ``stop`` it, ``keep`` it, or leave it because its state is ``unknown``.
+    """
+    busy = F.expr(C.NODE_CPU_SQL) >= settings.busy_cpu
+    seen = activity.where(F.col("ts") <= ts_lit(as_of)).groupBy("cluster_id").agg(
+        F.max("ts").alias("last_seen"), F.coalesce(F.max(F.when(busy, F.col("ts"))), F.min("ts")).alias("idle_since"))
+    age = lambda c: F.lit(epoch_micros(as_of)) - F.unix_micros(c)
+    idle = F.floor(age("idle_since") / 60_000_000).cast("long")
+    action = (F.when(age("last_seen") > settings.stale_after_seconds * 1_000_000, "unknown").when(F.col("idle_minutes") >= settings.idle_minutes, "stop").otherwise("keep"))
+    running = clusters.where(C.state_is("RUNNING")).select("cluster_id")
+    return seen.join(running, "cluster_id", "left_semi").withColumn("idle_minutes", idle).withColumn("action", action)
+
+
 def explode_findings(df: DataFrame, keep: list[str], rules: list[R.Rule]) -> DataFrame:
     """One row per fired rule: ``inline`` over the compacted rule array."""
     return df.select(*keep, F.inline(F.expr(R.rule_array_sql(rules))))

@@ -216,3 +216,20 @@ def weekly_cost_growth(usage: DataFrame) -> DataFrame:
                     + exact_round_sql("(dbu - prev_dbu) / prev_dbu * 100.0D", 1) + " END")
     return joined.select("cluster_id", "week", dbu.alias("dbu"), prev_dbu.alias("prev_dbu")).select(
         "*", growth.alias("growth_pct"))
+
+
+def budget_alerts(usage: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The day on which each team's DBU of a month passed its budget, the DBU of the month before.
+
+    The team is the cluster's ``team`` tag; usage of untagged and unknown clusters is one team, null.
+    Usage is first summed per cluster and day, so a busy cluster is small when it meets its tag. Later
+    days of a month never change its alert.
+    """
+    daily = usage.where("usage_metadata.cluster_id IS NOT NULL").groupBy(F.col("usage_metadata.cluster_id").alias("cluster_id"), "usage_date").agg(dbu_sum().alias("dbu"))
+    teams = clusters.select("cluster_id", F.try_element_at("custom_tags", F.lit("team")).alias("team"))
+    by_team = (daily.join(teams, "cluster_id", "left").groupBy("team", F.trunc("usage_date", "month").alias("month"), "usage_date").agg(F.sum("dbu").cast(_DEC).alias("dbu"))
+               .withColumn("to_date", F.sum("dbu").over(Window.partitionBy("team", "month").orderBy("usage_date"))))
+    budgets = by_team.groupBy(F.col("team").alias("funded"), F.add_months("month", 1).alias("next_month")).agg(F.sum("dbu").alias("budget")).where("budget > 0")
+    over = by_team.join(budgets, F.col("team").eqNullSafe(F.col("funded")) & (F.col("month") == F.col("next_month"))).where("to_date > budget")
+    return over.groupBy("team", "month").agg(F.min("usage_date").alias("exceeded_on"), F.min_by("to_date", "usage_date").cast("double").alias("dbu_to_date"),
+                                             F.any_value("budget").cast("double").alias("budget_dbu"))

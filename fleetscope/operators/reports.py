@@ -18,6 +18,16 @@ from fleetscope.operators import rules as R
 REPORTS = ("spark_config", "cost", "autoscaling")
 
 
+# Fragments of instance type names per worker category, by cloud; the first category that fits counts.
+WORKER_CATEGORIES = {
+    "aws": {"memory_optimized": "r5 r6i r6g r7i r7g x1 x2", "compute_optimized": "c5 c6i c6g c7i c7g", "general_purpose": "m5 m6i m6g m7i m7g",
+            "gpu": "p3 p4 p5 g4 g5 g6", "storage_optimized": "i3 i4i d2 d3 h1"},
+    "azure": {"memory_optimized": "Standard_E Standard_M", "compute_optimized": "Standard_F", "general_purpose": "Standard_D Standard_A",
+              "gpu": "Standard_NC Standard_ND Standard_NV", "storage_optimized": "Standard_L"},
+    "gcp": {"memory_optimized": "n2-highmem n2d-highmem m1- m2- m3-", "compute_optimized": "c2- c2d- c3- h3-", "general_purpose": "n1- n2-standard n2d-standard e2-",
+            "gpu": "a2- g2-", "storage_optimized": "n2-"},
+}
+
 SPOT_SQL = (f"(coalesce(aws_attributes.availability IN ('{R.SPOT_AWS[0]}', '{R.SPOT_AWS[1]}'), false) "
             f"OR coalesce(azure_attributes.availability IN ('{R.SPOT_AZURE[0]}', '{R.SPOT_AZURE[1]}'), false) "
             f"OR coalesce(gcp_attributes.use_preemptible_executors, false))")
@@ -70,13 +80,18 @@ def report_severity_counts(findings: DataFrame) -> DataFrame:
     )
 
 
-def report_totals(findings: DataFrame) -> DataFrame:
-    """Per report: clusters flagged, findings, flagged clusters using the feature, mean capped savings."""
-    return flagged(findings).groupBy("report").agg(
-        F.count(F.lit(1)).alias("clusters"),
-        F.sum(F.size("findings")).cast("long").alias("findings"),
-        F.count_if(F.col("uses_feature")).alias("feature_clusters"),
-        F.avg("capped_savings").alias("avg_capped_savings"),
+def report_totals(findings: DataFrame, reports: tuple[str, ...] = REPORTS) -> DataFrame:
+    """Per report: clusters flagged, findings, flagged clusters using the feature, mean capped savings.
+
+    Every one of ``reports`` has a row, also without findings or clusters.
+    """
+    names = findings.sparkSession.createDataFrame([(r,) for r in reports], "report STRING")
+    found = F.coalesce(F.size("findings") > 0, F.lit(False))
+    return findings.unionByName(names, allowMissingColumns=True).groupBy("report").agg(
+        F.count_if(found).alias("clusters"),
+        F.coalesce(F.sum(F.when(found, F.size("findings"))), F.lit(0)).cast("long").alias("findings"),
+        F.count_if(found & F.col("uses_feature")).alias("feature_clusters"),
+        F.avg(F.when(found, F.col("capped_savings"))).alias("avg_capped_savings"),
     )
 
 
@@ -151,7 +166,7 @@ def segment_counts(segments: DataFrame) -> DataFrame:
     return segments.groupBy("source", "segment_type", "segment").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def all_views(findings: DataFrame) -> DataFrame:
+def all_views(findings: DataFrame, reports: tuple[str, ...]) -> DataFrame:
     """Severity counts, totals, facets and ranks of reports in one long table.
 
     ``view`` is severity_counts, totals, facets or rank; ``cluster_id`` is null in the fleet-wide ones.
@@ -165,6 +180,36 @@ def all_views(findings: DataFrame) -> DataFrame:
     facets = finding_facets(findings).select("report", F.lit("facets").alias("view"), nobody, F.concat_ws(":", "facet", "value").alias("name"),
                                              F.col("findings").cast("double").alias("value"))
     return (long(report_severity_counts(findings), "severity_counts", F.col("cluster_id"), ["high_count", "medium_count", "findings"])
-            .unionByName(long(report_totals(findings), "totals", nobody, ["clusters", "findings", "feature_clusters", "avg_capped_savings"]))
+            .unionByName(long(report_totals(findings, reports), "totals", nobody, ["clusters", "findings", "feature_clusters", "avg_capped_savings"]))
             .unionByName(facets)
             .unionByName(long(rank_report(findings), "rank", F.col("cluster_id"), ["rank", "sort_value"])))
+
+
+def worker_category() -> Column:
+    """The worker category that a cluster's ``node_type_id`` belongs to by its name."""
+    def fits(fragments: str) -> str:
+        return "(" + " OR ".join(f"contains(lower(node_type_id), '{f.lower()}')" for f in fragments.split()) + ")"
+
+    by_cloud = {cloud: "CASE " + " ".join(f"WHEN {fits(f)} THEN '{name}'" for name, f in categories.items()) + " END" for cloud, categories in WORKER_CATEGORIES.items()}
+    return F.expr(f"coalesce(CASE {C.CLOUD_SQL} WHEN 'azure' THEN {by_cloud['azure']} WHEN 'gcp' THEN {by_cloud['gcp']} ELSE {by_cloud['aws']} END, 'unknown')")
+
+
+def advice_breakdown(clusters: DataFrame, segments: DataFrame) -> DataFrame:
+    """Clusters by worker category, and job-compute recommendations by target and reason segment."""
+    facets = segments.select(F.inline(F.array(*(F.struct(F.lit(name).alias("facet"), F.col(f"{name}_segment").alias("value")) for name in ("target", "reason")))))
+    categories = clusters.select(F.lit("worker_category").alias("facet"), worker_category().alias("value"))
+    return facets.where("value IS NOT NULL").unionByName(categories).groupBy("facet", "value").agg(F.count("*").alias("rows"))
+
+
+def spot_details(clusters: DataFrame) -> DataFrame:
+    """How each cluster buys its machines, beside its cost findings. Only its own cloud's attributes count."""
+    def of(cloud: str, value: str) -> str:
+        return f"CASE WHEN _cloud = '{cloud}' THEN {value} END"
+
+    spot = (f"coalesce(CASE _cloud WHEN 'aws' THEN aws_attributes.availability IN {R.SPOT_AWS} WHEN 'azure' THEN azure_attributes.availability IN {R.SPOT_AZURE} "
+            "WHEN 'gcp' THEN gcp_attributes.use_preemptible_executors END, false)")
+    return R.prepare(clusters).withColumn("_findings", F.expr(R.rule_array_sql(R.cost_rules()))).select(
+        "cluster_id", F.col("_cloud").alias("cloud"), F.expr(spot).alias("uses_spot"), F.expr(of("aws", "aws_attributes.spot_bid_price_percent")).alias("spot_bid_price"),
+        F.expr(f"coalesce({of('aws', 'aws_attributes.first_on_demand')}, {of('azure', 'azure_attributes.first_on_demand')})").alias("first_on_demand"),
+        F.expr(of("aws", "aws_attributes.zone_id")).alias("availability_zone"), F.expr(of("aws", "aws_attributes.ebs_volume_type")).alias("ebs_volume_type"),
+        F.size("_findings").cast("long").alias("findings"), F.expr(R.capped_sql("_findings", "savings_percent", "90", "0")).cast("int").alias("capped_savings"))

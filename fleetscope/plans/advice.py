@@ -10,7 +10,7 @@ from fleetscope.operators import reports as RP
 from fleetscope.operators import rules as R
 from fleetscope.plans._common import prepare, selected
 from fleetscope.settings import DEFAULT, Settings
-from fleetscope.sources.tables import read_clusters
+from fleetscope.sources.tables import read_clusters, read_table
 
 
 def _clusters(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
@@ -173,7 +173,7 @@ def segment_counts(spark: SparkSession, tables_dir: str, cluster_ids=(),
 def node_type_report_views(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
     """The node type report's severity counts, totals, facets and ranking as (view, cluster, name, value) rows."""
     prepare(spark)
-    return RP.all_views(node_types.node_type_findings(_clusters(spark, tables_dir, cluster_ids)))
+    return RP.all_views(node_types.node_type_findings(_clusters(spark, tables_dir, cluster_ids)), ("node_types",))
 
 
 def recommended_settings(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
@@ -186,3 +186,28 @@ def job_advice_segments(spark: SparkSession, tables_dir: str, cluster_ids=()) ->
     """Every job-compute recommendation with its target and reason segments."""
     prepare(spark)
     return recommendations.job_advice_segments(_clusters(spark, tables_dir, cluster_ids))
+
+
+def recommended_cost_settings(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
+    """Every finding of the cost report as the setting to change, its present and its recommended value."""
+    prepare(spark)
+    return recommendations.recommended_settings(_clusters(spark, tables_dir, cluster_ids), R.cost_rules())
+
+
+def spot_details(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
+    """Spot use, bid price, on-demand nodes, zone and volume type of every cluster, beside its cost findings."""
+    prepare(spark)
+    return RP.spot_details(_clusters(spark, tables_dir, cluster_ids))
+
+
+def advice_breakdown(spark: SparkSession, tables_dir: str, cluster_ids=()) -> DataFrame:
+    """Clusters by worker category and job-compute recommendations by target and reason."""
+    prepare(spark)
+    clusters = _clusters(spark, tables_dir, cluster_ids)
+    return RP.advice_breakdown(clusters, recommendations.job_advice_segments(clusters))
+
+
+def auto_stop_plan(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
+    """Which running clusters to stop because none of their nodes has been busy for half an hour."""
+    as_of = prepare(spark, as_of)
+    return A.auto_stop_plan(read_clusters(spark, tables_dir), read_table(spark, tables_dir, "activity_metrics"), as_of, settings)

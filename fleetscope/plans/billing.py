@@ -69,3 +69,9 @@ def weekly_cost_growth(spark: SparkSession, tables_dir: str, settings: Settings
     """Week-over-week DBU growth per cluster over the whole billing history."""
     prepare(spark)
     return B.weekly_cost_growth(read_usage(spark, tables_dir))
+
+
+def budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each team's DBU of a month passed that of the month before."""
+    prepare(spark)
+    return B.budget_alerts(read_usage(spark, tables_dir), read_clusters(spark, tables_dir))

@@ -9,10 +9,11 @@ from fleetscope.operators import events as E
 from fleetscope.operators import inventory as I
 from fleetscope.operators import policies as P
 from fleetscope.operators import utilization as U
+from fleetscope.operators import workspaces
 from fleetscope.plans._common import only, prepare
 from fleetscope.session import work_dir
 from fleetscope.settings import DEFAULT, Settings
-from fleetscope.sources.tables import (read_clusters, read_events, read_metrics, read_policies, read_usage,
+from fleetscope.sources.tables import (read_clusters, read_events, read_metrics, read_policies, read_table, read_usage,
                                        read_utilization)
 
 
@@ -154,3 +155,21 @@ def collect_utilization(spark: SparkSession, tables_dir: str, path: str | None =
     out = path or work_dir(spark, "utilization")
     U.collected_utilization(read_metrics(spark, tables_dir), read_usage(spark, tables_dir)).write.partitionBy("metric_date").parquet(out)
     return spark.read.schema(U.COLLECTED_SCHEMA).parquet(out).select(*U.COLLECTED_COLUMNS)
+
+
+def workspace_inventory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current clusters of every workspace from its listing pages; failing workspaces are marked."""
+    prepare(spark)
+    return workspaces.workspace_inventory(read_table(spark, tables_dir, "workspace_listings"))
+
+
+def failed_workspaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workspaces whose newest listing failed, with the reason and the time of the last good one."""
+    prepare(spark)
+    return workspaces.failed_workspaces(read_table(spark, tables_dir, "workspace_listings"))
+
+
+def cluster_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which configuration every listed cluster had from when to when."""
+    prepare(spark)
+    return workspaces.cluster_history(read_table(spark, tables_dir, "workspace_listings"))

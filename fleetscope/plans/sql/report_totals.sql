@@ -14,8 +14,8 @@ WITH f AS (
     autoscale IS NOT NULL AS auto
   FROM clusters
 )
-SELECT report, COUNT(*) AS clusters, CAST(SUM(n) AS BIGINT) AS findings,
+SELECT report, COUNT(cluster_id) AS clusters, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS findings,
   COUNT(*) FILTER (WHERE CASE report WHEN 'spark_config' THEN photon WHEN 'cost' THEN spot ELSE auto END)
     AS feature_clusters,
   AVG(capped) AS avg_capped_savings
-FROM per JOIN feat USING (cluster_id) GROUP BY 1
+FROM (VALUES ('spark_config'), ('cost'), ('autoscaling')) AS r(report) LEFT JOIN per USING (report) LEFT JOIN feat USING (cluster_id) GROUP BY 1

@@ -113,6 +113,10 @@ INCIDENT_METRICS = (
     "network_errors BIGINT, network_drops BIGINT, paging_out BIGINT"
 )
 
+WORKSPACE_LISTINGS = "workspace_url STRING, workspace_name STRING, polled_at TIMESTAMP, page INT, attempt INT, status INT, body STRING"
+
+ACTIVITY_METRICS = "cluster_id STRING, instance_id STRING, is_driver BOOLEAN, ts TIMESTAMP, cpu_user_percent DOUBLE, cpu_system_percent DOUBLE"
+
 TABLES = {
     "clusters": CLUSTERS,
     "policies": POLICIES,
@@ -125,4 +129,6 @@ TABLES = {
     "driver_metrics": DRIVER_METRICS,
     "driver_terminations": DRIVER_TERMINATIONS,
     "incident_metrics": INCIDENT_METRICS,
+    "workspace_listings": WORKSPACE_LISTINGS,
+    "activity_metrics": ACTIVITY_METRICS,
 }

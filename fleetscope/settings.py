@@ -33,6 +33,7 @@ class Settings:
     events_limit: int = 50
     # advice
     idle_minutes: int = 30
+    busy_cpu: float = 10.0
     oversized_min_workers: int = 10
     efficiency_oversized: float = 30.0
     efficiency_underutilized: float = 50.0

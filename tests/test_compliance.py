@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from fleetscope.operators import compliance, node_types, policies, recommendations, reports, utilization
+from fleetscope.operators import compliance, node_types, policies, recommendations, reports, rules, utilization
 from tests.factories import cluster, clusters, frame
 
 
@@ -42,11 +42,30 @@ def test_recommended_settings(spark):
     assert advised(num_workers=2, spark_conf=memory) == {("R7.8", "spark.driver.memory"): ("2g", "16G"), ("R7.5", "spark.sql.shuffle.partitions"): (" 5 ", "200")}
 
 
+def test_recommended_cost_settings(spark):
+    def advised(**kw):
+        return {(r.rule_id, r.setting): (r.current_value, r.recommended_value)
+                for r in recommendations.recommended_settings(clusters(spark, cluster(**kw)), rules.cost_rules()).collect()}
+
+    aws = {"availability": "ON_DEMAND", "first_on_demand": None, "ebs_volume_type": "GENERAL_PURPOSE_SSD"}
+    assert advised(aws_attributes=aws) == {("R8.1", "aws_attributes.availability"): ("ON_DEMAND", "SPOT_WITH_FALLBACK"), ("R8.1", "aws_attributes.first_on_demand"): (None, "1"),
+                                          ("R8.9", "autoscale"): (None, "1-4")}
+    assert advised(num_workers=2, gcp_attributes={"use_preemptible_executors": False}) == {("R8.5", "gcp_attributes.use_preemptible_executors"): ("false", "true")}
+    assert advised(num_workers=1, node_type_id="p3.16xlarge") == {("R8.6", "node_type_id"): ("p3.16xlarge", "r5, r6i, c5, c6i"), ("R8.7", "node_type_id"): ("p3.16xlarge", "4xlarge, 8xlarge")}
+
+
+def test_every_report_has_totals_and_every_recommendation_its_target(spark):
+    none = reports.report_totals(reports.report_findings(clusters(spark))).collect()
+    assert sorted(tuple(r) for r in none) == [("autoscaling", 0, 0, 0, None), ("cost", 0, 0, 0, None), ("spark_config", 0, 0, 0, None)]
+    always_on = recommendations.job_advice_segments(clusters(spark, cluster(autotermination_minutes=0))).collect()
+    assert [(r.kind, r.target_cluster_id) for r in always_on] == [("always_on", "0412-093000-orders01")]
+
+
 def test_node_type_views_agree_with_the_report(spark):
     aws = {"aws_attributes": {"availability": "ON_DEMAND"}}
     fleet = clusters(spark, cluster(cluster_id="a", node_type_id="i3.xlarge", driver_node_type_id="i3.8xlarge", **aws),
                      cluster(cluster_id="b", node_type_id="g5.xlarge", driver_node_type_id=None, list_pos=2, **aws), cluster(cluster_id="c", list_pos=3, **aws))
-    views = {(r["view"], r.cluster_id, r.name): r.value for r in reports.all_views(node_types.node_type_findings(fleet)).collect()}
+    views = {(r["view"], r.cluster_id, r.name): r.value for r in reports.all_views(node_types.node_type_findings(fleet), ("node_types",)).collect()}
     assert views["totals", None, "clusters"] == 2 and views["totals", None, "findings"] == node_types.node_type_report(fleet).count() == 3
     assert views["totals", None, "feature_clusters"] == 1
     assert views["rank", "b", "rank"] == 1 and views["rank", "a", "rank"] == 2
