@@ -98,20 +98,23 @@ def metrics_history(metrics: DataFrame, as_of, minutes: int | None = None, setti
     return _top_rows(rows, limit, descending_ts=False)
 
 
-def latest_per_node(metrics: DataFrame, as_of, minutes: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """The newest row of each (cluster, instance) in the last ``minutes`` minutes.
+def newest_rows(rows: DataFrame, keys: list, *others: Column) -> DataFrame:
+    """The newest row of each group by ``keys`` (cluster and instance among them), with further aggregates.
 
     Ties on ``ts`` go to the row first in ascending order of the other columns
     (nulls first): ``min_by`` over the key (-ts, other columns) is a total order.
     """
-    minutes = settings.recent_minutes if minutes is None else minutes
-    rows = time_window(metrics, as_of, minutes * 60)
     key = F.struct(F.lit(0) - F.unix_micros("ts"), *[F.col(c) for c in REST_COLUMNS])
     carried = [c for c in METRIC_COLUMNS if c not in ("cluster_id", "instance_id")]
-    picked = rows.groupBy("cluster_id", "instance_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in carried]), key).alias("r"))
-    return picked.select("cluster_id", "instance_id", *[F.col("r").getField(c).alias(c) for c in carried]).select(
-        *METRIC_COLUMNS)
+    picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in carried]), key).alias("r"), *others)
+    return picked.select("*", *[F.col("r").getField(c).alias(c) for c in carried]).drop("r")
+
+
+def latest_per_node(metrics: DataFrame, as_of, minutes: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """The newest row of each (cluster, instance) in the last ``minutes`` minutes."""
+    minutes = settings.recent_minutes if minutes is None else minutes
+    rows = time_window(metrics, as_of, minutes * 60)
+    return newest_rows(rows, ["cluster_id", "instance_id"]).select(*METRIC_COLUMNS)
 
 
 def threshold_alerts(latest: DataFrame, cpu: float | None = None, mem: float | None = None,

@@ -150,10 +150,14 @@ def policy_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_utilization(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Compute each cluster's daily efficiency, store it as a table partitioned by day and return its rows."""
+    """Compute each cluster's daily efficiency, store it as a table partitioned by day and return its rows.
+
+    Days that the table at ``path`` has already are replaced, others stay.
+    """
     prepare(spark)
     out = path or work_dir(spark, "utilization")
-    U.collected_utilization(read_metrics(spark, tables_dir), read_usage(spark, tables_dir)).write.partitionBy("metric_date").parquet(out)
+    U.collected_utilization(read_metrics(spark, tables_dir), read_usage(spark, tables_dir)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(out)
     return spark.read.schema(U.COLLECTED_SCHEMA).parquet(out).select(*U.COLLECTED_COLUMNS)
 
 

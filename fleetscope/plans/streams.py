@@ -10,6 +10,7 @@ once everything available has been processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.functions.instants import fixed_as_of
@@ -50,9 +51,14 @@ def stream_minute_rollup(spark: SparkSession, tables_dir: str, as_of=None, root:
     prepare(spark)
     as_of = fixed_as_of(spark, as_of)
     out = root or work_dir(spark, "minute-rollup")
-    q = rollup.start_minute_rollup(table_stream(spark, tables_dir, "node_metrics"), out, f"{out}_checkpoint", as_of,
-                                   trigger_seconds, available_now=not continuous)
-    drain(q)
+
+    def run() -> None:
+        drain(rollup.start_minute_rollup(table_stream(spark, tables_dir, "node_metrics"), out, f"{out}_checkpoint", as_of,
+                                         trigger_seconds, available_now=not continuous))
+
+    run()
+    rollup.tick(spark, out, read_metrics(spark, tables_dir).agg(F.max("ts")).first()[0])
+    run()  # nothing more will arrive, so the minutes that are still open close
     return rollup.read_rollup(spark, out)
 
 

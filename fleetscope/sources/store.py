@@ -1,66 +1,50 @@
-"""The node metrics table: date-partitioned Parquet with idempotent appends and atomic rewrites.
+"""The node metrics table: Parquet by day, with idempotent appends and atomic replacement of days.
 
 Layout under a table root::
 
-    <root>/_versions/<NNNNNNNNNN>/part-*      one committed marker per version
-    <root>/v<NNNNNNNNNN>/metric_date=.../batch_id=.../part-*.parquet
-
-* **Append** writes one batch into the current version with dynamic partition
-  overwrite on (``metric_date``, ``batch_id``). Re-running a batch with the
-  same id replaces exactly the files that batch wrote, so a retried or
-  replayed batch never duplicates rows.
-* **Rewrite** (retention, compaction) writes the new content into a new
-  version folder and then commits a marker for it. Readers always open the
-  highest committed version, so the switch is atomic and an interrupted
-  rewrite leaves the old version in force. Batches appended during a rewrite are
-  carried over, by the rewrite or by their writer. Old versions are left in place for
-  a separate clean-up step; nothing here deletes a folder it did not create.
+    <root>/data/metric_date=<day>/version=<v>/batch_id=<batch>/part-*.parquet
+    <root>/_versions/<n>/part-*      which version of each replaced day is in force
+
+* **Append** writes one batch into the version in force of its days, with dynamic partition
+  overwrite. Re-running a batch with the same id replaces exactly the files that it wrote.
+* **Replacement** (retention, compaction) writes new versions of single days and puts them in force
+  with one commit; other days are neither read nor written. An interrupted replacement leaves
+  the old versions in force. Batches appended meanwhile are carried over, by the replacement
+  or by their writer. Old versions stay for a separate clean-up (``stale_versions``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.sources.files import complete_folders, file_system, path_exists
 
-MARKERS = "_versions"
-PARTITIONS = ["metric_date", "batch_id"]
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return [int(name) for name in complete_folders(spark, f"{root.rstrip('/')}/{MARKERS}") if name.isdigit()]
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a date
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:010d}"
+def _data(root: str) -> str:
+    return f"{root.rstrip('/')}/data"
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    versions = _committed_versions(spark, root)
-    return versions[-1] if versions else None
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}/_versions"
 
 
-def _batches(spark: SparkSession, root: str, version: int) -> set[str]:
-    """The batch folders of a version, as ``metric_date=.../batch_id=...``."""
-    fs, p = file_system(spark, _version_path(root, version))
-    if not fs.exists(p):
-        return set()
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "metric_date=*/batch_id=*"))
-    return {f"{s.getPath().getParent().getName()}/{s.getPath().getName()}" for s in found}
+def day_versions(spark: SparkSession, root: str) -> dict[str, int]:
+    """The version in force of every day that was ever replaced; other days have version 0."""
+    done = complete_folders(spark, _commits(root))
+    return dict((day, int(v)) for day, v in spark.read.csv(f"{_commits(root)}/{done[-1]}", schema="day STRING, version LONG").collect()) if done else {}
 
 
-def _commit(spark: SparkSession, root: str, version: int, taken_over: set[str] = frozenset()) -> None:
-    """Publish ``version``: its marker appears only when the marker write job commits.
-
-    The marker lists the batch folders of the version before whose rows it holds.
-    """
-    marker = f"{root.rstrip('/')}/{MARKERS}/{version:010d}"
-    spark.createDataFrame([(b,) for b in sorted(taken_over)] or [("",)], "batch STRING").coalesce(1).write.mode(
-        "errorifexists").text(marker)
+def _in_force(versions: dict[str, int]) -> Column:
+    day = F.coalesce(F.col("metric_date").cast("string"), F.lit(NO_DAY))
+    listed = F.create_map(*(F.lit(x) for item in versions.items() for x in item)) if versions else None
+    return F.lit(0).cast("long") if listed is None else F.coalesce(F.try_element_at(listed, day), F.lit(0)).cast("long")
 
 
 def table_schema(with_payload: bool = True) -> str:
@@ -69,104 +53,84 @@ def table_schema(with_payload: bool = True) -> str:
 
 
 def read_store(spark: SparkSession, root: str, with_payload: bool = True) -> DataFrame:
-    """The current version of the table (empty, typed, when nothing is committed yet)."""
-    version = current_version(spark, root)
+    """The table's rows (empty, typed, when nothing was written yet)."""
     ddl = table_schema(with_payload)
-    if version is None:
-        return spark.createDataFrame([], ddl)
-    path = _version_path(root, version)
-    if not path_exists(spark, path):
+    if not path_exists(spark, _data(root)):
         return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(path)
+    return spark.read.schema(f"{ddl}, version LONG").parquet(_data(root)).where(F.col("version") == _in_force(day_versions(spark, root))).drop("version")
 
 
-def ensure_table(spark: SparkSession, root: str) -> int:
-    """Create the table (version 0) if absent; return the current version."""
-    version = current_version(spark, root)
-    if version is None:
-        version = 0
-        _commit(spark, root, version)
-    return version
+def _write(rows: DataFrame, root: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric_date", "version", "batch_id").parquet(_data(root)))
 
 
 def append_batch(rows: DataFrame, root: str, batch_id: str) -> None:
     """Append one batch, idempotently: a re-run of ``batch_id`` replaces its own files only.
 
     ``source_batch`` keeps the batch's name when a compaction merges its files with others.
-    When a rewrite publishes a new version meanwhile without having seen this batch,
-    the batch is appended to that version too.
+    Days that were replaced meanwhile without having seen this batch get its rows again.
     """
     spark = rows.sparkSession
-    version = ensure_table(spark, root)
     out = rows.withColumns({"batch_id": F.lit(batch_id), "source_batch": F.lit(batch_id)})
-    while True:
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(_version_path(root, version)))
-        newest = current_version(spark, root)
-        if newest == version:
-            return
-        mine = {b for b in _batches(spark, root, version) if b.endswith(f"/batch_id={batch_id}")}
-        taken_over = {r.value for r in spark.read.text(f"{root.rstrip('/')}/{MARKERS}/{version + 1:010d}").collect()}
-        if mine <= taken_over:
-            return
-        version = newest
-
-
-def rewrite(spark: SparkSession, root: str, change: Callable[[DataFrame], DataFrame], sort_within: list[str] | None = None,
-            rows_per_file: int | None = None, partitions: int | None = None) -> int:
-    """Write ``change(rows)`` as a new version and publish it atomically; return the new version.
-
-    The change is applied to the batches present at the start. Batches that others append
-    while it runs are carried over as they are before the new version is published.
-
-    With ``sort_within`` the rows are range-partitioned on (date, batch, sort keys), so a busy
-    day is spread over many tasks, and each file holds rows sorted by the keys, which
-    tightens Parquet min/max statistics for skipping.
+    before = day_versions(spark, root)
+    _write(out.withColumn("version", _in_force(before)), root)
+    while (now := day_versions(spark, root)) != before:
+        seen = read_store(spark, root).where(F.col("source_batch") == batch_id).select(F.col("metric_date").alias("seen")).distinct()
+        out = out.where(_in_force(before) != _in_force(now)).join(seen, F.col("metric_date").eqNullSafe(F.col("seen")), "left_anti")
+        _write(out.withColumn("version", _in_force(now)), root)
+        before = now
+
+
+def days(spark: SparkSession, root: str) -> dict[str, dict[str, int]]:
+    """Per day (as in its folder name) the number of files of each batch in force."""
+    fs, p = file_system(spark, _data(root))
+    versions, found = day_versions(spark, root), {}
+    for day in fs.listStatus(p) if fs.exists(p) else []:
+        name = day.getPath().getName().partition("=")[2]
+        if day.isDirectory() and name:
+            _, current = file_system(spark, f"{_data(root)}/metric_date={name}/version={versions.get(name, 0)}")
+            batches = fs.listStatus(current) if fs.exists(current) else []
+            found[name] = {b.getPath().getName().partition("=")[2]: fs.getContentSummary(b.getPath()).getFileCount() for b in batches}
+    return found
+
+
+def replace_days(spark: SparkSession, root: str, change: dict[str, Callable[[DataFrame], DataFrame] | None], arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Replace the rows of each day in ``change`` by what its function makes of them (None: by nothing).
+
+    Days with the same function are read and written together, dealt out and sorted by ``arrange``. All
+    days switch to their new version at once.
     """
-    current = ensure_table(spark, root)
-    new, old_path = current + 1, _version_path(root, current)
-
-    def read(batches: set[str]) -> DataFrame:
-        reader = spark.read.schema(table_schema()).option("basePath", old_path)
-        return reader.parquet(*(f"{old_path}/{b}" for b in sorted(batches))) if batches else spark.createDataFrame([], table_schema())
-
-    done = _batches(spark, root, current)
-    out = change(read(done))
-    if sort_within:
-        keys = [*PARTITIONS, *sort_within]
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    writer = out.write.mode("errorifexists").partitionBy(*PARTITIONS)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(_version_path(root, new))
-    while late := _batches(spark, root, current) - done:
-        read(late).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(_version_path(root, new))
-        done |= late
-    _commit(spark, root, new, done)
-    return new
+    versions, new = day_versions(spark, root), time.time_ns() // 1_000_000
+
+    def read(folders: Iterable[str]) -> DataFrame:
+        reader = spark.read.schema(f"{table_schema()}, version LONG").option("basePath", _data(root))
+        return reader.parquet(*(f"{_data(root)}/{f}" for f in folders)).withColumn("version", F.lit(new))
+
+    def batches() -> dict[str, set[str]]:
+        held = days(spark, root)
+        return {day: {f"metric_date={day}/version={versions.get(day, 0)}/batch_id={b}" for b in held.get(day, ())} for day, fn in change.items() if fn}
+
+    done = batches()
+    for fn in {fn for fn in change.values() if fn}:
+        if folders := sorted(f for day, some in done.items() if change[day] is fn for f in some):
+            _write(arrange(fn(read(folders))), root)
+    while late := {f for day, folders in batches().items() for f in folders - done[day]}:
+        _write(read(sorted(late)), root)
+        done = {day: folders | {f for f in late if f.startswith(f"metric_date={day}/")} for day, folders in done.items()}
+    number = len(complete_folders(spark, _commits(root))) + 1
+    lines = spark.createDataFrame(list((versions | dict.fromkeys(change, new)).items()), "day STRING, version LONG")
+    lines.coalesce(1).write.mode("errorifexists").csv(f"{_commits(root)}/{number:010d}")
 
 
 def file_count(spark: SparkSession, root: str) -> int:
-    """Number of data files in the current version."""
-    version = current_version(spark, root)
-    if version is None:
-        return 0
-    fs, p = file_system(spark, _version_path(root, version))
-    if not fs.exists(p):
-        return 0
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        if it.next().getPath().getName().endswith(".parquet"):
-            n += 1
-    return n
+    """Number of data files in force."""
+    return sum(n for batches in days(spark, root).values() for n in batches.values())
 
 
 def stale_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folders of versions older than the current one, for an operator's clean-up.
-
-    Rewrites never delete the version they replace (readers may still be
-    scanning it); once no reader needs them these folders can be removed.
-    """
-    versions = _committed_versions(spark, root)
-    return [_version_path(root, v) for v in versions[:-1] if path_exists(spark, _version_path(root, v))]
+    """Folders of replaced versions, for an operator's clean-up once no reader needs them."""
+    fs, p = file_system(spark, f"{_data(root)}/metric_date=*/version=*")
+    versions = day_versions(spark, root)
+    found = [str(s.getPath().toString()) for s in fs.globStatus(p) or []]
+    parts = {f: [x.partition("=")[2] for x in f.split("/")[-2:]] for f in found}
+    return sorted(f for f, (day, version) in parts.items() if int(version) != versions.get(day, 0))

@@ -1,13 +1,17 @@
-"""Table upkeep for the node metrics store: retention and compaction, each an atomic rewrite."""
+"""Table upkeep for the node metrics store: retention and compaction, day by day."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.instants import to_utc, ts_minus
 from fleetscope.sources import store
 
+COMPACTED = "compacted"  # the batch that holds a day's compacted rows
+
 
 def write_node_metrics(rows: DataFrame, root: str, batch_id: str) -> None:
     """Append wide node rows to the node metrics table at ``root``, creating it if absent.
@@ -30,41 +34,39 @@ def import_rows(rows: DataFrame, root: str, batch_id: str = "import") -> None:
 
 
 def apply_retention(spark: SparkSession, root: str, as_of, days: int = 7) -> DataFrame:
-    """Rewrite the store without rows older than ``days`` days; return removed and kept counts.
+    """Drop the rows older than ``days`` days from the store; return removed and kept counts.
 
-    Rows before the cutoff's date are skipped by partition pruning; the
-    boundary day is filtered row by row. Kept rows are copied unchanged into a
-    new version, which is then published atomically. Rows without a time never
-    expire. The counts are read from the version that was replaced, so removed and
-    kept rows together are all its rows.
+    Days before the cutoff's day are dropped whole, and only the cutoff's day is rewritten; younger days are
+    neither read nor written, their rows are counted from the file footers. Rows without a
+    time never expire.
     """
-    before = store.current_version(spark, root)
-    old = store.read_store(spark, root)
-    cutoff = ts_minus(as_of, days * 86400)
-    cutoff_date = (to_utc(as_of).date()).fromordinal(to_utc(as_of).date().toordinal() - days)
+    old, cutoff = store.read_store(spark, root), ts_minus(as_of, days * 86400)
+    cutoff_day = (to_utc(as_of) - dt.timedelta(days=days)).date()
     expired = F.coalesce(F.col("ts") < cutoff, F.lit(False))
-    store.rewrite(spark, root, lambda rows: rows.where((F.col("metric_date").isNull() | (F.col("metric_date") >= F.lit(cutoff_date))) & ~expired))
-    counted = old if before is not None else store.read_store(spark, root)
-    return counted.agg(
-        F.count_if(expired).alias("rows_removed"),
-        F.count_if(~expired).alias("rows_kept"),
-    )
-
-
-def compact(spark: SparkSession, root: str, target_rows_per_file: int = 5_000_000,
-            partitions: int | None = None) -> int:
-    """Rewrite the store into fewer, larger files sorted by cluster and time; return the new version.
-
-    Rows keep every value; only their files and order change. Each day becomes
-    one partition folder (a single compacted batch). The rows are
-    range-partitioned on (day, cluster, time) into about one task per
-    ``target_rows_per_file`` rows (a count the Parquet footers answer), so a
-    busy day is written by many tasks and a small table by one.
+    gone = {day: None for day in store.days(spark, root) if day < cutoff_day.isoformat()}
+    store.replace_days(spark, root, gone | {cutoff_day.isoformat(): lambda rows: rows.where(~expired)})
+    day = F.coalesce("metric_date", F.lit(dt.date(9999, 12, 31)))
+    split = old.where(day == cutoff_day).groupBy(expired.alias("expired")).agg(F.count("*").alias("n"))
+    whole = old.where(day != cutoff_day).groupBy((day < cutoff_day).alias("expired")).agg(F.count("*").alias("n"))
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+    return split.unionByName(whole).agg(total(F.col("expired")).alias("rows_removed"), total(~F.col("expired")).alias("rows_kept"))
+
+
+def compact(spark: SparkSession, root: str, target_rows_per_file: int = 5_000_000, loose_files: int = 10) -> list[str]:
+    """Rewrite badly packed days into fewer, larger files sorted by cluster and time; return these days.
+
+    A day is left alone once it was compacted, until more than ``loose_files`` files have come since.
+    Rows keep every value; only their files and order change. They are range-partitioned on (day,
+    cluster, time) into about one task per ``target_rows_per_file`` rows, a count that the file footers
+    answer, so a busy day is written by many tasks.
     """
-    current = store.read_store(spark, root)
-    if partitions is None:
-        rows = current.count()
-        partitions = max(1, -(-rows // target_rows_per_file))
-    new_version = (store.current_version(spark, root) or 0) + 1
-    return store.rewrite(spark, root, lambda rows: rows.withColumn("batch_id", F.lit(f"compacted-{new_version:010d}")), sort_within=["cluster_id", "ts"],
-                         rows_per_file=target_rows_per_file, partitions=partitions)
+    packed = lambda batches: COMPACTED in batches and sum(n for b, n in batches.items() if b != COMPACTED) <= loose_files
+    chosen = sorted(day for day, batches in store.days(spark, root).items() if batches and not packed(batches))
+    keys = ["metric_date", "cluster_id", "ts"]
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(max(1, -(-rows.count() // target_rows_per_file)), *keys).sortWithinPartitions("metric_date", "version", "batch_id", *keys[1:])
+
+    if chosen:
+        store.replace_days(spark, root, dict.fromkeys(chosen, lambda rows: rows.withColumn("batch_id", F.lit(COMPACTED))), arrange)
+    return chosen

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schemas
@@ -67,9 +68,6 @@ class EpochFolders:
     def path(self, epoch: int) -> str:
         return f"{self.root}/epoch={epoch}"
 
-    def previous(self, spark: SparkSession, epoch: int) -> int | None:
-        return max((e for e in epochs(spark, self.root) if e < epoch), default=None)
-
     def write(self, rows: DataFrame, epoch: int) -> None:
         rows.write.mode("overwrite").parquet(self.path(epoch))
         if epoch not in self.written:
@@ -80,3 +78,40 @@ class EpochFolders:
             fs, p = file_system(spark, self.path(old))
             fs.delete(p, True)
             self.written.remove(old)
+
+
+class MinuteFolders:
+    """A table of recent rows by minute and micro-batch, ``minute=<minutes since 1970>/batch=<epoch>``.
+
+    Rows carry the ``minute`` that they belong to. A micro-batch writes only its own folders, and again
+    the same ones when it is replayed. What has left the window is not read, and is removed if this run wrote it.
+    """
+
+    def __init__(self, root: str, schema: str):
+        self.root, self.schema = root.rstrip("/"), f"{schema}, minute LONG, batch LONG"
+        self.written: set[str] = set()
+
+    def _folders(self, spark: SparkSession) -> list[tuple[int, str]]:
+        fs, p = file_system(spark, f"{self.root}/minute=*/batch=*")
+        paths = [s.getPath() for s in fs.globStatus(p) or []]
+        return sorted((int(path.getParent().getName().partition("=")[2]), str(path.toString())) for path in paths)
+
+    def newest(self, spark: SparkSession) -> int | None:
+        return max((minute for minute, _ in self._folders(spark)), default=None)
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        (rows.withColumn("batch", F.lit(epoch)).repartition("minute").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("minute", "batch").parquet(self.root))
+        self.written |= {path for _, path in self._folders(rows.sparkSession) if path.endswith(f"/batch={epoch}")}
+
+    def read(self, spark: SparkSession, since: int) -> DataFrame:
+        if not self._folders(spark):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.root).where(F.col("minute") >= since)
+
+    def evict(self, spark: SparkSession, before: int) -> None:
+        for minute, path in self._folders(spark):
+            if minute < before and path in self.written:
+                fs, p = file_system(spark, path)
+                fs.delete(p, True)
+                self.written.remove(path)

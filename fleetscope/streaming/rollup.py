@@ -1,84 +1,61 @@
-"""Per-cluster one-minute telemetry rollups maintained as rows arrive, late rows included.
+"""Per-cluster one-minute telemetry rollups as a stateful stream, late rows included.
 
-Each micro-batch is reduced to sums and counts per cluster and minute, which can be
-added up later (``partial/``). Rows may be up to two hours late: once the newest row seen is
-two hours past a minute, the minute is final and published, once (``final/``). Readers
-get the published minutes and, added up on the fly, those that are still open.
+Spark keeps the open minutes as state. Rows may be up to two hours late: once the newest row seen
+is two hours past a minute, the minute is final, leaves the state and is appended to the table of
+minutes, once. So that the last minutes of a quiet fleet are closed too, the stream also
+reads a clock: a folder of instants up to which all telemetry has arrived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.functions.instants import ts_minus
-from fleetscope.operators.telemetry import COUNTERS, GAUGES
-from fleetscope.streaming.common import EpochFolders, epochs, trigger_spec
+from fleetscope.functions.instants import ts_lit, ts_minus
+from fleetscope.operators.telemetry import COUNTERS, GAUGES, rollup_aggregates
+from fleetscope.sources.files import path_exists
+from fleetscope.streaming.common import trigger_spec
 
-KEY = ["cluster_id", "minute"]
-PARTIAL_SCHEMA = ("cluster_id STRING, minute TIMESTAMP, " + ", ".join(f"total_{g} DOUBLE, count_{g} BIGINT" for g in GAUGES) + ", "
-                  + ", ".join(f"sum_{c} BIGINT" for c in COUNTERS) + ", samples BIGINT, newest TIMESTAMP")
 ROLLUP_SCHEMA = ("cluster_id STRING, minute TIMESTAMP, " + ", ".join(f"avg_{g} DOUBLE" for g in GAUGES) + ", "
                  + ", ".join(f"sum_{c} BIGINT" for c in COUNTERS) + ", samples BIGINT")
+LATE_HOURS = 2
 
 
-def partial_sums(rows: DataFrame) -> DataFrame:
-    """Sums and counts per cluster and minute that can be added up."""
-    gauges = [f for g in GAUGES for f in (F.sum(g).alias(f"total_{g}"), F.count(g).alias(f"count_{g}"))]
-    return rows.groupBy("cluster_id", F.date_trunc("minute", "ts").alias("minute")).agg(
-        *gauges, *(F.sum(c).cast("long").alias(f"sum_{c}") for c in COUNTERS), F.count("*").alias("samples"), F.max("ts").alias("newest"))
+def _clock(root: str) -> str:
+    return f"{root.rstrip('/')}/clock"
 
 
-def added_up(partials: DataFrame) -> DataFrame:
-    """The rollup of each minute from all its partial sums."""
-    means = [F.try_divide(F.sum(f"total_{g}"), F.sum(f"count_{g}")).alias(f"avg_{g}") for g in GAUGES]
-    return partials.groupBy(*KEY).agg(*means, *(F.sum(f"sum_{c}").alias(f"sum_{c}") for c in COUNTERS), F.sum("samples").alias("samples"))
+def _minutes(root: str) -> str:
+    return f"{root.rstrip('/')}/minutes"
 
 
-def _partials(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    folder = f"{root.rstrip('/')}/partial"
-    paths = [f"{folder}/epoch={e}" for e in epochs(spark, folder) if upto is None or e <= upto]
-    return spark.read.schema(PARTIAL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], PARTIAL_SCHEMA)
-
-
-def _final_before(partials: DataFrame, late_hours: int) -> Column:
-    """The minute before which no row is accepted any more; null before the first row."""
-    return partials.agg(F.date_trunc("minute", F.max("newest") - F.expr(f"INTERVAL {late_hours} HOURS"))).scalar()
+def tick(spark: SparkSession, root: str, arrived_until=None) -> None:
+    """Tell the stream that all rows up to ``arrived_until`` have arrived, which closes the minutes before it."""
+    instant = F.lit(None).cast("timestamp") if arrived_until is None else ts_lit(arrived_until) + F.expr(f"INTERVAL {LATE_HOURS * 60 + 1} MINUTES")
+    spark.range(1).select(instant.alias("ts")).where("ts IS NOT NULL").write.mode("append").parquet(_clock(root))
 
 
 def start_minute_rollup(rows: DataFrame, root: str, checkpoint: str, as_of=None, trigger_seconds: int = 30,
-                        available_now: bool = False, retention_days: int = 7, late_hours: int = 2) -> StreamingQuery:
+                        available_now: bool = False, retention_days: int = 7) -> StreamingQuery:
     """Rows more than ``retention_days`` before ``as_of`` (without it: before each batch's own time) are ignored."""
-    partial, final = (EpochFolders(f"{root.rstrip('/')}/{name}") for name in ("partial", "final"))
-
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        before = _final_before(_partials(spark, root, epoch - 1), late_hours)
-        minute = F.date_trunc("minute", "ts")
-        recent = batch.where(F.col("ts") >= ts_minus(as_of, retention_days * 86400))
-        partial.write(partial_sums(recent.where(before.isNull() | (minute >= before))), epoch)
-        everything = _partials(spark, root, epoch)
-        done = F.col("minute") < _final_before(everything, late_hours)
-        final.write(added_up(everything.where(done & (before.isNull() | (F.col("minute") >= before)))), epoch)
-
+    spark = rows.sparkSession
+    if not path_exists(spark, _clock(root)):
+        tick(spark, root)  # a stream needs its folder
+    oldest = F.current_timestamp() - F.expr(f"INTERVAL {retention_days} DAYS") if as_of is None else ts_minus(as_of, retention_days * 86400)
+    clock = spark.readStream.schema("ts TIMESTAMP").parquet(_clock(root))
+    minutes = (rows.where(F.col("ts") >= oldest).unionByName(clock, allowMissingColumns=True).withWatermark("ts", f"{LATE_HOURS} hours")
+               .groupBy("cluster_id", F.window("ts", "1 minute")).agg(*rollup_aggregates()))
     return (
-        rows.writeStream.foreachBatch(per_batch)
+        minutes.withColumn("minute", F.col("window.start")).drop("window").writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_spec(trigger_seconds, available_now))
-        .start()
+        .start(_minutes(root))
     )
 
 
-def read_final_minutes(spark: SparkSession, root: str) -> DataFrame:
-    """The published minutes, each of them once."""
-    folder = f"{root.rstrip('/')}/final"
-    paths = [f"{folder}/epoch={e}" for e in epochs(spark, folder)]
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ROLLUP_SCHEMA)
-
-
-def read_rollup(spark: SparkSession, root: str, late_hours: int = 2) -> DataFrame:
-    """Every minute seen: published ones, and open ones as they stand."""
-    partials = _partials(spark, root)
-    still_open = F.col("minute") >= _final_before(partials, late_hours)
-    return read_final_minutes(spark, root).unionByName(added_up(partials.where(still_open)))
+def read_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The final minutes, each of them once (the clock's own minutes have no cluster)."""
+    if not path_exists(spark, _minutes(root)):
+        return spark.createDataFrame([], ROLLUP_SCHEMA)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(_minutes(root)).where("cluster_id IS NOT NULL")

@@ -152,9 +152,9 @@ def test_compacted_files_are_sorted_by_cluster_and_time(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     upkeep.import_rows(read_metrics(spark, sf001).repartition(8), root)
     upkeep.compact(spark, root)
-    version = store.current_version(spark, root)
-    files = glob.glob(os.path.join(root, f"v{version:010d}", "*", "*", "*.parquet"))
-    assert files
+    versions = store.day_versions(spark, root)
+    files = [f for day, version in versions.items() for f in glob.glob(os.path.join(root, "data", f"metric_date={day}", f"version={version}", "*", "*.parquet"))]
+    assert len(files) >= len(store.days(spark, root)) > 1
     for f in files:
         t = pq.read_table(f, columns=["cluster_id", "ts"]).to_pylist()
         keys = [(r["cluster_id"], r["ts"]) for r in t]
@@ -200,6 +200,13 @@ def pa_concat(tables):
     return pa.concat_tables(tables)
 
 
+def _close_minutes(spark, src, root):
+    from pyspark.sql import functions as F
+    from fleetscope.streaming import rollup
+    rollup.tick(spark, root, spark.read.parquet(os.path.join(src, "node_metrics")).agg(F.max("ts")).first()[0])
+    common.drain(rollup.start_minute_rollup(common.table_stream(spark, src, "node_metrics"), root, root + "_ckpt", AS_OF, available_now=True))
+
+
 def test_minute_rollup_and_hot_window_count_late_rows_across_restarts(spark, sf001, tmp_path):
     from fleetscope.streaming import hot_window, rollup
     src = str(tmp_path / "landing")
@@ -211,6 +218,7 @@ def test_minute_rollup_and_hot_window_count_late_rows_across_restarts(spark, sf0
                                                 roll + "_ckpt", AS_OF, available_now=True))
         common.drain(hot_window.start_hot_window(common.table_stream(spark, src, "node_metrics"), hw, hw + "_ckpt",
                                                  available_now=True))
+    _close_minutes(spark, src, roll)
     sql = reference_sql("stream_minute_rollup")
     cols, expected = duck_rows(duck(sf001), sql)
     assert_same_rows(spark_rows(rollup.read_rollup(spark, roll).select(*cols)), expected, cols)
@@ -224,7 +232,31 @@ def test_rewrites_leave_old_versions_listed_for_clean_up(spark, sf0001, tmp_path
     assert store.stale_versions(spark, root) == []
     upkeep.compact(spark, root)
     stale = store.stale_versions(spark, root)
-    assert len(stale) == 1 and stale[0].endswith("v0000000000") and os.path.isdir(stale[0])
+    assert len(stale) == len(store.days(spark, root)) and all(s.endswith("version=0") for s in stale)
+
+
+def test_well_packed_days_stay_untouched(spark, sf0001, tmp_path):
+    root, rows = str(tmp_path / "store"), read_metrics(spark, sf0001)
+    upkeep.import_rows(rows, root)
+    assert upkeep.compact(spark, root) == sorted(store.days(spark, root))
+    before = store.day_versions(spark, root)
+    busy = rows.selectExpr("max(to_date(ts)) AS d").first().d
+    for i in range(12):
+        upkeep.import_rows(rows.where(f"to_date(ts) = '{busy}'").limit(3).coalesce(1), root, f"late-{i}")
+    assert upkeep.compact(spark, root) == [busy.isoformat()]
+    after = store.day_versions(spark, root)
+    assert [day for day in before if before[day] != after[day]] == [busy.isoformat()]
+    assert store.read_store(spark, root).count() == rows.count() + 36
+
+
+def test_retention_rewrites_only_the_boundary_day(spark, sf001, tmp_path):
+    root, rows = str(tmp_path / "store"), read_metrics(spark, sf001)
+    upkeep.import_rows(rows, root)
+    upkeep.apply_retention(spark, root, AS_OF, 7).collect()
+    held = {day.partition("=")[2] for day in os.listdir(os.path.join(root, "data")) if day.startswith("metric_date=")}
+    assert set(store.day_versions(spark, root)) == {day for day in held if day < "2026-11-01"} | {"2026-11-01"} < held
+    upkeep.import_rows(rows.limit(5), root, "later")
+    assert store.read_store(spark, root).where("source_batch = 'later'").count() == 5
 
 
 def _as_folder(src_dir, name, dest, parts=3):
@@ -272,7 +304,7 @@ def test_rows_appended_during_a_rewrite_survive(spark, sf0001, tmp_path):
         upkeep.import_rows(rows.limit(10), root, "meanwhile")
         return content
 
-    store.rewrite(spark, root, change)
+    store.replace_days(spark, root, dict.fromkeys(store.days(spark, root), change))
     assert store.read_store(spark, root).count() == rows.count() + 10
 
 
@@ -280,9 +312,14 @@ def test_an_append_that_a_rewrite_did_not_see_is_repeated(spark, sf0001, tmp_pat
     root = str(tmp_path / "store")
     rows = read_metrics(spark, sf0001)
     upkeep.import_rows(rows, root, "first")
-    seen = store.ensure_table(spark, root)
-    store.rewrite(spark, root, lambda content: content)
-    monkeypatch.setattr(store, "ensure_table", lambda *_: seen)  # the writer started before the rewrite was published
+    store.replace_days(spark, root, dict.fromkeys(store.days(spark, root), lambda content: content))
+    now, asked = store.day_versions, []
+
+    def first_without_the_rewrite(*args):  # the writer started before the rewrite was published
+        asked.append(args)
+        return {} if len(asked) == 1 else now(*args)
+
+    monkeypatch.setattr(store, "day_versions", first_without_the_rewrite)
     upkeep.import_rows(rows.limit(10), root, "late")
     assert store.read_store(spark, root).count() == rows.count() + 10
 
@@ -332,7 +369,8 @@ def test_minutes_are_published_once(spark, sf001, tmp_path):
     for i in range(4):
         pq.write_table(table.slice(i * step, step), os.path.join(src, "node_metrics", f"{i}.parquet"))
         common.drain(rollup.start_minute_rollup(common.table_stream(spark, src, "node_metrics"), root, root + "_ckpt", AS_OF, available_now=True))
-    final = rollup.read_final_minutes(spark, root)
+    final = rollup.read_rollup(spark, root)
     assert 0 < final.count() == final.select("cluster_id", "minute").distinct().count()
+    _close_minutes(spark, src, root)
     cols, expected = duck_rows(duck(sf001), reference_sql("stream_minute_rollup"))
     assert_same_rows(spark_rows(rollup.read_rollup(spark, root).select(*cols)), expected, cols)
