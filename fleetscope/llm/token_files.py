@@ -51,38 +51,40 @@ def _word_tokenizer(path: str):
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Tokenize every whole text, close it with ``end_id`` and write all ids to the folder ``path``.
 
-    A null or empty text has the end id only. Rows that repeat an id follow each other.
+    A null or empty text has the end id only. Rows that repeat an id follow each other. An empty table
+    gives files without segments. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept_table(tokenizer_path, lambda: WordTable(_word_tokenizer(tokenizer_path)))
-        shard, number = TaskContext.get().partitionId(), 0
+        shard, number, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for piece in text_slices(batch.column("text")):
                 data = piece.data.tobytes()
                 ids, bounds = table.ids([data[a:b].split() for a, b in zip(piece.bounds[:-1], piece.bounds[1:])], end_id)
                 yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array([shard], pa.int32()), "segment": pa.array([number], pa.int32()), "n_tokens": pa.array([len(ids)], pa.int64()),
+                    "shard": pa.array([shard], pa.int32()), "segment": pa.array([number], pa.int32()), "before": pa.array([before], pa.int64()), "n_tokens": pa.array([len(ids)], pa.int64()),
                     "doc_ids": pa.ListArray.from_arrays(pa.array([0, piece.rows], pa.int32()), batch.column("doc_id").slice(piece.first_row, piece.rows)),
                     "lengths": pa.array([np.diff(bounds)], pa.list_(pa.int64())), "packed": pa.array([pack_ids(ids)], pa.binary())})
-                number += 1
+                number, before = number + 1, before + len(ids)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    (ordered.mapInArrow(segments, f"shard int, segment int, n_tokens long, doc_ids array<{id_type}>, lengths array<long>, packed binary")
+    (ordered.mapInArrow(segments, f"shard int, segment int, before long, n_tokens long, doc_ids array<{id_type}>, lengths array<long>, packed binary")
      .write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The segments of the token files at ``path`` with ``start``, the number of ids in all segments before."""
+    """The segments of the token files at ``path`` with ``start``, the number of ids in all segments before.
+
+    Segments know how many ids come before them in their shard, so only the shards' totals, a row each,
+    are added up and sent to where the segments are read.
+    """
     files = spark.read.parquet(path)
-    within = Window.partitionBy("shard").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     across = Window.orderBy("first_shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
     shards = (files.groupBy(F.col("shard").alias("first_shard")).agg(F.sum("n_tokens").alias("total"))
               .select("first_shard", F.coalesce(F.sum("total").over(across), F.lit(0)).alias("ahead")))
-    starts = (files.select("shard", "segment", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("inside"))
-              .join(shards, F.col("shard") == F.col("first_shard")).select("shard", "segment", (F.col("ahead") + F.col("inside")).alias("start")))
-    return files.join(starts, ["shard", "segment"])
+    return files.join(F.broadcast(shards), F.col("shard") == F.col("first_shard")).withColumn("start", F.col("ahead") + F.col("before"))
 
 
 def unpack_documents(segments: DataFrame) -> DataFrame:
