@@ -22,22 +22,28 @@ GENERAL, COMPUTE, MEMORY, STORAGE, GPU = "general_purpose", "compute_optimized",
 AWS_CLASSES = {"m": GENERAL, "t": GENERAL, "a": GENERAL, "c": COMPUTE, "r": MEMORY, "x": MEMORY, "z": MEMORY,
                "i": STORAGE, "im": STORAGE, "is": STORAGE, "d": STORAGE, "h": STORAGE, "p": GPU, "g": GPU}
 AWS_METAL_VCPUS = {"m5": 96, "m5d": 96, "c5": 96, "r5": 96, "r5d": 96, "g4dn": 96, "i3": 72, "i4i": 128, "m6i": 128, "c6i": 128, "r6i": 128,
-                   "m6g": 64, "c6g": 64, "r6g": 64, "m7g": 64, "c7g": 64, "r7g": 64}
+                   "m6g": 64, "c6g": 64, "r6g": 64, "m7g": 64, "c7g": 64, "r7g": 64, "g5g": 64}
 AWS_GPUS = {"p2.xlarge": 1, "p2.8xlarge": 8, "p2.16xlarge": 16, "p3.2xlarge": 1, "p3.8xlarge": 4, "p3.16xlarge": 8, "p3dn.24xlarge": 8,
-            "p4d.24xlarge": 8, "p5.48xlarge": 8, "g4dn.12xlarge": 4, "g4dn.metal": 8, "g5.12xlarge": 4, "g5.24xlarge": 4, "g5.48xlarge": 8,
-            "g6.12xlarge": 4, "g6.24xlarge": 4, "g6.48xlarge": 8}
-AWS_ONE_GPU = ("g4dn", "g5", "g6")  # in all sizes that are not listed above
+            "p4d.24xlarge": 8, "p4de.24xlarge": 8, "p5.48xlarge": 8, "p5e.48xlarge": 8, "p5en.48xlarge": 8, "g3.8xlarge": 2, "g3.16xlarge": 4,
+            "g4dn.12xlarge": 4, "g4dn.metal": 8, "g4ad.8xlarge": 2, "g4ad.16xlarge": 4, "g5.12xlarge": 4, "g5.24xlarge": 4, "g5.48xlarge": 8,
+            "g5g.16xlarge": 2, "g5g.metal": 2, "g6.12xlarge": 4, "g6.24xlarge": 4, "g6.48xlarge": 8, "g6e.12xlarge": 4, "g6e.24xlarge": 4, "g6e.48xlarge": 8}
+AWS_ONE_GPU = ("g3", "g3s", "g4dn", "g4ad", "g5", "g5g", "g6", "g6e")  # in all sizes that are not listed above
 
 # Azure: Standard_<class letters><vCPUs><features>_v<generation>
 AZURE_CLASSES = {"a": GENERAL, "b": GENERAL, "d": GENERAL, "dc": GENERAL, "f": COMPUTE, "fx": COMPUTE, "h": COMPUTE, "hb": COMPUTE,
                  "hc": COMPUTE, "e": MEMORY, "ec": MEMORY, "m": MEMORY, "g": MEMORY, "l": STORAGE, "nc": GPU, "nd": GPU, "nv": GPU}
 # The first two generations of the D series number their sizes instead of giving the vCPUs.
 AZURE_NUMBERED_D = {1: 1, 2: 2, 3: 4, 4: 8, 5: 16, 11: 2, 12: 4, 13: 8, 14: 16, 15: 20}
+# GPU series by class, chip and version, with the vCPUs that go with each GPU; smaller sizes have one GPU or a share of it.
+AZURE_VCPUS_PER_GPU = {"nc_v1": 6, "nc_v2": 6, "nc_v3": 6, "nc_t4_v3": 16, "nc_a100_v4": 24, "nc_h100_v5": 40, "nd_v1": 6, "nd_v2": 5, "nd_v4": 12, "nd_a100_v4": 12,
+                       "nd_h100_v5": 12, "nd_h200_v5": 12, "nd_mi300x_v5": 12, "nv_v1": 6, "nv_v2": 6, "nv_v3": 12, "nv_v4": 32, "nv_a10_v5": 36}
+AZURE_OLD_GPU_SERIES = ("nc_v1", "nc_v2", "nc_v3", "nd_v1", "nv_v1", "nv_v2")
 
 # Google Cloud: <family>-<type>-<vCPUs>, or <GPUs>g for the A2 family
 GCP_FAMILIES = {"e2": GENERAL, "n1": GENERAL, "n2": GENERAL, "n2d": GENERAL, "n4": GENERAL, "t2d": GENERAL, "t2a": GENERAL, "c3": GENERAL, "c3d": GENERAL,
-                "c2": COMPUTE, "c2d": COMPUTE, "h3": COMPUTE, "m1": MEMORY, "m2": MEMORY, "m3": MEMORY, "z3": STORAGE, "a2": GPU, "a3": GPU, "g2": GPU}
+                "c2": COMPUTE, "c2d": COMPUTE, "h3": COMPUTE, "m1": MEMORY, "m2": MEMORY, "m3": MEMORY, "z3": STORAGE, "a2": GPU, "a3": GPU, "a4": GPU, "g2": GPU}
 GCP_G2_GPUS = {24: 2, 48: 4, 96: 8}  # one GPU in the other sizes
+GCP_VCPUS_PER_GPU = {"a2-highgpu": 12, "a2-ultragpu": 12, "a2-megagpu": 6, "a3-highgpu": 26, "a3-edgegpu": 26, "a3-megagpu": 26, "a3-ultragpu": 28, "a4-highgpu": 28}
 
 # Superseded families, the family to move to, and the sizes in which that one is sold.
 LARGE_TO_48 = ("large", "xlarge", "2xlarge", "4xlarge", "8xlarge", "12xlarge", "16xlarge", "24xlarge", "48xlarge")
@@ -60,7 +66,7 @@ def _in(key: str, values) -> str:
 # Each cloud's naming rule and the names of its parts.
 NAMES = {
     "aws": ("^([a-z]+)([0-9]+)([a-z]*)[.]([0-9]*)(medium|large|xlarge|metal)$", ("class", "generation", "features", "times", "unit")),
-    "azure": ("^standard_([a-z]+?)(s?)([0-9]+)([a-z]*)(_[ath][0-9]+)?(_v[0-9]+)?$", ("class", "premium", "number", "features", "chip", "generation")),
+    "azure": ("^standard_([a-z]+?)(s?)([0-9]+)([a-z]*)(_(?:[ath]|mi)[0-9]+x?)?(_v[0-9]+)?$", ("class", "premium", "number", "features", "chip", "generation")),
     "gcp": ("^([a-z]+[0-9]+[a-z]?)-([a-z]+)-([0-9]+)(g?)$", ("family", "type", "number", "unit")),
 }
 
@@ -72,7 +78,10 @@ def _facts() -> dict[str, dict[str, str]]:
     azure_number = "CAST(p.number AS INT)"
     version = "coalesce(CAST(nullif(substring(p.generation, 3), '') AS INT), 1)"
     azure_vcpus = f"CASE WHEN p.class = 'd' AND {version} <= 2 THEN {_lookup(AZURE_NUMBERED_D, azure_number)} ELSE {azure_number} END"
+    series = f"concat(p.class, p.chip, '_v', {version})"
+    per_gpu = _lookup(AZURE_VCPUS_PER_GPU, series)
     gcp_number = "CAST(p.number AS INT)"
+    gcp_type = "concat(p.family, '-', p.type)"
     aws_next = _lookup(AWS_SUCCESSORS, family)
     sold = " OR ".join(f"({aws_next} = '{f}' AND {_in(size, sizes)})" for f, sizes in AWS_SIZES.items())
     return {
@@ -86,16 +95,13 @@ def _facts() -> dict[str, dict[str, str]]:
         "azure": {
             "category": f"if(p.class = 'd' AND {version} <= 2 AND {azure_number} > 10, '{MEMORY}', {_lookup(AZURE_CLASSES, 'p.class')})",
             "vcpus": azure_vcpus,
-            # six vCPUs go with a GPU, except where the name tells the chip or the series has eight in its largest size
-            "gpu_count": (f"CASE WHEN p.class NOT IN ('nc', 'nd', 'nv') THEN NULL WHEN p.chip = '_t4' THEN if({azure_number} >= 64, 4, 1) "
-                          f"WHEN p.chip = '_a100' THEN {azure_number} DIV 24 WHEN p.class = 'nd' AND {azure_number} >= 40 THEN 8 "
-                          f"WHEN p.class = 'nv' AND {version} >= 3 THEN greatest(1, {azure_number} DIV 12) ELSE greatest(1, {azure_number} DIV 6) END"),
-            "generation": f"concat('v', {version})", "size": "p.number", "legacy": f"p.class IN ('d', 'e') AND {version} <= 3 OR p.class = 'nc' AND {version} <= 3",
+            "gpu_count": f"if({per_gpu} IS NULL, NULL, greatest(1, {azure_number} DIV {per_gpu}))",
+            "generation": f"concat('v', {version})", "size": "p.number", "legacy": f"p.class IN ('d', 'e') AND {version} <= 3 OR {_in(series, AZURE_OLD_GPU_SERIES)}",
             "successor": f"CASE WHEN p.class IN ('d', 'e') AND {version} <= 3 AND {_in(azure_vcpus, AZURE_V5_VCPUS)} THEN concat('Standard_', upper(p.class), {azure_vcpus}, 's_v5') END"},
         "gcp": {
             "category": f"CASE WHEN {_lookup(GCP_FAMILIES, 'p.family')} = '{GENERAL}' AND p.type = 'highmem' THEN '{MEMORY}' "
                         f"WHEN {_lookup(GCP_FAMILIES, 'p.family')} = '{GENERAL}' AND p.type = 'highcpu' THEN '{COMPUTE}' ELSE {_lookup(GCP_FAMILIES, 'p.family')} END",
-            "vcpus": f"CASE WHEN p.family = 'a2' THEN if(p.type = 'megagpu', 96, 12 * {gcp_number}) WHEN p.unit = 'g' THEN NULL ELSE {gcp_number} END",
+            "vcpus": f"if(p.unit = 'g', {gcp_number} * {_lookup(GCP_VCPUS_PER_GPU, gcp_type)}, {gcp_number})",
             "gpu_count": f"CASE WHEN p.unit = 'g' THEN {gcp_number} WHEN p.family = 'g2' THEN coalesce({_lookup(GCP_G2_GPUS, gcp_number)}, 1) END",
             "generation": "p.family", "size": "concat(p.number, p.unit)", "legacy": "p.family = 'n1'",
             "successor": f"CASE WHEN p.family = 'n1' AND p.type IN ('standard', 'highmem') AND {_in(gcp_number, GCP_N2_VCPUS)} THEN concat('n2-', p.type, '-', p.number) END"},

@@ -5,6 +5,9 @@ copy of each payload id every batch took in: of several copies the one received
 counts, whenever it arrives. Readers join the ledger, so a later copy that was stored
 before is superseded without being rewritten, and a batch that runs again under the same
 id only replaces its own files.
+
+A batch asks the ledger only about its own payloads. Their ids are sent to where the ledger is
+read, so what a batch shuffles does not grow with the history.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from fleetscope.sources import store
 from fleetscope.sources.files import path_exists
 
 QUARANTINE_SCHEMA = "payload_id STRING, received_at TIMESTAMP, body_chars INT, batch_id STRING"
+MOST_IDS = 1_000_000  # a batch with more payloads than this meets the ledger in a shuffle
 LEDGER_SCHEMA = "payload_id STRING, received_at TIMESTAMP, body_hash LONG, batch_id STRING"
 
 
@@ -38,10 +42,16 @@ def counted_copies(ledger: DataFrame) -> DataFrame:
         "counted_id", "first.received_at", "first.body_hash", F.col("first.batch_id").alias("counted_in"))
 
 
+def _known_copies(payloads: DataFrame, table_root: str, batch_id: str) -> DataFrame:
+    """The counted copies of these payloads' ids among all other batches."""
+    ledger = _read(payloads.sparkSession, table_root, "_ledger", LEDGER_SCHEMA).where(F.col("batch_id") != batch_id)
+    ids = payloads.select("payload_id").distinct()
+    return counted_copies(ledger.join(F.broadcast(ids) if ids.count() <= MOST_IDS else ids, "payload_id", "left_semi"))
+
+
 def ingest(payloads: DataFrame, table_root: str, batch_id: str) -> None:
     """Parse ``payloads`` and append new node rows and new rejects under ``batch_id``."""
-    spark = payloads.sparkSession
-    known = counted_copies(_read(spark, table_root, "_ledger", LEDGER_SCHEMA).where(F.col("batch_id") != batch_id))
+    known = _known_copies(payloads, table_root, batch_id)
     copies = O.distinct_payloads(payloads).withColumn("body_hash", F.xxhash64("body"))
     earlier = (F.col("counted_id") == copies["payload_id"]) & (F.struct(known["received_at"], known["body_hash"]) <= F.struct(copies["received_at"], copies["body_hash"]))
     # de-duplicated, classified payloads feed the quarantine, the rows and the ledger: compute once

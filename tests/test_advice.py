@@ -100,6 +100,31 @@ def test_node_type_facts(spark):
     assert got == {(cloud, t): tuple(rest) for cloud, t, *rest in SPECS}
 
 
+# Published vCPUs and GPUs of the GPU series.
+GPU_SIZES = {
+    "aws": {"p2.8xlarge": (32, 8), "p3.2xlarge": (8, 1), "p3.16xlarge": (64, 8), "p3dn.24xlarge": (96, 8), "p4d.24xlarge": (96, 8), "p5.48xlarge": (192, 8), "g3s.xlarge": (4, 1), "g3.16xlarge": (64, 4),
+            "g4dn.8xlarge": (32, 1), "g4dn.12xlarge": (48, 4), "g4dn.metal": (96, 8), "g4ad.4xlarge": (16, 1), "g4ad.16xlarge": (64, 4), "g5.16xlarge": (64, 1), "g5.48xlarge": (192, 8), "g5g.16xlarge": (64, 2),
+            "g6.xlarge": (4, 1), "g6.24xlarge": (96, 4), "g6e.48xlarge": (192, 8)},
+    "azure": {"Standard_NC6": (6, 1), "Standard_NC24r": (24, 4), "Standard_NC12s_v2": (12, 2), "Standard_NC24rs_v3": (24, 4), "Standard_NC4as_T4_v3": (4, 1), "Standard_NC16as_T4_v3": (16, 1),
+              "Standard_NC64as_T4_v3": (64, 4), "Standard_NC24ads_A100_v4": (24, 1), "Standard_NC96ads_A100_v4": (96, 4), "Standard_NC40ads_H100_v5": (40, 1), "Standard_NC80adis_H100_v5": (80, 2),
+              "Standard_ND24rs": (24, 4), "Standard_ND40rs_v2": (40, 8), "Standard_ND96asr_v4": (96, 8), "Standard_ND96amsr_A100_v4": (96, 8), "Standard_ND96isr_H100_v5": (96, 8),
+              "Standard_ND96isr_MI300X_v5": (96, 8), "Standard_NV12": (12, 2), "Standard_NV24s_v2": (24, 4), "Standard_NV12s_v3": (12, 1), "Standard_NV48s_v3": (48, 4), "Standard_NV32as_v4": (32, 1),
+              "Standard_NV6ads_A10_v5": (6, 1), "Standard_NV36ads_A10_v5": (36, 1), "Standard_NV72ads_A10_v5": (72, 2)},
+    "gcp": {"a2-highgpu-1g": (12, 1), "a2-highgpu-8g": (96, 8), "a2-megagpu-16g": (96, 16), "a2-ultragpu-4g": (48, 4), "a3-highgpu-8g": (208, 8), "a3-megagpu-8g": (208, 8), "a3-ultragpu-8g": (224, 8),
+            "g2-standard-4": (4, 1), "g2-standard-24": (24, 2), "g2-standard-32": (32, 1), "g2-standard-96": (96, 8)},
+}
+
+
+def test_gpu_sizes_are_as_published(spark):
+    sizes = [(cloud, name, *facts) for cloud, types in GPU_SIZES.items() for name, facts in types.items()]
+    df = clusters(spark, *(cluster(cluster_id=str(i), list_pos=i, node_type_id=name, driver_node_type_id=name, **CLOUDS[cloud]) for i, (cloud, name, *_) in enumerate(sizes)))
+    rows = node_types.node_type_catalog(df).collect()
+    assert sorted((r.cloud, r.node_type_id, r.vcpus, r.gpu_count) for r in rows) == sorted(sizes)
+    assert {r.category for r in rows} == {"gpu"}
+    legacy = {r.node_type_id for r in rows if r.legacy}
+    assert "Standard_NC24rs_v3" in legacy and not legacy & {"Standard_NC4as_T4_v3", "Standard_NC24ads_A100_v4", "g5.48xlarge"}
+
+
 def test_node_type_findings(spark):
     def found(**kw):
         return {r.rule_id: r.suggested_node_type for r in node_types.node_type_report(clusters(spark, cluster(**CLOUDS["aws"], **kw))).collect()}

@@ -374,3 +374,14 @@ def test_minutes_are_published_once(spark, sf001, tmp_path):
     _close_minutes(spark, src, root)
     cols, expected = duck_rows(duck(sf001), reference_sql("stream_minute_rollup"))
     assert_same_rows(spark_rows(rollup.read_rollup(spark, root).select(*cols)), expected, cols)
+
+
+def test_the_ledger_is_not_shuffled(spark, sf001, tmp_path):
+    from fleetscope.sources import otlp_intake
+    from fleetscope.sources.tables import read_payloads
+    payloads = read_payloads(spark, sf001)
+    otlp_intake.ingest(payloads, str(tmp_path / "t"), "history")
+    known = otlp_intake._known_copies(payloads.limit(5), str(tmp_path / "t"), "next")
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert 0 < known.count() <= 5
