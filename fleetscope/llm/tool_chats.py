@@ -29,6 +29,12 @@ def _same(prefix: str) -> Column:
     return F.col("conv_id").eqNullSafe(F.col(prefix + "conv_id")) & (F.col("call_id") == F.col(prefix + "call_id"))
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    """``df``, saved, in partitions of about 200,000 rows: these tables are narrow and often small, and read in many rounds."""
+    df = saved(df)
+    return df.coalesce(max(1, -(-df.count() // 200_000)))
+
+
 def call_steps(calls: DataFrame, dependencies: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``step`` of every call: the longest path of calls before it.
 
@@ -38,10 +44,10 @@ def call_steps(calls: DataFrame, dependencies: DataFrame) -> DataFrame:
     Runs of calls with one predecessor each are skipped by doubling, so only calls that bring
     several paths together take a round each, one after the other.
     """
-    known = saved(calls.select(*CALL).where("call_id IS NOT NULL").distinct())
+    known = _packed(calls.select(*CALL).where("call_id IS NOT NULL").distinct())
     edges = dependencies.select(*CALL, "after").distinct()
     before = _renamed(known, "b_")
-    edges = saved(edges.join(known, (edges["conv_id"].eqNullSafe(known["conv_id"])) & (edges["call_id"] == known["call_id"]), "left_semi")
+    edges = _packed(edges.join(known, (edges["conv_id"].eqNullSafe(known["conv_id"])) & (edges["call_id"] == known["call_id"]), "left_semi")
                   .join(before, F.col("conv_id").eqNullSafe(F.col("b_conv_id")) & (F.col("after") == F.col("b_call_id")), "left_semi"))
     single = _renamed(edges.groupBy(*CALL).agg(F.count("*").alias("n"), F.min("after").alias("after")), "e_")
     runs = known.join(single, _same("e_"), "left").select(
@@ -49,7 +55,7 @@ def call_steps(calls: DataFrame, dependencies: DataFrame) -> DataFrame:
         F.when(F.col("e_n") == 1, 1).otherwise(0).cast("long").alias("distance"), F.coalesce(F.col("e_n") != 1, F.lit(True)).alias("found"))
     waiting = None
     while True:
-        runs = saved(runs)
+        runs = _packed(runs)
         still = runs.where("NOT found").count()
         if still in (0, waiting):
             break
@@ -60,18 +66,18 @@ def call_steps(calls: DataFrame, dependencies: DataFrame) -> DataFrame:
                         F.when(F.col("found"), F.col("distance")).otherwise(F.col("distance") + F.col("r_distance")).alias("distance"), (F.col("found") | F.col("r_found")).alias("found")))
     runs = runs.where("found")
     ends = _renamed(runs, "r_")
-    joints = saved(edges.join(runs.where("n > 1").select(*(F.col(c).alias("j_" + c) for c in (*CALL, "n"))), _same("j_"))
+    joints = _packed(edges.join(runs.where("n > 1").select(*(F.col(c).alias("j_" + c) for c in (*CALL, "n"))), _same("j_"))
                    .join(ends, F.col("conv_id").eqNullSafe(F.col("r_conv_id")) & (F.col("after") == F.col("r_call_id")))
                    .select(*CALL, F.col("j_n").alias("n"), F.col("r_root").alias("root"), (F.col("r_distance") + 1).alias("distance")))
-    placed = saved(runs.where("n = 0").select(*CALL, F.lit(0).cast("long").alias("step")))
+    placed = _packed(runs.where("n = 0").select(*CALL, F.lit(0).cast("long").alias("step")))
     while True:
         done = _renamed(placed, "p_")
         ready = (joints.join(done, F.col("conv_id").eqNullSafe(F.col("p_conv_id")) & (F.col("root") == F.col("p_call_id"))).groupBy(*CALL, "n")
                  .agg(F.count("*").alias("paths"), F.max(F.col("p_step") + F.col("distance")).alias("step")).where("paths = n").select(*CALL, "step"))
-        new = saved(ready.join(done, _same("p_"), "left_anti"))
+        new = _packed(ready.join(done, _same("p_"), "left_anti"))
         if new.isEmpty():
             break
-        placed = saved(placed.unionByName(new))
+        placed = _packed(placed.unionByName(new))
     at = _renamed(placed, "p_")
     steps = _renamed(runs.join(at, F.col("conv_id").eqNullSafe(F.col("p_conv_id")) & (F.col("root") == F.col("p_call_id")))
                      .select(*CALL, (F.col("p_step") + F.col("distance")).alias("step")), "s_")
