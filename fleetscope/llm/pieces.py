@@ -21,6 +21,7 @@ from fleetscope.llm.textbatch import text_slices
 from fleetscope.llm.wordtable import WordTable
 
 MARKER = "▁"
+TABLE_CHUNKS = 100_000  # distinct chunks that a task remembers before it starts anew; bounds its memory
 _CHUNK = re.compile(b" +[^ ]*")
 
 
@@ -72,7 +73,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
-        table = WordTable(_segmenter(model))
+        table = WordTable(_segmenter(model), TABLE_CHUNKS)
         for batch in batches:
             for first, ids, bounds in encode_slices(batch.column("text"), table, model.eos_id()):
                 decoded = model.decode([ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])])

@@ -34,7 +34,11 @@ class TextSlice:
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into slices of about ``limit`` bytes. A null text counts as empty."""
+    """Cut a string column into slices of about ``limit`` bytes. A null text counts as empty.
+
+    Behind the last slice, Arrow's memory of earlier batches goes back to the system, as Spark
+    keeps idle Python workers for later tasks.
+    """
     if column.null_count:
         column = column.fill_null("")
     wide = pa.types.is_large_string(column.type)
@@ -51,6 +55,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
         stop = min(n, max(stop, start + 1))
         yield TextSlice(start, data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start])
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-MAX_WORDS = 1_000_000  # a fuller table starts anew, which only costs time
+MAX_WORDS = 1_000_000  # by default, a fuller table starts anew, which only costs time
 
 _kept: dict[str, WordTable] = {}
 
@@ -21,8 +21,9 @@ def kept_table(name: str, make: Callable[[], WordTable]) -> WordTable:
 class WordTable:
     """Looks up the ids of word lists; words not seen yet are tokenized together by ``tokenize``."""
 
-    def __init__(self, tokenize: Callable[[list[bytes]], Sequence[Sequence[int]]]):
+    def __init__(self, tokenize: Callable[[list[bytes]], Sequence[Sequence[int]]], max_words: int = MAX_WORDS):
         self.tokenize = tokenize
+        self.max_words = max_words
         self._clear()
 
     def _clear(self) -> None:
@@ -47,7 +48,7 @@ class WordTable:
 
     def ids(self, rows: list[list[bytes]], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all rows in order, each row closed by ``end_id``, and the bounds of the rows."""
-        if len(self.places) > MAX_WORDS:
+        if len(self.places) > self.max_words:
             self._clear()
         counts = np.fromiter(map(len, rows), np.int64, len(rows))
         place = np.fromiter((p for row in rows for p in map(self.places.__getitem__, row)), np.int64, int(counts.sum()))
