@@ -24,18 +24,16 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Connect each node's neighbours to the least id around it.
 
     The large star moves neighbours above a node, the small star those below it; every
-    output edge (a, b) has a > b.
+    output edge (a, b) has a > b. The large star may repeat edges, but never has more than before.
     """
     if large:
         edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy(F.col("a").alias("centre")).agg(F.least(F.min("b"), F.col("centre")).alias("least"))
     joined = edges.join(least, F.col("a") == F.col("centre"))
     if large:
-        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        moved = joined.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select(F.col("centre").alias("a"), F.col("least").alias("b")))
-    return moved.distinct()
+        return joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = joined.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.select(F.col("centre").alias("a"), F.col("least").alias("b"))).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -159,9 +159,9 @@ def _with_centres(members: DataFrame, weight: str) -> DataFrame:
             .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct())
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members with their component so far, in buckets that hold several components."""
-    known = connected_components(links).withColumnsRenamed({"id": "known"})
+    known = components.withColumnRenamed("id", "known")
     members = members.drop("component").join(known, F.col("id") == F.col("known"), "left").withColumn("component", F.coalesce("component", "id")).drop("known")
     several = (members.groupBy("band", "value").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
                .where("size > 2 AND low != high").select("band", "value", "size"))
@@ -250,17 +250,18 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     texts = saved(rows.where("n > 0").groupBy("h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"),
                                                               F.first("bands").alias("bands")))
     members = texts.select("id", "n", "copies", F.posexplode("bands").alias("band", "value"))
-    links = _links(docs, texts, _with_centres(members, "copies"), percent)
-    undecided = _labelled(members.drop("copies"), links)
+    components = connected_components(_links(docs, texts, _with_centres(members, "copies"), percent))
+    undecided = _labelled(members.drop("copies"), components)
+    links = components  # stands for all links so far, with one row per text
     large = undecided.where(F.col("size") > LARGE_BUCKET)
     if not large.isEmpty():
         sets = _full_sets(docs, large)
         large = _possible(large, sets, percent)
-        links = saved(links.union(_confirmed(_with_centres(large, "shared"), sets, percent)))
-        links = saved(links.union(_linked_in_blocks(_labelled(large, links), sets, percent)))
+        components = connected_components(links.union(_confirmed(_with_centres(large, "shared"), sets, percent)))
+        links = components.union(_linked_in_blocks(_labelled(large, components), sets, percent))
     small = undecided.where(F.col("size") <= LARGE_BUCKET)
     if not small.isEmpty():
-        links = saved(links.union(_links(docs, texts, _across(small, percent), percent)))
+        links = links.union(_links(docs, texts, _across(small, percent), percent))
     components = connected_components(links).withColumnRenamed("id", "linked")
     groups = saved(texts.join(components, F.col("id") == F.col("linked"), "left")
                    .select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.coalesce("component", "id").alias("component")))
