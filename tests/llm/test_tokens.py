@@ -32,10 +32,10 @@ def test_pieces_equal_the_library(documents):
         assert r.decoded == model.decode(want)
 
 
-def test_full_word_table_starts_anew(monkeypatch):
-    monkeypatch.setattr(wordtable, "MAX_WORDS", 3)
-    table = wordtable.WordTable(lambda words: [[len(w)] * len(w) for w in words])
+def test_full_word_table_starts_anew():
+    table = wordtable.WordTable(lambda words: [[len(w)] * len(w) for w in words], max_words=3)
     for _ in range(3):
+        assert len(table.places) in (0, 5)
         ids, bounds = table.ids([[b"a", b"ccc"], [], [b"bb", b"a", b"dddd", b""]], 9)
         assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [[1, 3, 3, 3, 9], [9], [2, 2, 1, 4, 4, 4, 4, 9]]
 
