@@ -10,8 +10,11 @@ in any store that Spark reaches.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,62 @@ from tokenizers import Tokenizer
 
 from fleetscope.llm.packing import pack_ids, unpack_ids
 from fleetscope.llm.tables import read_documents, tokenizer_file
-from fleetscope.llm.textbatch import text_slices
+from fleetscope.llm.textbatch import TextSlice, lower_ascii, text_slices
 from fleetscope.llm.wordtable import WordTable, kept_table
 from fleetscope.session import work_dir
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[list(string.ascii_letters.encode())] = True
+_MARK = np.zeros(256, bool)
+_MARK[list(string.punctuation.encode())] = True
+
+
+@lru_cache(maxsize=1)
+def _load(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path)
+
+
+@lru_cache(maxsize=1)
+def _word_splitter(path: str) -> Callable[[TextSlice], list[list[bytes]]]:
+    """The words of each row of a slice, brought to fewer distinct forms that have the same ids.
+
+    Punctuation behind a letter becomes a word of its own, and capitals become small, so "Word", "word,"
+    and "word." need one entry of a word table. Each step is left out for tokenizers whose ids it would change.
+    """
+    tokenizer = _load(path)
+
+    def same_ids(one: list[str], other: list[str]) -> bool:
+        return tokenizer.encode(" ".join(one), add_special_tokens=False).ids == tokenizer.encode(" ".join(other), add_special_tokens=False).ids
+
+    marked = [(mark, end) for mark in string.punctuation for end in ("", "s", "-")]
+    cuts = same_ids([f"ab{mark}{end}" for mark, end in marked], [f"ab {mark}{end}" for mark, end in marked])
+    folds = same_ids(list(string.ascii_uppercase), list(string.ascii_lowercase)) and same_ids(["THE", "Word'S"], ["the", "word's"])
+    added = [re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values()]
+    raw = re.compile(b"|".join(added), re.IGNORECASE) if added else None  # looked for in the text as it is written
+
+    def split(piece: TextSlice) -> list[list[bytes]]:
+        data, bounds = piece.data, piece.bounds
+        free = np.ones(len(data), bool)
+        for found in raw.finditer(data) if raw else ():
+            free[found.start():found.end()] = False
+        if folds:  # a letter before other than ASCII may form one character with it
+            free_capital = free.copy()
+            free_capital[:-1] &= data[1:] < 128
+            data = np.where(free_capital, lower_ascii(data), data)
+        if cuts:
+            places = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]] & free[:-1]) + 1
+            data, bounds = np.insert(data, places, ord(" ")), bounds + np.searchsorted(places, bounds)
+        text = data.tobytes()
+        return [text[a:b].split() for a, b in zip(bounds[:-1], bounds[1:])]
+
+    return split
+
+
 def _word_tokenizer(path: str):
     """Ids of single words. Only for tokenizers that split at white space and drop it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = _load(path)
     if tokenizer.encode("a b\n c", add_special_tokens=False).ids != [i for w in "abc" for i in tokenizer.encode(w, add_special_tokens=False).ids]:
         raise ValueError("this tokenizer does not treat words apart")
 
@@ -58,11 +108,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept_table(tokenizer_path, lambda: WordTable(_word_tokenizer(tokenizer_path)))
+        split = _word_splitter(tokenizer_path)
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for piece in text_slices(batch.column("text")):
-                data = piece.data.tobytes()
-                ids, bounds = table.ids([data[a:b].split() for a, b in zip(piece.bounds[:-1], piece.bounds[1:])], end_id)
+                ids, bounds = table.ids(split(piece), end_id)
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([shard], pa.int32()), "segment": pa.array([number], pa.int32()), "before": pa.array([before], pa.int64()), "n_tokens": pa.array([len(ids)], pa.int64()),
                     "doc_ids": pa.ListArray.from_arrays(pa.array([0, piece.rows], pa.int32()), batch.column("doc_id").slice(piece.first_row, piece.rows)),

@@ -1,15 +1,17 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fleetscope.llm import pieces, token_files, wordtable
 from fleetscope.llm.packing import pack_ids, unpack_ids
 from fleetscope.llm.tables import tokenizer_file
+from fleetscope.llm.textbatch import text_slices
 
 TEXTS = [None, "", " ", "  two  spaces  ", "trailing ", "▁a▁▁b ▁", "\n\n a\tb ", "é\U0001f600 ß\x00x 漢字", "a<|endoftext|>b <|endoftext|>", "</s> <s> <0x0A>",
          "ΟΔΟΣ. ΣΑΣ", "x\x1cy\x85z\xa0w", "é ́a", "Plain words, repeated words; plain words.", "long " * 60_000, "x" * 3000]
@@ -56,6 +58,29 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         (i, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, at, ids in want]
 
 
+def test_word_forms_share_entries_and_keep_their_ids(tmp_path):
+    # Made up: forms of words, and characters and special tokens that must stay as they are.
+    texts = ["Word word, WORD. word word... (Word)", "IT'S it's, don't, DON'T! l'A a's'S-x", "H\u0331A, h\u0331a Y\u030a. E\u0301, a=\u0338b É, İI. ẞ,", "",
+             "A<|endoftext|>B, <|ENDOFTEXT|>, a<|endoftext|>, <|EndOfText|>", "x_y a1,B2. A", ", a", "e.g. A,b;C U.S.A."]
+    path = tokenizer_file("word_bpe_49k.json")
+    cased, joined = str(tmp_path / "cased.json"), str(tmp_path / "joined.json")
+    other = Tokenizer.from_file(path)
+    other.normalizer = normalizers.NFC()
+    other.save(cased)
+    other.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    other.save(joined)
+    entries = []
+    for name in (path, cased, joined):
+        tokenizer = Tokenizer.from_file(name)
+        table = wordtable.WordTable(token_files._word_tokenizer(name))
+        for piece in text_slices(pa.array(texts)):
+            rows = token_files._word_splitter(name)(piece)
+            ids, bounds = table.ids(rows, 2)
+            assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+            entries.append(len(set(rows[0])))
+    assert entries == [6, 8, 6]  # word , . ... (word) / Word word WORD , . ... (Word ) / whole words
+
+
 def test_empty_table(spark, documents, tmp_path):
     none = documents((1, "x")).limit(0)
     assert pieces.encode_and_decode(none, tokenizer_file("piece_bpe_32k.model")).count() == 0
