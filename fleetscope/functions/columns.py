daily_cluster_utilization: shuffle a fingerprint of the columns that only tell repeats apart

Symptom: Collecting daily utilization wrote 213 MB of shuffle for a table of 0.06 GB.
Evidence: Repeated samples are dropped over all 26 columns, so every row was shuffled whole, though the result needs only six of them. That one exchange wrote 208 MB.
Fix: The other 20 columns are hashed to one 64-bit number before the shuffle; which of them are null is hashed too. Node, instant, CPU and memory are still compared in full. Two different samples that agree in all of those would be taken for one with a chance of 1 in 2^64 per pair.
Effect: at 1 GB of input CPU 369 -> 291 s, shuffle 2.31 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 503 -> 269 MB; at 6 GB of input CPU 1138 -> 921 s, shuffle 15.77 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.85 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 292 -> 303 s, shuffle 2.37 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 269 MB.

@@ -104,3 +104,8 @@ def epoch_ms_to_ts(c: str) -> Column:
 def node_cpu() -> Column:
     """User plus system CPU percent, missing parts as 0."""
     return F.expr(NODE_CPU_SQL)
+
+
+def fingerprint(names: list[str]) -> Column:
+    """A 64-bit hash of several columns. The hash skips nulls, so which columns are null is hashed as well."""
+    return F.xxhash64(*names, *(F.col(name).isNull() for name in names))

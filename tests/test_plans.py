@@ -55,6 +55,28 @@ def test_repeats_are_dropped_before_a_days_rows_meet(spark, sf0001):
     assert "cpu_user_percent" in exchanges[-1]  # the first shuffle spreads rows over all columns
 
 
+def test_columns_that_only_tell_repeats_apart_are_not_shuffled(spark, sf0001):
+    from fleetscope.plans import telemetry
+    plan = telemetry.daily_cluster_utilization(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert "mem_used_percent" in exchanges[-1] and "network_drops" not in exchanges[-1]
+
+
+def test_samples_differing_in_any_column_all_count(spark):
+    from fleetscope import schemas
+    from fleetscope.operators import analytics
+    from tests.factories import AS_OF, frame
+    sample = {"cluster_id": "c", "instance_id": "i", "is_driver": False, "ts": AS_OF, "cpu_user_percent": 10.0}
+    # one sample per measure that has a value: the others are null, so only the place of the value differs
+    rows = [sample | {name: 0} for name, kind in schemas.NODE_METRIC_COLUMNS[5:] if kind == "BIGINT"]
+    rows += [sample | {"load_1m": v} for v in (0.0, -0.0, float("nan"), float("nan"))]  # two values, each given twice
+    rows += [sample, sample | {"is_driver": None}, sample | {"node_type": ""}]
+    rows += [sample | {"cluster_id": None, "instance_id": None, "ts": None}] * 2
+    got = {r.cluster_id: r for r in analytics.daily_cluster_utilization(frame(spark, "node_metrics", rows + rows)).collect()}
+    assert (got["c"].samples, got["c"].nodes, got["c"].avg_cpu) == (len(rows) - 4, 1, 10.0)
+    assert (got[None].samples, got[None].nodes, got[None].metric_date) == (1, 0, None)
+
+
 def test_history_keeps_the_oldest_rows_of_a_full_cluster(spark):
     import datetime as dt
     from fleetscope.operators import telemetry as T
